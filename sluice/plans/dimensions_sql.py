@@ -72,7 +72,7 @@ GROUP BY invoice_id, line_item_id, user_id, item_id, item_name, item_category, p
 
 # Walk merge chains by recursion, remembering the path to detect cycles.
 MERGE_CHAIN_ROOTS_SQL = """WITH RECURSIVE
-l AS (SELECT id, arg_max(parent_user_id, (publish_time, msg_id)) AS parent
+l AS (SELECT id, arg_max({'p': parent_user_id}, (publish_time, msg_id)).p AS parent
       FROM user_updates GROUP BY id),
 walk(start, cur, hops, path, stop, cyc) AS (
   SELECT id, id, 0, [id], parent IS NULL, false FROM l
