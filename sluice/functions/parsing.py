@@ -1,11 +1,15 @@
 """Strict parsing of CSV text into typed columns, as JVM-side column expressions.
 
-Each parser returns ``(value, error)``: ``value`` is NULL when the text is invalid,
-and ``error`` is a short reason in that case (NULL when the text is valid).
+A parser maps a field's text to its value, NULL when the text is invalid.  Whether a
+NULL value is legitimate (an empty optional field) is decided separately from the
+text, so callers can compute values once and derive rejection reasons from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ FIELD_PATTERN = rf"(?<=^|,)({_FIELD})"
 ID_PATTERN = r"^\s*([+-]?\d+)(?:\.0+)?\s*$"
 PLAIN_INT_PATTERN = r"^-?\d+$"
 DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
-TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?$"
+TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}(?:\.\d{1,9})?$"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -28,69 +32,96 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, unquoted, or NULL when its quoting is malformed."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
-    return F.when(line.rlike(LINE_PATTERN), unquoted)
+def raw_fields(line: Column) -> Column:
+    """The fields of a CSV line as written (quotes kept), or NULL when its quoting is
+    malformed."""
+    return F.when(line.rlike(LINE_PATTERN), F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1))
 
 
-def _err(ok: Column, reason: str) -> Column:
-    return F.when(~ok, F.lit(reason))
+def unquote(field: Column) -> Column:
+    """A field's text: a quoted field loses its quotes and "" becomes "."""
+    return F.when(
+        field.startswith('"') & field.endswith('"') & (F.length(field) >= 2),
+        F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
 
 
-def parse_id(text: Column, name: str) -> tuple[Column, Column]:
+def parse_id(text: Column) -> Column:
     """An integer id with optional surrounding spaces and an all-zero fraction
     ('42.0' is 42, '42.5' is invalid), exact to 64 bits."""
-    value = F.when(text.rlike(ID_PATTERN), F.regexp_extract(text, ID_PATTERN, 1).try_cast("long"))
-    return value, _err(value.isNotNull(), f"bad id in {name}")
+    return F.when(text.rlike(ID_PATTERN), F.regexp_extract(text, ID_PATTERN, 1).try_cast("long"))
 
 
-def parse_plain_long(text: Column, name: str) -> tuple[Column, Column]:
+def parse_plain_long(text: Column) -> Column:
     """A plain integer: digits with an optional minus sign, no spaces."""
-    value = F.when(text.rlike(PLAIN_INT_PATTERN), text.try_cast("long"))
-    return value, _err(value.isNotNull(), f"bad integer in {name}")
-
+    return F.when(text.rlike(PLAIN_INT_PATTERN), text.try_cast("long"))
 
-def parse_optional(
-    text: Column, name: str, parser, *, blank_is_empty: bool = False
-) -> tuple[Column, Column]:
-    """NULL for an empty field (or an all-space one with ``blank_is_empty``), else
-    ``parser``'s result."""
-    empty = (F.trim(text) == "") if blank_is_empty else (text == "")
-    value, error = parser(text, name)
-    return F.when(~empty, value), F.when(~empty, error)
 
-
-def parse_decimal(text: Column, name: str) -> tuple[Column, Column]:
+def parse_decimal(text: Column) -> Column:
     """A decimal number such as 4.5 or -0.25, read as a double."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return value, _err(value.isNotNull(), f"bad number in {name}")
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_time(text: Column, name: str) -> tuple[Column, Column]:
+def parse_time(text: Column) -> Column:
     """``yyyy-[m]m-[d]d hh:mm:ss[.f]`` read as UTC and truncated to milliseconds."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i)
-
-    millis = F.rpad(F.substring(part(7), 1, 3), 3, "0")
-    seconds = F.concat(part(6), F.lit("."), millis).cast("decimal(8,6)")
-    value = F.when(
+    parts = F.split(text, r"[- :.]")
+    millis = F.rpad(F.substring(F.coalesce(F.get(parts, 6), F.lit("")), 1, 3), 3, "0")
+    seconds = F.concat(F.get(parts, 5), F.lit("."), millis).cast("decimal(8,6)")
+    return F.when(
         text.rlike(TIME_PATTERN),
         F.try_make_timestamp(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-            part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
+            F.get(parts, 0).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 2).cast("int"),
+            F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), seconds, F.lit("UTC"),
         ),
     )
-    return value, _err(value.isNotNull(), f"bad time in {name}")
 
 
-def parse_text(text: Column, name: str) -> tuple[Column, Column]:
+def parse_text(text: Column) -> Column:
     """Text as written; an empty field is ''."""
-    return text, F.lit(None).cast("string")
+    return text
+
+
+@dataclass(frozen=True)
+class Field:
+    """A positional CSV field: its column name, parser, problem label, and whether an
+    empty (or, with ``blank_is_empty``, all-space) text stands for NULL."""
+
+    name: str
+    parse: Callable[[Column], Column]
+    problem: str
+    optional: bool = False
+    blank_is_empty: bool = False
+
+    def is_empty(self, text: Column) -> Column:
+        return (F.trim(text) == "") if self.blank_is_empty else (text == "")
+
+    def value(self, text: Column) -> Column:
+        v = self.parse(text)
+        return F.when(~self.is_empty(text), v) if self.optional else v
+
+    def error(self, text: Column, value: Column) -> Column:
+        """The reason this field is invalid, given its parsed ``value``; else NULL."""
+        bad = value.isNull()
+        if self.optional:
+            bad = bad & ~self.is_empty(text)
+        return F.when(bad, F.lit(f"{self.problem} in {self.name}"))
+
+
+def id_field(name: str, optional: bool = False) -> Field:
+    return Field(name, parse_id, "bad id", optional)
+
+
+def long_field(name: str, optional: bool = False, blank_is_empty: bool = False) -> Field:
+    return Field(name, parse_plain_long, "bad integer", optional, blank_is_empty)
+
+
+def decimal_field(name: str) -> Field:
+    return Field(name, parse_decimal, "bad number")
+
+
+def time_field(name: str) -> Field:
+    return Field(name, parse_time, "bad time")
+
+
+def text_field(name: str) -> Field:
+    return Field(name, parse_text, "bad text")

@@ -8,9 +8,10 @@ text), so a quoted number or a fractional id is rejected rather than coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.evaluation import with_evaluated
 from sluice.schemas import MINUS_ONE_IS_NULL, WIRE
 
 
@@ -30,6 +31,7 @@ def encode(record: str, null_long: int | None = -1) -> Column:
 
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_SQL_TYPE = {"long": "bigint", "time": "bigint", "double": "double", "text": "string"}
 
 
 def _kind_ok(kind: str, vtype: Column) -> Column:
@@ -42,30 +44,43 @@ def _kind_ok(kind: str, vtype: Column) -> Column:
     return vtype.isin("STRING", "VOID")
 
 
-def decode(record: str, payload: Column) -> tuple[list[Column], Column]:
-    """Typed columns of a wire payload and the reason it does not decode (NULL if it
-    does).  -1 in an optional long reads as NULL; times become UTC timestamps."""
-    v = F.try_parse_json(payload)
-    columns, errors = [], []
-    for column, field, kind in WIRE[record]:
-        path = f"$.{field}"
-        node = F.variant_get(v, path, "variant")
-        vtype = F.schema_of_variant(node)
-        missing = F.when(node.isNull(), F.lit(f"missing field {field}"))
-        bad = F.when(~_kind_ok(kind, vtype), F.lit(f"wrong type for {field}"))
-        errors.append(F.coalesce(missing, bad))
-        sql_type = {"long": "bigint", "time": "bigint", "double": "double", "text": "string"}[kind]
-        value = F.try_variant_get(v, path, sql_type)
+def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFrame:
+    """``df`` plus the typed columns of the wire ``payload`` and ``reason``, why it
+    does not decode (NULL if it does).  -1 in an optional long reads as NULL; times
+    become UTC timestamps.
+
+    The payload is parsed once into a VARIANT and cast once to a struct of one VARIANT
+    per field; each field's JSON type is then checked exactly, so a quoted number or a
+    fractional id is rejected rather than coerced.
+    """
+    spec = WIRE[record]
+    shape = "struct<" + ", ".join(f"{field}: variant" for _, field, _ in spec) + ">"
+    parsed = with_evaluated(df, {"__wire_v": F.try_parse_json(F.col(payload))})
+    fields = with_evaluated(parsed, {"__wire_o": F.try_variant_get("__wire_v", "$", shape)})
+    staged = {}
+    for column, field, kind in spec:
+        node = F.col(f"__wire_o.{field}")
+        value = F.try_variant_get(node, "$", _SQL_TYPE[kind])
         if field in MINUS_ONE_IS_NULL:
             value = F.when(value != -1, value)
         if kind == "time":
             value = F.timestamp_millis(value)
-        columns.append(value.alias(column))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+        staged[column] = value
+        staged[f"__wire_t_{field}"] = F.schema_of_variant(node)
+    typed = with_evaluated(fields, staged)
+    errors = []
+    for column, field, kind in spec:
+        node = F.col(f"__wire_o.{field}")
+        errors.append(
+            F.when(node.isNull(), F.lit(f"missing field {field}"))
+            .when(~_kind_ok(kind, F.col(f"__wire_t_{field}")), F.lit(f"wrong type for {field}"))
+        )
+    p = F.col(payload)
     reason = (
-        F.when(payload.isNull() | (F.trim(payload) == ""), F.lit("empty payload"))
-        .when(v.isNull(), F.lit("not valid JSON"))
-        .when(~is_object, F.lit("not a JSON object"))
+        F.when(p.isNull() | (F.trim(p) == ""), F.lit("empty payload"))
+        .when(F.col("__wire_v").isNull(), F.lit("not valid JSON"))
+        .when(F.col("__wire_o").isNull(), F.lit("not a JSON object"))
         .otherwise(F.coalesce(*errors))
     )
-    return columns, reason
+    out = typed.select("*", reason.alias("reason"))
+    return out.drop("__wire_v", "__wire_o", *[f"__wire_t_{field}" for _, field, _ in spec])

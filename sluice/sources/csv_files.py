@@ -3,47 +3,37 @@
 Every line of a ``<kind>-*.csv`` file except its header (line 1) and empty lines is
 either valid, giving one typed row, or rejected with a reason.  A bad line never
 stops the load; it lands in the quarantine instead.
+
+Parsing runs in stages (split, field texts, values, reasons) so each regular
+expression runs once per field and the reasons reuse the parsed values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.evaluation import with_evaluated
 from sluice.functions.parsing import (
-    parse_decimal, parse_id, parse_optional, parse_plain_long, parse_text, parse_time,
-    split_fields, strip_line_end,
+    decimal_field, id_field, long_field, raw_fields, strip_line_end, text_field, time_field, unquote,
 )
 
-
-def _optional_long(text: Column, name: str):
-    return parse_optional(text, name, parse_plain_long)
-
-
-def _optional_blank_long(text: Column, name: str):
-    return parse_optional(text, name, parse_plain_long, blank_is_empty=True)
-
-
-def _optional_id(text: Column, name: str):
-    return parse_optional(text, name, parse_id)
-
-
-# Positional fields of each export: (column, parser); None marks an ignored field.
+# Positional fields of each export; None marks an ignored field.
 ORDER_LAYOUT = [
-    ("invoice_id", parse_id), ("line_item_id", parse_id), ("user_id", parse_id),
-    ("item_id", parse_id), ("item_name", parse_text), ("item_category", parse_text),
-    ("price", parse_decimal), ("created_at", parse_time), ("paid_at", parse_time),
+    id_field("invoice_id"), id_field("line_item_id"), id_field("user_id"), id_field("item_id"),
+    text_field("item_name"), text_field("item_category"), decimal_field("price"),
+    time_field("created_at"), time_field("paid_at"),
 ]
 USER_LAYOUT = [
-    ("id", parse_id), ("first_name", parse_text), ("last_name", parse_text),
-    ("email_address", parse_text), ("created_at", parse_plain_long),
-    ("deleted_at", _optional_long), ("merged_at", _optional_blank_long),
-    ("parent_user_id", _optional_id),
+    id_field("id"), text_field("first_name"), text_field("last_name"),
+    text_field("email_address"), long_field("created_at"),
+    long_field("deleted_at", optional=True),
+    long_field("merged_at", optional=True, blank_is_empty=True),
+    id_field("parent_user_id", optional=True),
 ]
 ITEM_LAYOUT = [
-    ("id", parse_id), (None, None), ("created_at", parse_plain_long),
-    ("adjective", parse_text), ("category", parse_text), ("modifier", parse_text),
-    ("name", parse_text), ("price", parse_decimal),
+    id_field("id"), None, long_field("created_at"), text_field("adjective"),
+    text_field("category"), text_field("modifier"), text_field("name"), decimal_field("price"),
 ]
 LAYOUTS = {"orders": ORDER_LAYOUT, "users": USER_LAYOUT, "items": ITEM_LAYOUT}
 
@@ -51,10 +41,9 @@ LAYOUTS = {"orders": ORDER_LAYOUT, "users": USER_LAYOUT, "items": ITEM_LAYOUT}
 def data_lines(file_lines: DataFrame, kind: str) -> DataFrame:
     """Lines of the ``<kind>-*.csv`` files that carry data: not the header, not empty.
     Adds ``text``, the line without a trailing carriage return."""
-    text = strip_line_end(F.col("line"))
     return (
         file_lines.where(F.col("file_name").like(f"{kind}-%.csv") & (F.col("line_no") != 1))
-        .withColumn("text", text)
+        .withColumn("text", strip_line_end(F.col("line")))
         .where(F.col("text") != "")
     )
 
@@ -62,28 +51,28 @@ def data_lines(file_lines: DataFrame, kind: str) -> DataFrame:
 def parse_export(file_lines: DataFrame, kind: str) -> DataFrame:
     """All data lines of one export with typed fields and ``reason`` (NULL if valid)."""
     layout = LAYOUTS[kind]
-    lines = data_lines(file_lines, kind).withColumn("__fields", split_fields(F.col("text")))
-    fields = F.col("__fields")
-    values, errors = [], []
-    for pos, (name, parser) in enumerate(layout):
-        if parser is None:
-            continue
-        value, error = parser(F.get(fields, pos), name)
-        values.append(value.alias(name))
-        errors.append(error)
     n = len(layout)
+    fields = [(pos, f) for pos, f in enumerate(layout) if f is not None]
+    lines = data_lines(file_lines, kind).select("file_name", "line_no", "line", "text")
+    split = with_evaluated(lines, {"__raw": raw_fields(F.col("text"))})
+    texts = split.select(
+        "file_name", "line_no", "line", "__raw",
+        *[unquote(F.get(F.col("__raw"), pos)).alias(f"__t_{f.name}") for pos, f in fields],
+    )
+    values = with_evaluated(texts, {f.name: f.value(F.col(f"__t_{f.name}")) for _, f in fields})
+    raw = F.col("__raw")
     reason = (
-        F.when(fields.isNull(), F.lit("malformed quoting"))
-        .when(F.size(fields) != n,
-              F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string")))
-        .otherwise(F.coalesce(*errors))
+        F.when(raw.isNull(), F.lit("malformed quoting"))
+        .when(F.size(raw) != n, F.concat(F.lit(f"expected {n} fields, found "), F.size(raw).cast("string")))
+        .otherwise(F.coalesce(*[f.error(F.col(f"__t_{f.name}"), F.col(f.name)) for _, f in fields]))
     )
-    return lines.select("file_name", "line_no", "line", *values, reason.alias("reason"))
+    return values.select("file_name", "line_no", "line", *[f.name for _, f in fields],
+                         reason.alias("reason"))
 
 
 def valid_rows(file_lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the valid lines of one export, with file_name and line_no."""
-    columns = [name for name, parser in LAYOUTS[kind] if parser is not None]
+    columns = [f.name for f in LAYOUTS[kind] if f is not None]
     return parse_export(file_lines, kind).where(F.col("reason").isNull()) \
         .select("file_name", "line_no", *columns)
 

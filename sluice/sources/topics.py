@@ -12,23 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.wire import decode, encode
+from sluice.functions.wire import decode_frame, encode
+from sluice.schemas import WIRE
 
 TOPIC_OF = {"orders": "orders", "users": "users", "items": "items"}
 
 
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
-    columns, reason = decode(topic, F.col("payload"))
-    return messages.where(F.col("topic") == topic).select(
-        "topic", "msg_id", "msg_key", "payload", "publish_time",
-        F.struct(*columns).alias("record"), reason.alias("reason"),
+    base = messages.where(F.col("topic") == topic).select(
+        "topic", "msg_id", "msg_key", "payload", "publish_time"
     )
+    return decode_frame(base, topic)
 
 
 def read_topic(messages: DataFrame, topic: str, with_key: bool = False) -> DataFrame:
     """Typed rows of the messages of ``topic`` whose payload decodes."""
     meta = ["msg_id", "publish_time"] + (["msg_key"] if with_key else [])
-    return _decoded(messages, topic).where(F.col("reason").isNull()).select(*meta, "record.*")
+    columns = [c for c, _, _ in WIRE[topic]]
+    return _decoded(messages, topic).where(F.col("reason").isNull()).select(*meta, *columns)
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:

@@ -167,9 +167,9 @@ def test_order_messages_in_file_order(spark, sf_mid):
 def test_split_fields_edge_cases(spark):
     from pyspark.sql import functions as F
 
-    from sluice.functions.parsing import split_fields
+    from sluice.functions.parsing import raw_fields, unquote
 
-    lines = [',a', 'a,,b', 'a,', '"x, y",z', '"say ""hi""",2', 'a"b,c', '']
+    lines = [',a', 'a,,b', 'a,', '"x, y",z', '"say ""hi""",2', 'a"b,c']
     got = [r[0] for r in spark.createDataFrame([(x,) for x in lines], "l string")
-           .select(split_fields(F.col("l"))).collect()]
-    assert got[:6] == [["", "a"], ["a", "", "b"], ["a", ""], ["x, y", "z"], ['say "hi"', "2"], None]
+           .select(F.transform(raw_fields(F.col("l")), unquote)).collect()]
+    assert got == [["", "a"], ["a", "", "b"], ["a", ""], ["x, y", "z"], ['say "hi"', "2"], None]
