@@ -6,8 +6,8 @@ would send every row of a hot key (a shared checkout account, a gift card) to on
 task.  Here the window is partitioned by key *and* a time bucket, so a hot key is
 spread over as many tasks as it has buckets.  What each bucket needs from earlier
 buckets is the last value before it; that comes from a per-(key, bucket) summary,
-which is pre-aggregated on the map side and has at most one row per bucket, and is
-joined back on (key, bucket) with the same partitioning as the window.
+which is pre-aggregated on the map side and has at most one row per bucket, and
+enters each bucket's window as a leading seed row.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
 
-_LOCAL = "__scan_local"
+_ROLE = "__scan_role"
 _SEED = "__scan_seed"
 _SUMMARY = "__scan_summary"
 _SIDE = "__scan_side"
@@ -48,14 +48,14 @@ def carry_last(
     field).  With ``inclusive=False`` the row itself is left out, which gives the
     previous value; with ``reverse=True`` the scan runs backwards and gives the next
     value instead.  Rows whose key is NULL only see rows of the same bucket.
+
+    The carry-in of each bucket enters the window as a leading seed row, so the result
+    is one window over the input plus seeds, with no join behind it: a projection of
+    the input columns of the result reduces back to the input itself.
     """
     part = [*keys, bucket]
     vtype = df.schema[value].dataType
     ocol = F.col(order)
-    sort = ocol.desc_nulls_last() if reverse else ocol.asc_nulls_first()
-    end = Window.currentRow if inclusive else -1
-    in_bucket = Window.partitionBy(*part).orderBy(sort).rowsBetween(Window.unboundedPreceding, end)
-    local = df.withColumn(_LOCAL, F.last(F.col(value), ignorenulls=True).over(in_bucket))
 
     # Last value of each (key, bucket): a partial aggregate, so hot keys shrink before
     # the shuffle.
@@ -81,10 +81,16 @@ def carry_last(
         present.unionByName(summary)
         .withColumn(_SEED, F.last(F.col(_SUMMARY), ignorenulls=True).over(across))
         .where((F.col(_SIDE) == 0) & F.col(_SEED).isNotNull())
-        .select(*part, _SEED)
+        .select(*part, F.col(_SEED).alias(value), F.lit(0).alias(_ROLE))
+    )
+    rows = df.withColumn(_ROLE, F.lit(1)).unionByName(seeds, allowMissingColumns=True)
+    sort = ocol.desc_nulls_last() if reverse else ocol.asc_nulls_first()
+    end = Window.currentRow if inclusive else -1
+    in_bucket = Window.partitionBy(*part).orderBy(F.col(_ROLE), sort).rowsBetween(
+        Window.unboundedPreceding, end
     )
     return (
-        local.join(seeds, on=part, how="left")
-        .withColumn(out, F.coalesce(F.col(_LOCAL), F.col(_SEED)))
-        .drop(_LOCAL, _SEED)
+        rows.withColumn(out, F.last(F.col(value), ignorenulls=True).over(in_bucket))
+        .where(F.col(_ROLE) == 1)
+        .drop(_ROLE)
     )
