@@ -49,8 +49,12 @@ class LatestRecordLookup(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         ordered = sorted(rows, key=lambda r: (r["t"], r["side"], r["tb"]))
-        stored = self.current.get() if self.current.exists() else None
-        held = stored[0] if stored is not None else None
+        # State reads and writes are calls to the state store; make at most one of each.
+        if ordered[0]["side"] == 0:
+            held = None
+        else:
+            stored = self.current.get()
+            held = stored[0] if stored is not None else None
         changed = False
         for r in ordered:
             if r["side"] == 0:
