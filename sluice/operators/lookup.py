@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import DEFAULT_BUCKET_SECONDS, carry_last, time_bucket
@@ -33,6 +33,13 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Bounds under which a changelog is broadcast to the facts instead of shuffling the
+# facts: its row count, and the versions of its busiest key (each fact compares itself
+# with every version of its key).
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_VERSIONS_PER_KEY = 64
+
+
 def asof_lookup(
     facts: DataFrame,
     dims: DataFrame,
@@ -45,6 +52,7 @@ def asof_lookup(
     dim_time: str | Column = "publish_time",
     dim_tiebreak: str | Column = "msg_id",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Return ``facts`` with one more column ``name``: a struct of ``fields`` of the
     dimension version current at ``fact_time``, or NULL when none had arrived.
@@ -52,7 +60,60 @@ def asof_lookup(
     The version current at time t is the one with the greatest
     ``(dim_time, dim_tiebreak)`` among those with ``dim_key`` equal to the fact's key
     and ``dim_time <= t``.
+
+    ``strategy`` is ``"scan"`` (merge and scan per key and time bucket; one shuffle of
+    the facts, safe for any skew), ``"broadcast"`` (validity intervals of the versions
+    broadcast to the facts; no fact shuffle) or ``"auto"``, which measures the
+    changelog first and broadcasts only within ``BROADCAST_MAX_ROWS`` rows and
+    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions per key.
     """
+    if strategy == "auto":
+        strategy = "broadcast" if _broadcastable(dims, dim_key) else "scan"
+    if strategy == "broadcast":
+        return _broadcast_lookup(facts, dims, fact_key=fact_key, dim_key=dim_key,
+                                 fields=fields, name=name, fact_time=fact_time,
+                                 dim_time=dim_time, dim_tiebreak=dim_tiebreak)
+    if strategy != "scan":
+        raise ValueError(f"unknown strategy {strategy}")
+    return _scan_lookup(facts, dims, fact_key=fact_key, dim_key=dim_key, fields=fields,
+                        name=name, fact_time=fact_time, dim_time=dim_time,
+                        dim_tiebreak=dim_tiebreak, bucket_seconds=bucket_seconds)
+
+
+def _broadcastable(dims: DataFrame, dim_key: str | Column) -> bool:
+    """Whether the changelog is within the broadcast bounds (one small aggregate)."""
+    per_key = dims.where(_as_col(dim_key).isNotNull()).groupBy(_as_col(dim_key).alias("k")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    row = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("widest")).first()
+    rows, widest = row["rows"] or 0, row["widest"] or 0
+    return rows <= BROADCAST_MAX_ROWS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
+
+
+def _broadcast_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time,
+                      dim_time, dim_tiebreak) -> DataFrame:
+    """Each version is current from its arrival until the next version of its key
+    arrives; a fact matches the version whose interval holds its time.  Versions of
+    one key are few (checked by the caller), so a window per key is cheap here."""
+    versions = dims.where(_as_col(dim_key).isNotNull()).select(
+        _as_col(dim_key).alias("__bk_key"),
+        _as_col(dim_time).alias("__bk_from"),
+        _as_col(dim_tiebreak).cast("long").alias("__bk_tb"),
+        F.struct(*[_as_col(c) for c in fields]).alias(name),
+    ).dropDuplicates(["__bk_key", "__bk_from", "__bk_tb"])
+    w = Window.partitionBy("__bk_key").orderBy("__bk_from", "__bk_tb")
+    intervals = versions.withColumn("__bk_to", F.lead("__bk_from").over(w)).drop("__bk_tb")
+    t = _as_col(fact_time)
+    cond = (
+        (_as_col(fact_key) == F.col("__bk_key"))
+        & (F.col("__bk_from") <= t)
+        & (F.col("__bk_to").isNull() | (F.col("__bk_to") > t))
+    )
+    joined = facts.join(F.broadcast(intervals), cond, "left")
+    return joined.select(*[facts[c] for c in facts.columns], F.col(name))
+
+
+def _scan_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time, dim_time,
+                 dim_tiebreak, bucket_seconds) -> DataFrame:
     fact_cols = facts.columns
     f = facts.select(
         F.struct(*[F.col(c) for c in fact_cols]).alias(_FACT),

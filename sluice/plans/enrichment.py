@@ -25,30 +25,34 @@ ROUTE_COLUMNS = [
 ]
 
 
-def lookup_user(orders: DataFrame, users: DataFrame, *, fact_time: str = "publish_time") -> DataFrame:
+def lookup_user(orders: DataFrame, users: DataFrame, *, fact_time: str = "publish_time",
+                strategy: str = "auto") -> DataFrame:
     """``orders`` plus ``user``: the user record current at ``fact_time``, or NULL."""
     return asof_lookup(
         orders, users, fact_key="user_id", dim_key="id", fields=schemas.USER_FIELDS,
-        name="user", fact_time=fact_time,
+        name="user", fact_time=fact_time, strategy=strategy,
     )
 
 
-def lookup_item(orders: DataFrame, items: DataFrame, *, fact_time: str = "publish_time") -> DataFrame:
+def lookup_item(orders: DataFrame, items: DataFrame, *, fact_time: str = "publish_time",
+                strategy: str = "auto") -> DataFrame:
     """``orders`` plus ``item``: the item record current at ``fact_time``, or NULL."""
     return asof_lookup(
         orders, items, fact_key="item_id", dim_key="id", fields=schemas.ITEM_FIELDS,
-        name="item", fact_time=fact_time,
+        name="item", fact_time=fact_time, strategy=strategy,
     )
 
 
-def route(orders: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def route(orders: DataFrame, users: DataFrame, items: DataFrame,
+          strategy: str = "auto") -> DataFrame:
     """Every order with ``user``, ``item``, ``status`` and ``missing_key``.
 
     The two lookups run one after the other, user first, as the order of the chain
     decides the miss reason.  The item lookup runs for every order; the status only
     consults it when the user was found.
     """
-    return with_status(lookup_item(lookup_user(orders, users), items))
+    return with_status(lookup_item(lookup_user(orders, users, strategy=strategy), items,
+                                   strategy=strategy))
 
 
 def enriched(routed: DataFrame) -> DataFrame:

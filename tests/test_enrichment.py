@@ -39,3 +39,33 @@ def test_statuses_partition_the_input(spark, sf_small):
     counts = {r["status"]: r["count"] for r in routed.groupBy("status").count().collect()}
     assert sum(counts.values()) == total
     assert set(counts) <= {"enriched", "missing_user", "missing_item"}
+
+
+@pytest.mark.parametrize("strategy", ["scan", "broadcast"])
+def test_both_lookup_strategies_route_alike(spark, sf_mid, strategy):
+    from sluice.sources import tables
+
+    routed = E.route(tables.order_lines(spark, sf_mid), tables.user_updates(spark, sf_mid),
+                     tables.item_updates(spark, sf_mid), strategy=strategy)
+    assert_same(routed.select(*E.ROUTE_COLUMNS), duck(sf_mid), Q.ROUTED_ORDERS_SQL)
+
+
+@pytest.mark.parametrize("strategy", ["scan", "broadcast"])
+def test_both_strategies_on_odd_rows(spark, data_root, strategy):
+    import os
+
+    from sluice.sources import tables
+
+    odd = os.path.join(data_root, "odd")
+    routed = E.route(tables.order_lines(spark, odd), tables.user_updates(spark, odd),
+                     tables.item_updates(spark, odd), strategy=strategy)
+    assert_same(routed.select(*E.ROUTE_COLUMNS), duck(odd), Q.ROUTED_ORDERS_SQL)
+
+
+def test_broadcast_is_refused_beyond_the_bounds(spark):
+    from sluice.operators import lookup
+
+    dims = spark.range(0, 200).selectExpr("id % 2 AS id", "id AS msg_id")
+    assert not lookup._broadcastable(dims, "id")
+    small = spark.range(0, 100).selectExpr("id", "id AS msg_id")
+    assert lookup._broadcastable(small, "id")
