@@ -38,6 +38,7 @@ BATCH_JOBS: dict[str, Job] = {
     "user_history": dimensions.user_history,
     "item_history": dimensions.item_history,
     "user_field_changes": dimensions.user_field_changes,
+    "item_field_changes": dimensions.item_field_changes,
     "dedupe_redeliveries": dimensions.dedupe_redeliveries,
     "dedupe_order_lines": dimensions.dedupe_order_lines,
     "merge_chain_roots": dimensions.merge_chain_roots,

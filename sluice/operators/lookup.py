@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import DEFAULT_BUCKET_SECONDS, carry_last, time_bucket
+from sluice.operators.scan import (
+    DEFAULT_BUCKET_SECONDS, MAX_BUCKET_ROWS, carry_last, split_hot_buckets, time_bucket,
+)
 
 _FACT = "__lk_fact"
 _KEY = "__lk_key"
@@ -53,6 +55,7 @@ def asof_lookup(
     dim_tiebreak: str | Column = "msg_id",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     strategy: str = "auto",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Return ``facts`` with one more column ``name``: a struct of ``fields`` of the
     dimension version current at ``fact_time``, or NULL when none had arrived.
@@ -77,7 +80,8 @@ def asof_lookup(
         raise ValueError(f"unknown strategy {strategy}")
     return _scan_lookup(facts, dims, fact_key=fact_key, dim_key=dim_key, fields=fields,
                         name=name, fact_time=fact_time, dim_time=dim_time,
-                        dim_tiebreak=dim_tiebreak, bucket_seconds=bucket_seconds)
+                        dim_tiebreak=dim_tiebreak, bucket_seconds=bucket_seconds,
+                        max_bucket_rows=max_bucket_rows)
 
 
 def _broadcastable(dims: DataFrame, dim_key: str | Column) -> bool:
@@ -113,7 +117,7 @@ def _broadcast_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time
 
 
 def _scan_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time, dim_time,
-                 dim_tiebreak, bucket_seconds) -> DataFrame:
+                 dim_tiebreak, bucket_seconds, max_bucket_rows) -> DataFrame:
     fact_cols = facts.columns
     f = facts.select(
         F.struct(*[F.col(c) for c in fact_cols]).alias(_FACT),
@@ -134,6 +138,7 @@ def _scan_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time, dim
     f = f.withColumn(_DIM, F.lit(None).cast(d.schema[_DIM].dataType))
     d = d.withColumn(_FACT, F.lit(None).cast(f.schema[_FACT].dataType))
     merged = f.unionByName(d).withColumn(_BUCKET, time_bucket(F.col(f"{_ORDER}.t"), bucket_seconds))
+    merged = split_hot_buckets(merged, [_KEY], _BUCKET, F.unix_micros(f"{_ORDER}.t"), max_bucket_rows)
     scanned = carry_last(merged, [_KEY], _BUCKET, _ORDER, _DIM, _FOUND)
     return (
         scanned.where(F.col(f"{_ORDER}.side") == 1)

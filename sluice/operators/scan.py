@@ -18,6 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
+# A bucket of one key with more rows than this is cut into sub-buckets of about this
+# many rows, at time quantiles of the bucket.
+MAX_BUCKET_ROWS = 2_000_000
+# Resolution of those quantiles: a hot bucket is cut into at most this many parts.
+_QUANTILES = 1024
 
 _ROLE = "__scan_role"
 _SEED = "__scan_seed"
@@ -30,6 +35,42 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def split_hot_buckets(
+    df: DataFrame, keys: Sequence[str], bucket: str, position: Column,
+    max_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """Replace ``bucket`` by a finer, still order-preserving bucket wherever one key's
+    bucket holds more than ``max_rows`` rows.
+
+    ``position`` is a number that grows with the scan order (the time in
+    microseconds).  Hot buckets are found with a partial aggregate; their quantiles of
+    ``position`` come from a mergeable sketch; each row of a hot bucket moves to part
+    ``floor(f * parts)``, where ``f`` is the fraction of quantiles at or below it and
+    ``parts`` is the bucket's row count over ``max_rows``.  Only the small table of
+    split points is broadcast.  Rows sharing one position stay together.
+
+    Finding the hot buckets is one aggregate run up front; when there are none, ``df``
+    is returned unchanged and its plan gains nothing.
+    """
+    part = [*keys, bucket]
+    counted = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__sb_rows"))
+    hot = counted.where(F.col("__sb_rows") > max_rows)
+    if hot.isEmpty():
+        return df
+    probs = [i / _QUANTILES for i in range(1, _QUANTILES)]
+    hot_rows = df.select(*part, position.alias("__sb_pos")).join(F.broadcast(hot), part)
+    splits = hot_rows.groupBy(*part).agg(
+        F.percentile_approx("__sb_pos", probs, 10 * _QUANTILES).alias("__sb_q"),
+        F.first("__sb_rows").alias("__sb_rows"),
+    )
+    tagged = df.withColumn("__sb_pos", position).join(F.broadcast(splits), part, "left")
+    parts = F.least(F.ceil(F.col("__sb_rows") / F.lit(max_rows)), F.lit(_QUANTILES))
+    below = F.size(F.filter(F.col("__sb_q"), lambda q: q <= F.col("__sb_pos")))
+    sub = F.floor(below / F.lit(_QUANTILES) * parts)
+    refined = F.col(bucket) * F.lit(_QUANTILES + 1) + F.coalesce(sub, F.lit(0))
+    return tagged.withColumn(bucket, refined.cast("long")).drop("__sb_pos", "__sb_q", "__sb_rows")
+
+
 def carry_last(
     df: DataFrame,
     keys: Sequence[str],

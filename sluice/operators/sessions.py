@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import DEFAULT_BUCKET_SECONDS, carry_last, time_bucket
+from sluice.operators.scan import (
+    DEFAULT_BUCKET_SECONDS, MAX_BUCKET_ROWS, carry_last, split_hot_buckets, time_bucket,
+)
 
 _ORDER = "__ss_order"
 _BUCKET = "__ss_bucket"
@@ -29,6 +31,7 @@ def sessionize(
     gap_seconds: int,
     out: str = "session_start",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out``, the time of the first event of each event's session.
 
@@ -40,6 +43,7 @@ def sessionize(
         .withColumn(_BUCKET, time_bucket(F.col(time), bucket_seconds))
         .withColumn(_TIME, F.col(time))
     )
+    e = split_hot_buckets(e, [key], _BUCKET, F.unix_micros(time), max_bucket_rows)
     e = carry_last(e, [key], _BUCKET, _ORDER, _TIME, _PREV, inclusive=False)
     gap_us = gap_seconds * 1_000_000
     opens = F.col(_PREV).isNull() | ((F.unix_micros(time) - F.unix_micros(_PREV)) > gap_us)

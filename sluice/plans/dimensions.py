@@ -10,7 +10,7 @@ from sluice import schemas
 from sluice.operators.dedupe import drop_redeliveries, first_per_content
 from sluice.operators.graph import connected_components, resolve_chains
 from sluice.operators.lookup import latest_per_key
-from sluice.operators.scan import carry_last, time_bucket
+from sluice.operators.scan import carry_last, split_hot_buckets, time_bucket
 from sluice.sources import tables
 
 USER_COLUMNS = ["msg_id", "publish_time", *schemas.USER_FIELDS]
@@ -32,6 +32,7 @@ def _arrival_scan(records: DataFrame, value: str, out: str, *, reverse: bool) ->
     next with ``reverse``)."""
     r = records.withColumn("__order", F.struct("publish_time", "msg_id")) \
         .withColumn("__bucket", time_bucket(F.col("publish_time")))
+    r = split_hot_buckets(r, ["id"], "__bucket", F.unix_micros("publish_time"))
     return carry_last(r, ["id"], "__bucket", "__order", value, out,
                       inclusive=False, reverse=reverse).drop("__order", "__bucket")
 
@@ -64,13 +65,16 @@ AUDITED_USER_FIELDS = [
     "first_name", "last_name", "email_address", "created_at", "deleted_at", "merged_at",
     "parent_user_id",
 ]
+AUDITED_ITEM_FIELDS = ["created_at", "adjective", "category", "modifier", "name", "price"]
 
 
-def user_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per field that changed between consecutive records of a user."""
-    users = drop_redeliveries(tables.user_updates(spark, base_dir))
-    users = users.withColumn("__rec", F.struct(*[F.col(c) for c in AUDITED_USER_FIELDS]))
-    paired = _arrival_scan(users, "__rec", "__prev", reverse=False).where(F.col("__prev").isNotNull())
+def field_changes(records: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per field whose value differs from the previous distinct record of the
+    same id in arrival order (NULL equals NULL, text compared exactly), with the old
+    and new values as text."""
+    distinct = drop_redeliveries(records)
+    distinct = distinct.withColumn("__rec", F.struct(*[F.col(c) for c in fields]))
+    paired = _arrival_scan(distinct, "__rec", "__prev", reverse=False).where(F.col("__prev").isNotNull())
     changes = F.array(*[
         F.struct(
             F.lit(c).alias("field"),
@@ -78,7 +82,7 @@ def user_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col(f"__rec.{c}").cast("string").alias("new_value"),
             (~F.col(f"__prev.{c}").eqNullSafe(F.col(f"__rec.{c}"))).alias("changed"),
         )
-        for c in AUDITED_USER_FIELDS
+        for c in fields
     ])
     return (
         paired.select("id", "msg_id", "publish_time", F.explode(changes).alias("c"))
@@ -87,6 +91,17 @@ def user_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def user_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per field that changed between consecutive records of a user."""
+    return field_changes(tables.user_updates(spark, base_dir), AUDITED_USER_FIELDS)
+
+
+def item_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per field that changed between consecutive records of an item: price
+    changes, renames and recategorisations."""
+    return field_changes(tables.item_updates(spark, base_dir), AUDITED_ITEM_FIELDS)
+
+
 def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines with redelivered copies (same msg_id) removed."""
     return drop_redeliveries(tables.order_lines(spark, base_dir))

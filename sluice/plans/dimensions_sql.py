@@ -85,3 +85,28 @@ walk(start, cur, hops, path, stop, cyc) AS (
 SELECT start AS id, CASE WHEN cyc THEN NULL ELSE cur END AS root_id,
        CAST(CASE WHEN cyc THEN NULL ELSE hops END AS INTEGER) AS hops
 FROM walk WHERE stop"""
+
+ITEM_FIELD_CHANGES_SQL = """WITH d AS (SELECT DISTINCT ON (msg_id) * FROM item_updates),
+p AS (SELECT id, msg_id, publish_time,
+  created_at, lag(created_at) OVER w AS p_created_at,
+  adjective, lag(adjective) OVER w AS p_adjective,
+  category, lag(category) OVER w AS p_category,
+  modifier, lag(modifier) OVER w AS p_modifier,
+  name, lag(name) OVER w AS p_name,
+  price, lag(price) OVER w AS p_price,
+  row_number() OVER w AS rn
+  FROM d WINDOW w AS (PARTITION BY id ORDER BY publish_time, msg_id))
+SELECT id, msg_id, publish_time, field, old_value, new_value FROM (
+  SELECT id, msg_id, publish_time, 'created_at' AS field, CAST(p_created_at AS VARCHAR) AS old_value,
+         CAST(created_at AS VARCHAR) AS new_value, rn, p_created_at IS DISTINCT FROM created_at AS ch FROM p
+  UNION ALL SELECT id, msg_id, publish_time, 'adjective', p_adjective, adjective, rn,
+         p_adjective IS DISTINCT FROM adjective FROM p
+  UNION ALL SELECT id, msg_id, publish_time, 'category', p_category, category, rn,
+         p_category IS DISTINCT FROM category FROM p
+  UNION ALL SELECT id, msg_id, publish_time, 'modifier', p_modifier, modifier, rn,
+         p_modifier IS DISTINCT FROM modifier FROM p
+  UNION ALL SELECT id, msg_id, publish_time, 'name', p_name, name, rn,
+         p_name IS DISTINCT FROM name FROM p
+  UNION ALL SELECT id, msg_id, publish_time, 'price', p_price::VARCHAR, price::VARCHAR, rn,
+         p_price IS DISTINCT FROM price FROM p
+) WHERE rn > 1 AND ch"""

@@ -16,7 +16,10 @@ def write_by_status(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
                    mode: str = "append") -> dict[str, int]:
     """Write messages partitioned by topic and return how many each topic received,
-    counted by the write itself."""
+    counted by the write itself.  Messages without a ``publish_time`` are stamped with
+    the write's time."""
+    if "publish_time" not in messages.columns:
+        messages = messages.withColumn("publish_time", F.current_timestamp())
     topics = [r[0] for r in messages.select("topic").distinct().collect()]
     obs = Observation("published")
     counted = messages.observe(

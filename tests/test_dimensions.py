@@ -10,6 +10,7 @@ CASES = [
     (D.user_history, Q.USER_HISTORY_SQL),
     (D.item_history, Q.ITEM_HISTORY_SQL),
     (D.user_field_changes, Q.USER_FIELD_CHANGES_SQL),
+    (D.item_field_changes, Q.ITEM_FIELD_CHANGES_SQL),
     (D.dedupe_redeliveries, Q.DEDUPE_REDELIVERIES_SQL),
     (D.dedupe_order_lines, Q.DEDUPE_ORDER_LINES_SQL),
     (D.merge_chain_roots, Q.MERGE_CHAIN_ROOTS_SQL),

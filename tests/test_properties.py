@@ -50,11 +50,27 @@ def test_lookup_agrees_with_a_dictionary_replay(spark, facts, dims):
     for strategy in ("scan", "broadcast"):
         got = asof_lookup(f, d, fact_key="k", dim_key="k", fields=["v"], name="found",
                           fact_time="t", dim_time="t", dim_tiebreak="msg",
-                          bucket_seconds=3, strategy=strategy)
+                          bucket_seconds=3, strategy=strategy, max_bucket_rows=2)
         result = {r["fid"]: (r["found"]["v"] if r["found"] else None) for r in got.collect()}
         assert result == want, strategy
 
 
+def test_hot_buckets_are_cut_in_time_order(spark):
+    from sluice.operators.scan import split_hot_buckets
+
+    rows = [(1, 0, i) for i in range(1000)] + [(2, 0, i) for i in range(10)]
+    df = spark.createDataFrame(rows, "k long, b long, pos long")
+    out = split_hot_buckets(df, ["k"], "b", F.col("pos"), max_rows=100).collect()
+    hot = sorted((r["pos"], r["b"]) for r in out if r["k"] == 1)
+    parts = [b for _, b in hot]
+    assert parts == sorted(parts)
+    sizes = {}
+    for b in parts:
+        sizes[b] = sizes.get(b, 0) + 1
+    assert len(sizes) >= 9 and max(sizes.values()) <= 150
+    assert {r["b"] for r in out if r["k"] == 2} == {0}
+
+
 def sessions(events, gap):
     out = {}
     by_user = {}
@@ -77,7 +93,7 @@ def test_sessions_agree_with_a_sequential_pass(spark, events, gap):
     df = spark.createDataFrame(
         [(i, u, T0 + dt.timedelta(seconds=t)) for i, (u, t) in enumerate(events)],
         "eid long, u long, t timestamp")
-    got = sessionize(df, "u", "t", "eid", gap, bucket_seconds=5)
+    got = sessionize(df, "u", "t", "eid", gap, bucket_seconds=5, max_bucket_rows=2)
     result = {r["eid"]: int((r["session_start"] - T0).total_seconds()) for r in got.collect()}
     assert result == sessions(events, gap)
 
