@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimension jobs, used by the tests."""
+"""SQL statements (DuckDB dialect) of what the dimension jobs return, used by the tests."""
 
 LATEST_USERS_SQL = """
 SELECT UNNEST(arg_max(u, (publish_time, msg_id)))

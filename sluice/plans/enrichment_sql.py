@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the enrichment jobs, over views named after the
+"""SQL statements (DuckDB dialect) of what the enrichment jobs return, over views named after the
 shop tables.  Each lookup is stated by brute force: join every version of the key
 that arrived no later than the order, and keep the greatest (publish_time, msg_id).
 Used by the tests to check the Spark plans."""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the shop event jobs, used by the tests."""
+"""SQL statements (DuckDB dialect) of what the shop event jobs return, used by the tests."""
 
 E = "e AS (SELECT DISTINCT ON (msg_id) * FROM shop_events)"
 

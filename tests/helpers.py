@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same Parquet tables and
+"""Comparison helpers: run the expected-result SQL in DuckDB over the same Parquet tables and
 compare results with Spark as multisets of normalised rows."""
 
 from __future__ import annotations
