@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators.scan import (
     DEFAULT_BUCKET_SECONDS, MAX_BUCKET_ROWS, carry_last, split_hot_buckets, time_bucket,
@@ -36,9 +37,10 @@ def _as_col(c: str | Column) -> Column:
 
 
 # Bounds under which a changelog is broadcast to the facts instead of shuffling the
-# facts: its row count, and the versions of its busiest key (each fact compares itself
-# with every version of its key).
+# facts: its row count, the bytes of the broadcast fields, and the versions of its
+# busiest key (each fact compares itself with every version of its key).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 BROADCAST_MAX_VERSIONS_PER_KEY = 64
 
 
@@ -71,7 +73,7 @@ def asof_lookup(
     ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions per key.
     """
     if strategy == "auto":
-        strategy = "broadcast" if _broadcastable(dims, dim_key) else "scan"
+        strategy = "broadcast" if _broadcastable(dims, dim_key, fields) else "scan"
     if strategy == "broadcast":
         return _broadcast_lookup(facts, dims, fact_key=fact_key, dim_key=dim_key,
                                  fields=fields, name=name, fact_time=fact_time,
@@ -84,13 +86,33 @@ def asof_lookup(
                         max_bucket_rows=max_bucket_rows)
 
 
-def _broadcastable(dims: DataFrame, dim_key: str | Column) -> bool:
+def _payload_bytes(dims: DataFrame, fields: Sequence[str | Column]) -> Column:
+    """Approximate bytes of one version as broadcast: text by its length, other
+    values by their fixed size, plus key, times and row overhead."""
+    sizes = [F.lit(48)]
+    for c in fields:
+        col = _as_col(c)
+        dtype = dims.select(col.alias("x")).schema["x"].dataType
+        if isinstance(dtype, T.StringType):
+            sizes.append(F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8))
+        else:
+            sizes.append(F.lit(dtype.defaultSize))
+    total = sizes[0]
+    for s in sizes[1:]:
+        total = total + s
+    return total
+
+
+def _broadcastable(dims: DataFrame, dim_key: str | Column,
+                   fields: Sequence[str | Column] = ()) -> bool:
     """Whether the changelog is within the broadcast bounds (one small aggregate)."""
     per_key = dims.where(_as_col(dim_key).isNotNull()).groupBy(_as_col(dim_key).alias("k")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    row = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("widest")).first()
-    rows, widest = row["rows"] or 0, row["widest"] or 0
-    return rows <= BROADCAST_MAX_ROWS and widest <= BROADCAST_MAX_VERSIONS_PER_KEY
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(_payload_bytes(dims, fields)).alias("b"))
+    row = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("widest"),
+                      F.sum("b").alias("bytes")).first()
+    rows, widest, size = row["rows"] or 0, row["widest"] or 0, row["bytes"] or 0
+    return (rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
+            and widest <= BROADCAST_MAX_VERSIONS_PER_KEY)
 
 
 def _broadcast_lookup(facts, dims, *, fact_key, dim_key, fields, name, fact_time,
