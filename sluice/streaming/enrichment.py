@@ -28,10 +28,24 @@ def with_event_time(orders: DataFrame, delay: str = WATERMARK_DELAY) -> DataFram
     return orders.withWatermark("created_at", delay)
 
 
+# Order columns the routed and enriched sinks need.
+SINK_COLUMNS = [
+    "msg_id", "publish_time", "invoice_id", "line_item_id", "user_id", "item_id",
+    "created_at", "paid_at",
+]
+
+
 def routed_stream(
-    orders: DataFrame, users: DataFrame, items: DataFrame, salts: int = DEFAULT_SALTS
+    orders: DataFrame, users: DataFrame, items: DataFrame, salts: int = DEFAULT_SALTS,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Every order with ``user``, ``item``, ``status`` and ``missing_key``."""
+    """Every order with ``user``, ``item``, ``status`` and ``missing_key``.
+
+    ``keep`` names the order columns to carry through the lookups (all by default);
+    every row crosses into the Python state processor twice, so narrower is faster.
+    """
+    if keep is not None:
+        orders = orders.select(*keep)
     with_user = stream_lookup(
         orders, users, fact_key="user_id", fields=schemas.USER_FIELDS, name="user",
         state_name=USER_STATE, salts=salts,
