@@ -95,8 +95,14 @@ def _payload_bytes(dims: DataFrame, fields: Sequence[str | Column]) -> Column:
         dtype = dims.select(col.alias("x")).schema["x"].dataType
         if isinstance(dtype, T.StringType):
             sizes.append(F.coalesce(F.octet_length(col), F.lit(0)) + F.lit(8))
+        elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.FloatType,
+                                T.BooleanType, T.DateType)):
+            sizes.append(F.lit(4))
+        elif isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType,
+                                T.TimestampNTZType)):
+            sizes.append(F.lit(8))
         else:
-            sizes.append(F.lit(dtype.defaultSize))
+            sizes.append(F.lit(64))
     total = sizes[0]
     for s in sizes[1:]:
         total = total + s

@@ -69,3 +69,11 @@ def test_broadcast_is_refused_beyond_the_bounds(spark):
     assert not lookup._broadcastable(dims, "id")
     small = spark.range(0, 100).selectExpr("id", "id AS msg_id")
     assert lookup._broadcastable(small, "id")
+
+
+def test_auto_strategy_measures_real_changelogs(spark, sf_small):
+    from sluice.operators import lookup
+    from sluice import schemas
+
+    users = spark.read.parquet(f"{sf_small}/user_updates.parquet")
+    assert lookup._broadcastable(users, "id", schemas.USER_FIELDS)
