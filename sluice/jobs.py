@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import dimensions, enrichment, events, ingest, propensity, topics
+from sluice.plans import dimensions, enrichment, events, ingest, operations, propensity, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,6 @@ BATCH_JOBS: dict[str, Job] = {
     "read_items_topic": topics.read_items_topic,
     "decode_rejects": topics.decode_rejects,
     "topic_stats": topics.topic_stats,
+    # Operations.
+    "hot_keys": operations.hot_keys,
 }
