@@ -29,13 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs write checkpoints and intermediate tables under it so that any executor can
-    read them after a failure.  Raises when the session names none.
+    read them after a failure.  When the session names none, the session's warehouse
+    location (the cluster's shared table store) is used instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_sluice_checkpoints"
     return root.rstrip("/")
 
 

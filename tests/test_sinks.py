@@ -18,3 +18,9 @@ def test_message_writer_reports_published_counts(spark, sf_small, scratch_dir):
     msgs = ingest.publish_keyed(spark, sf_small)
     counts = write_messages(msgs, os.path.join(scratch_dir, "topics"))
     assert counts == {r["topic"]: r["count"] for r in msgs.groupBy("topic").count().collect()}
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from sluice.session import checkpoint_root
+
+    assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
