@@ -121,7 +121,8 @@ def merge_chain_roots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _normalised_email(c):
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """An address without surrounding white space (Unicode included), lower-cased."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def user_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,3 +75,14 @@ def test_merge_chains_handle_cycles(spark):
         1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (9, 1),
         6: (None, None), 7: (None, None), 8: (None, None), 10: (None, None),
     }
+
+
+def test_address_normalisation_ignores_case_and_unicode_spaces(spark):
+    from pyspark.sql import functions as F
+
+    from sluice.plans.dimensions import _normalised_email
+
+    # Made-up addresses.
+    rows = [(" Ari@A.example ",), ("ari@a.example",), ("\tARI@a.EXAMPLE ",)]
+    got = {r[0] for r in spark.createDataFrame(rows, "e string").select(_normalised_email(F.col("e"))).collect()}
+    assert got == {"ari@a.example"}
