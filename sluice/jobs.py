@@ -76,4 +76,5 @@ BATCH_JOBS: dict[str, Job] = {
     "topic_stats": topics.topic_stats,
     # Operations.
     "hot_keys": operations.hot_keys,
+    "dimension_staleness": operations.dimension_staleness,
 }

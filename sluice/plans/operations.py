@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluice import schemas
 from sluice.operators.dedupe import drop_redeliveries
+from sluice.operators.lookup import asof_lookup
+from sluice.operators.routing import ENRICHED, status
 from sluice.sources import tables
 
 HOT_KEYS_PER_DAY = 10
@@ -43,3 +46,26 @@ def hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def dimension_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each enriched order line, how long before the order its user and item
+    versions arrived (whole milliseconds): how fresh the enrichment was."""
+    orders = tables.order_lines(spark, base_dir)
+    users = tables.user_updates(spark, base_dir)
+    items = tables.item_updates(spark, base_dir)
+    with_user = asof_lookup(orders, users, fact_key="user_id", dim_key="id",
+                            fields=[*schemas.USER_FIELDS, "msg_id", "publish_time"], name="user")
+    looked = asof_lookup(with_user, items, fact_key="item_id", dim_key="id",
+                         fields=[*schemas.ITEM_FIELDS, "msg_id", "publish_time"], name="item")
+
+    def age_ms(arrival: str):
+        return F.floor((F.unix_micros("publish_time") - F.unix_micros(arrival)) / 1000).cast("long")
+
+    return looked.where(status(F.col("user"), F.col("item")) == ENRICHED).select(
+        "msg_id", "line_item_id",
+        F.col("user.msg_id").alias("user_msg_id"),
+        age_ms("user.publish_time").alias("user_age_ms"),
+        F.col("item.msg_id").alias("item_msg_id"),
+        age_ms("item.publish_time").alias("item_age_ms"),
+    )

@@ -19,3 +19,14 @@ HOT_KEYS_SQL = "\nUNION ALL\n".join([
     _SHARES.format(dim="event_product", key="product_id", src=_EVENTS),
     _SHARES.format(dim="session", key="user_session", src=_EVENTS),
 ])
+
+DIMENSION_STALENESS_SQL = """WITH
+o AS (SELECT *, row_number() OVER () AS rid FROM order_lines),
+u AS (SELECT o.rid, arg_max({'m': d.msg_id, 't': d.publish_time}, (d.publish_time, d.msg_id)) AS v
+      FROM o JOIN user_updates d ON d.id = o.user_id AND d.publish_time <= o.publish_time GROUP BY o.rid),
+i AS (SELECT o.rid, arg_max({'m': d.msg_id, 't': d.publish_time}, (d.publish_time, d.msg_id)) AS v
+      FROM o JOIN item_updates d ON d.id = o.item_id AND d.publish_time <= o.publish_time GROUP BY o.rid)
+SELECT o.msg_id, o.line_item_id, u.v.m AS user_msg_id,
+       (epoch_us(o.publish_time) - epoch_us(u.v.t)) // 1000 AS user_age_ms,
+       i.v.m AS item_msg_id, (epoch_us(o.publish_time) - epoch_us(i.v.t)) // 1000 AS item_age_ms
+FROM o JOIN u USING (rid) JOIN i USING (rid)"""
