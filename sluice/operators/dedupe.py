@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import ensure_checkpoint_dir
+
 
 def drop_redeliveries(df: DataFrame, id_cols: Sequence[str] = ("msg_id",)) -> DataFrame:
     """One row per message id; rows sharing an id are exact copies."""
@@ -23,3 +25,11 @@ def first_per_content(
         F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__first")
     )
     return first.select(*[F.col(f"__first.{c}").alias(c) for c in cols])
+
+
+def drop_redeliveries_once(df: DataFrame, id_cols: Sequence[str] = ("msg_id",)) -> DataFrame:
+    """``drop_redeliveries`` written once to the shared checkpoint folder, for inputs
+    that several branches of one plan read (each branch would otherwise repeat the
+    shuffle)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return drop_redeliveries(df, id_cols).checkpoint(eager=True)

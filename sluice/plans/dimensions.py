@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.operators.dedupe import drop_redeliveries, first_per_content
+from sluice.operators.dedupe import drop_redeliveries, drop_redeliveries_once, first_per_content
 from sluice.operators.graph import connected_components, resolve_chains
 from sluice.operators.lookup import latest_per_key
 from sluice.operators.scan import carry_last, split_hot_buckets, time_bucket
@@ -40,7 +40,7 @@ def _arrival_scan(records: DataFrame, value: str, out: str, *, reverse: bool) ->
 def history(records: DataFrame, fields: list[str]) -> DataFrame:
     """Validity intervals: each distinct record from its arrival to the next record of
     its id (NULL for the current one)."""
-    distinct = drop_redeliveries(records).withColumn("__arrival", F.col("publish_time"))
+    distinct = drop_redeliveries_once(records).withColumn("__arrival", F.col("publish_time"))
     nxt = _arrival_scan(distinct, "__arrival", "valid_to", reverse=True)
     return nxt.select(
         "msg_id",
@@ -72,7 +72,7 @@ def field_changes(records: DataFrame, fields: list[str]) -> DataFrame:
     """One row per field whose value differs from the previous distinct record of the
     same id in arrival order (NULL equals NULL, text compared exactly), with the old
     and new values as text."""
-    distinct = drop_redeliveries(records)
+    distinct = drop_redeliveries_once(records)
     distinct = distinct.withColumn("__rec", F.struct(*[F.col(c) for c in fields]))
     paired = _arrival_scan(distinct, "__rec", "__prev", reverse=False).where(F.col("__prev").isNotNull())
     changes = F.array(*[

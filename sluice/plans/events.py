@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.dedupe import drop_redeliveries
+from sluice.operators.dedupe import drop_redeliveries, drop_redeliveries_once
 from sluice.operators.intervals import interval_join
 from sluice.operators.sessions import sessionize
 from sluice.sources import tables
@@ -55,7 +55,8 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user activity sessions, split by more than 30 minutes of inactivity."""
-    events = distinct_events(spark, base_dir).select("msg_id", "user_id", "event_time", "event_type")
+    raw = tables.shop_events(spark, base_dir).select("msg_id", "user_id", "event_time", "event_type")
+    events = drop_redeliveries_once(raw.where(F.col("user_id").isNotNull()))
     tagged = sessionize(events, "user_id", "event_time", "msg_id", SESSION_GAP_SECONDS)
     return tagged.groupBy("user_id", "session_start").agg(
         (F.max("event_time") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),
