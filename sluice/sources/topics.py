@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from sluice.functions.wire import decode_frame, encode
 from sluice.schemas import WIRE
 
-TOPIC_OF = {"orders": "orders", "users": "users", "items": "items"}
-
-
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
     base = messages.where(F.col("topic") == topic).select(
         "topic", "msg_id", "msg_key", "payload", "publish_time"
@@ -35,7 +32,7 @@ def read_topic(messages: DataFrame, topic: str, with_key: bool = False) -> DataF
 def decode_rejects(messages: DataFrame) -> DataFrame:
     """Every message whose payload does not decode for its topic, with the reason.
     Messages of an unknown topic are rejected too."""
-    known = list(TOPIC_OF)
+    known = list(WIRE)
     parts = [
         _decoded(messages, t).where(F.col("reason").isNotNull())
         .select("topic", "msg_id", "publish_time", "payload", "reason")
