@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.evaluation import with_evaluated
 from sluice.llm.text import FIRST_ID
 from sluice.session import ensure_checkpoint_dir
 
@@ -61,7 +62,7 @@ def range_of(key: Column, bounds: list[str]) -> Column:
 
 def placed(records: DataFrame, bounds: list[str], shards: int) -> DataFrame:
     """``records (key, size, ...)`` with ``shard`` and ``row``, their number in the whole order."""
-    ranged = records.withColumn("range", range_of(F.col("key"), bounds))
+    ranged = with_evaluated(records, {"range": range_of(F.col("key"), bounds)})
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
     ranges = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     total = F.sum("bytes").over(Window.partitionBy())
