@@ -14,22 +14,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted string (with "" for a quote) or unquoted text
-# without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# without commas or quotes.  Possessive quantifiers keep the matcher from stacking a
+# frame per character or field, so a line may have any length.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 # A whole line made of such fields.
-LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Fields in order; the look-behind lets a leading empty field match.
 FIELD_PATTERN = rf"(?<=^|,)({_FIELD})"
 
-ID_PATTERN = r"^\s*([+-]?\d+)(?:\.0+)?\s*$"
-PLAIN_INT_PATTERN = r"^-?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)$"
-TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:\d{2}(?:\.\d{1,9})?$"
+ID_PATTERN = r"^\s*([+-]?\d+)(?:\.0+)?\s*\z"
+PLAIN_INT_PATTERN = r"^-?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
+TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}:[0-5]\d(?:\.\d{1,9})?\z"
 
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def raw_fields(line: Column) -> Column:
@@ -66,7 +67,7 @@ def parse_time(text: Column) -> Column:
     """``yyyy-[m]m-[d]d hh:mm:ss[.f]`` read as UTC and truncated to milliseconds."""
     parts = F.split(text, r"[- :.]")
     millis = F.rpad(F.substring(F.coalesce(F.get(parts, 6), F.lit("")), 1, 3), 3, "0")
-    seconds = F.concat(F.get(parts, 5), F.lit("."), millis).cast("decimal(8,6)")
+    seconds = F.concat(F.get(parts, 5), F.lit("."), millis).try_cast("decimal(8,6)")
     return F.when(
         text.rlike(TIME_PATTERN),
         F.try_make_timestamp(

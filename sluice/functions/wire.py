@@ -34,16 +34,30 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _SQL_TYPE = {"long": "bigint", "time": "bigint", "double": "double", "text": "string"}
 
 
-def _kind_ok(kind: str, vtype: Column) -> Column:
+# Records whose price may be JSON null, so that a NULL catalogue price survives the
+# round trip through the wire form.
+_NULL_PRICE = ("items",)
+
+
+def _kind_ok(record: str, kind: str, vtype: Column) -> Column:
     if kind in ("long", "time"):
         return vtype.isin(*_INTEGER_TYPES)
     if kind == "double":
-        # JSON null is accepted for a price so that a NULL catalogue price survives
-        # the round trip through the wire form.
-        return vtype.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT", "VOID") | vtype.startswith("DECIMAL")
+        null = ("VOID",) if record in _NULL_PRICE else ()
+        return vtype.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT", *null) | vtype.startswith("DECIMAL")
     return vtype.isin("STRING", "VOID")
 
 
+def _single_value(payload: Column) -> Column:
+    """The payload's JSON value, or NULL if there is text behind it.  The parser ignores
+    such text, so the payload is parsed in an array, in front of a number that it would
+    have to contain to pass: its own hash."""
+    mark = F.xxhash64(payload)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFrame:
     """``df`` plus the typed columns of the wire ``payload`` and ``reason``, why it
     does not decode (NULL if it does).  -1 in an optional long reads as NULL; times
@@ -55,7 +69,7 @@ def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFr
     """
     spec = WIRE[record]
     shape = "struct<" + ", ".join(f"{field}: variant" for _, field, _ in spec) + ">"
-    parsed = with_evaluated(df, {"__wire_v": F.try_parse_json(F.col(payload))})
+    parsed = with_evaluated(df, {"__wire_v": _single_value(F.col(payload))})
     fields = with_evaluated(parsed, {"__wire_o": F.try_variant_get("__wire_v", "$", shape)})
     staged = {}
     for column, field, kind in spec:
@@ -73,7 +87,7 @@ def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFr
         node = F.col(f"__wire_o.{field}")
         errors.append(
             F.when(node.isNull(), F.lit(f"missing field {field}"))
-            .when(~_kind_ok(kind, F.col(f"__wire_t_{field}")), F.lit(f"wrong type for {field}"))
+            .when(~_kind_ok(record, kind, F.col(f"__wire_t_{field}")), F.lit(f"wrong type for {field}"))
         )
     p = F.col(payload)
     reason = (

@@ -1,22 +1,22 @@
 """Purchase propensity: learn from browsing behaviour which sessions end in a
-purchase, and score every session, including the ones still open (no purchase yet).
+purchase, and score every session, including the ones still open.
 
 Features describe a session's behaviour before its first purchase (all of it when
 there is none), so the label does not leak into them.  Sessions are split into
 training and held-out sets by a hash of the session id, so the split is stable across
-runs and scales.  The model is a standardised logistic regression fitted with Spark ML.
+runs and scales.  The model is a logistic regression on standardised features fitted
+with Spark ML; scoring is plain column arithmetic with its coefficients.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans.events import CART, PURCHASE, REMOVE, VIEW, distinct_events
+from sluice.session import ensure_checkpoint_dir
 
 FEATURES = [
     "views", "carts", "removes", "events", "products", "duration_s", "mean_price",
@@ -24,19 +24,24 @@ FEATURES = [
 ]
 # One session in this many is held out from training.
 HOLDOUT_MODULUS = 5
+# A session without a purchase can still get one for this long after its last event.
+OPEN_SECONDS = 24 * 3600
 
 
 def session_features(events: DataFrame) -> DataFrame:
-    """One row per non-NULL user_session: behaviour before the first purchase and the
-    label (1.0 when the session has a purchase)."""
+    """One row per non-NULL user_session: behaviour before the first purchase, the
+    label (1.0 when the session has a purchase) and ``last_event``, when it was last active.
+    A session that opens with its purchase has no behaviour: all features are 0."""
     sessions = events.where(F.col("user_session").isNotNull())
-    first_buy = sessions.where(F.col("event_type") == PURCHASE).groupBy("user_session") \
-        .agg(F.min("event_time").alias("first_purchase"))
-    before = sessions.join(first_buy, "user_session", "left").where(
+    t = F.col("event_type")
+    whole = sessions.groupBy("user_session").agg(
+        F.min(F.when(t == PURCHASE, F.col("event_time"))).alias("first_purchase"),
+        F.max("event_time").alias("last_event"),
+    )
+    before = sessions.join(whole, "user_session").where(
         F.col("first_purchase").isNull() | (F.col("event_time") < F.col("first_purchase"))
-        | ((F.col("event_time") == F.col("first_purchase")) & (F.col("event_type") != PURCHASE))
+        | ((F.col("event_time") == F.col("first_purchase")) & (t != PURCHASE))
     )
-    t = F.col("event_type")
     feats = before.groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
         F.count(F.when(t == VIEW, 1)).cast("double").alias("views"),
@@ -51,33 +56,35 @@ def session_features(events: DataFrame) -> DataFrame:
         F.hour(F.min("event_time")).cast("double").alias("start_hour"),
         F.max(F.col("user_id").isNotNull().cast("double")).alias("known_user"),
     )
-    labels = sessions.groupBy("user_session").agg(
-        F.max((t == PURCHASE).cast("double")).alias("label")
-    )
     split = F.when(F.pmod(F.xxhash64("user_session"), F.lit(HOLDOUT_MODULUS)) == 0, "test") \
         .otherwise("train")
-    # A session whose first event is its purchase has no behaviour before it.
-    return labels.join(feats, "user_session", "left").na.fill(0.0, FEATURES) \
-        .withColumn("split", split)
+    label = F.col("first_purchase").isNotNull().cast("double")
+    return whole.select("user_session", "last_event", label.alias("label")) \
+        .join(feats, "user_session", "left").na.fill(0.0, FEATURES).withColumn("split", split)
 
 
-def fit_and_score(features: DataFrame) -> DataFrame:
-    """Fit on the training sessions and score all sessions."""
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ])
-    model = pipeline.fit(features.where(F.col("split") == "train"))
-    scored = model.transform(features)
-    return scored.select(
-        "user_session", "user_id", *FEATURES, "label", "split",
-        vector_to_array("probability")[1].alias("purchase_probability"),
-        (F.col("label") == 0).alias("open"),
+def fit(features: DataFrame) -> Column:
+    """The purchase probability, as arithmetic on the feature columns, of a model fitted
+    to the training sessions that have any behaviour before a purchase."""
+    train = features.where((F.col("split") == "train") & (F.col("events") > 0))
+    model = LogisticRegression(labelCol="label", maxIter=50, regParam=0.01).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
     )
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray(), strict=True):
+        margin = margin + F.col(name) * float(weight)
+    return 1 / (1 + F.exp(-margin))
 
 
 def purchase_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every browsing session with its purchase probability, held-out flag and label;
-    ``open`` marks sessions without a purchase, the ones worth acting on."""
-    return fit_and_score(session_features(distinct_events(spark, base_dir)))
+    """Every browsing session with its purchase probability, held-out flag and label.
+    ``open`` marks the ones worth acting on: no purchase, and active in the last day
+    before the newest event."""
+    ensure_checkpoint_dir(spark)
+    features = session_features(distinct_events(spark, base_dir)).checkpoint()
+    newest = F.lit(features.agg(F.unix_seconds(F.max("last_event"))).first()[0]).cast("long")
+    return features.select(
+        "user_session", "user_id", *FEATURES, "label", "split",
+        fit(features).alias("purchase_probability"),
+        ((F.col("label") == 0) & (newest - F.unix_seconds("last_event") <= OPEN_SECONDS)).alias("open"),
+    )

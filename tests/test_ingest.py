@@ -164,6 +164,34 @@ def test_order_messages_in_file_order(spark, sf_mid):
         assert body["createdAt"] == int(o["created_at"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
+def test_lines_of_any_length_are_parsed(spark):
+    """Long names, many commas, a leap second and two carriage returns, all made up."""
+    name, stamp = "x" * 200_000, "2024-05-01 10:00:%s"
+    order = '1,2,3,4,"%s",c,4.5,%s,%s'
+    lines = [
+        order % (name, stamp % "59", stamp % "00"),
+        "," * 100_000,
+        order % ("n", stamp % "60", stamp % "00"),
+        order % ("n", stamp % "01", stamp % "00") + "\r",
+        order % ("n", stamp % "01", stamp % "00") + "\r\r",
+        order % ('""' * 50_000, stamp % "01", stamp % "00"),
+        '"' + name,
+    ]
+    table = spark.createDataFrame(
+        [("orders-001.csv", i, line) for i, line in enumerate(lines, 2)], "file_name string, line_no long, line string"
+    )
+    from sluice.sources.csv_files import rejected_lines, valid_rows
+
+    valid = {r["line_no"]: r for r in valid_rows(table, "orders").collect()}
+    assert sorted(valid) == [2, 5, 7]
+    assert valid[2]["item_name"] == name and valid[2]["created_at"] == dt.datetime(2024, 5, 1, 10, 0, 59)
+    assert valid[7]["item_name"] == '"' * 50_000
+    reasons = {r["line_no"]: r["reason"] for r in rejected_lines(table).collect()}
+    assert reasons == {
+        3: "expected 9 fields, found 100001", 4: "bad time in created_at", 6: "bad time in paid_at", 8: "malformed quoting",
+    }
+
+
 def test_split_fields_edge_cases(spark):
     from pyspark.sql import functions as F
 

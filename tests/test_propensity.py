@@ -17,7 +17,9 @@ def test_held_out_sessions_rank_buyers_first(spark, data_root):
     sessions = spark.read.parquet(f"{base}/shop_events.parquet") \
         .where(F.col("user_session").isNotNull()).select("user_session").distinct().count()
     assert scored.count() == sessions
-    assert scored.where("open").count() == scored.where("label = 0").count()
+    still_open = scored.where("open").count()
+    assert 0 < still_open < scored.where("label = 0").count()
+    assert scored.where("open AND label = 1").count() == 0
     test = scored.where(F.col("split") == "test")
     assert test.where("label = 1").count() > 100
     auc = BinaryClassificationEvaluator(rawPredictionCol="purchase_probability", labelCol="label") \

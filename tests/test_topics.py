@@ -32,6 +32,8 @@ def decode(topic, payload):
             if kind == "time" and v is not None:
                 v = dt.datetime.fromtimestamp(v / 1000, dt.timezone.utc)
         elif kind == "double":
+            if v is None and topic != "items":
+                return None
             if v is not None and (isinstance(v, bool) or not isinstance(v, (int, float))):
                 return None
             v = None if v is None else float(v)
@@ -69,6 +71,26 @@ def test_rejects_complete_each_topic(spark, sf_mid, messages):
     assert Counter((r["topic"], r["msg_id"], r["payload"]) for r in rows) == want
 
 
+def test_a_payload_is_one_json_object_and_nothing_else(spark):
+    """The payloads are made up for the test."""
+    from sluice.sources.topics import decode_rejects, read_topic
+
+    item = ('{"id": 1, "createdAt": 2, "adjective": null, "category": "a,]", "modifier": "", '
+            '"name": "n", "price": null}')
+    order = ('{"invoiceId":1,"lineItemId":2,"userId":3,"itemId":4,"itemName":"n","itemCategory":"c",'
+             '"price":%s,"createdAt":5,"paidAt":-1}')
+    rows = [("items", 1, item), ("items", 2, f"\n {item}\t "), ("items", 3, item + " x"), ("items", 4, item + item),
+            ("items", 5, item + ",true"), ("items", 6, item + ",true]"), ("items", 7, f"[{item}]"), ("items", 8, item + ","),
+            ("orders", 9, order % "1.5"), ("orders", 10, order % "null")]
+    messages = spark.createDataFrame(
+        [(t, i, None, p, dt.datetime(2024, 5, 1)) for t, i, p in rows],
+        "topic string, msg_id long, msg_key string, payload string, publish_time timestamp",
+    )
+    assert {r["msg_id"] for r in read_topic(messages, "items").collect()} == {1, 2}
+    assert {r["msg_id"] for r in read_topic(messages, "orders").collect()} == {9}
+    assert {r["msg_id"] for r in decode_rejects(messages).collect()} == {3, 4, 5, 6, 7, 8, 10}
+
+
 def test_topic_stats(spark, sf_mid):
     con = duck(sf_mid)
     want = Counter(norm(r) for r in con.execute(
