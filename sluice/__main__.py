@@ -1,9 +1,13 @@
-"""Run one batch job and write its result.
+"""Run one job and write its result.
 
     spark-submit -m sluice route_orders --input /data/shop --output /out/routed
+    spark-submit -m sluice stream --input /in --output /out/routed --checkpoint /ckpt/routed
+    spark-submit -m sluice publish --input /data/shop --output /out/topics
 
-The result is written as Parquet; jobs whose rows carry a routing ``status`` write one
-destination folder per status (enriched orders and each kind of dead letter).
+Batch jobs write Parquet; those whose rows carry a routing status write one destination
+folder per status.  ``enrich_orders`` writes the orders it can't enrich beside the others
+in the same run.  ``stream`` keeps enriching the orders that arrive until it is stopped.
+``publish`` turns the CSV exports into topic messages and prints how many each topic got.
 """
 
 from __future__ import annotations
@@ -13,20 +17,42 @@ import argparse
 from pyspark.sql import SparkSession
 
 from sluice.jobs import BATCH_JOBS
+from sluice.plans.enrichment import enriched_and_missed
+from sluice.plans.ingest import file_messages
 from sluice.session import configure
-from sluice.sources.sinks import write_by_status
+from sluice.sources.sinks import write_by_status, write_messages
+from sluice.streaming.enrichment import start_enrichment
+
+STREAM, PUBLISH = "stream", "publish"
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sluice", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(BATCH_JOBS))
+    parser.add_argument("job", choices=[*sorted(BATCH_JOBS), STREAM, PUBLISH])
     parser.add_argument("--input", required=True, help="folder holding the shop tables")
     parser.add_argument("--output", required=True, help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
+    parser.add_argument("--checkpoint", help="stream: where the query keeps its state")
+    parser.add_argument("--orders-from", help="stream: pass over orders published before this UTC time")
+    parser.add_argument("--available-now", action="store_true", help="stream: stop when all present input is read")
     args = parser.parse_args(argv)
+    if args.job == STREAM and not args.checkpoint:
+        parser.error("stream needs --checkpoint")
     spark = configure(SparkSession.builder.appName(f"sluice-{args.job}").getOrCreate())
-    result = BATCH_JOBS[args.job](spark, args.input)
+    if args.job == STREAM:
+        start_enrichment(
+            spark, args.input, args.output, args.checkpoint, orders_from=args.orders_from, available_now=args.available_now,
+        ).awaitTermination()
+        return
+    if args.job == PUBLISH:
+        for topic, n in write_messages(file_messages(spark, args.input), args.output, args.format, args.mode).items():
+            print(f"{topic}: {n} messages")
+        return
+    job = enriched_and_missed if args.job == "enrich_orders" else BATCH_JOBS[args.job]
+    result = job(spark, args.input)
+    if "status_now" in result.columns:
+        result = result.withColumnRenamed("status_now", "status")
     if "status" in result.columns:
         write_by_status(result, args.output, args.format, args.mode)
     else:

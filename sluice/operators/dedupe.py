@@ -20,11 +20,9 @@ def first_per_content(
     df: DataFrame, content: Sequence[str], order: Sequence[str] = ("publish_time", "msg_id")
 ) -> DataFrame:
     """One row per distinct ``content`` (NULL equals NULL): the first in ``order``."""
-    cols = df.columns
-    first = df.groupBy(*content).agg(
-        F.min_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__first")
-    )
-    return first.select(*[F.col(f"__first.{c}").alias(c) for c in cols])
+    rest = [c for c in df.columns if c not in content]  # the key has the others
+    first = df.groupBy(*content).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("__first"))
+    return first.select(*[F.col(f"__first.{c}").alias(c) if c in rest else F.col(c) for c in df.columns])
 
 
 def drop_redeliveries_once(df: DataFrame, id_cols: Sequence[str] = ("msg_id",)) -> DataFrame:

@@ -44,10 +44,10 @@ def split_hot_buckets(
 
     ``position`` is a number that grows with the scan order (the time in
     microseconds).  Hot buckets are found with a partial aggregate; their quantiles of
-    ``position`` come from a mergeable sketch; each row of a hot bucket moves to part
-    ``floor(f * parts)``, where ``f`` is the fraction of quantiles at or below it and
-    ``parts`` is the bucket's row count over ``max_rows``.  Only the small table of
-    split points is broadcast.  Rows sharing one position stay together.
+    ``position`` come from a mergeable sketch.  A bucket is cut at as many of them as it
+    holds times ``max_rows``, so the broadcast table of split points has at most one
+    number for every ``max_rows`` rows of the input.  Rows sharing one position stay
+    together.
 
     Finding the hot buckets is one aggregate run up front; when there are none, ``df``
     is returned unchanged and its plan gains nothing.
@@ -58,17 +58,26 @@ def split_hot_buckets(
     if hot.isEmpty():
         return df
     probs = [i / _QUANTILES for i in range(1, _QUANTILES)]
-    hot_rows = df.select(*part, position.alias("__sb_pos")).join(F.broadcast(hot), part)
+    hot_rows = _with_buckets(df.select(*part, position.alias("__sb_pos")), hot, part, "inner")
+    parts = F.least(F.ceil(F.col("__sb_rows") / F.lit(max_rows)), F.lit(_QUANTILES)).cast("int")
     splits = hot_rows.groupBy(*part).agg(
         F.percentile_approx("__sb_pos", probs, 10 * _QUANTILES).alias("__sb_q"),
         F.first("__sb_rows").alias("__sb_rows"),
-    )
-    tagged = df.withColumn("__sb_pos", position).join(F.broadcast(splits), part, "left")
-    parts = F.least(F.ceil(F.col("__sb_rows") / F.lit(max_rows)), F.lit(_QUANTILES))
-    below = F.size(F.filter(F.col("__sb_q"), lambda q: q <= F.col("__sb_pos")))
-    sub = F.floor(below / F.lit(_QUANTILES) * parts)
+    ).select(*part, F.transform(
+        F.sequence(F.lit(1), parts - 1),
+        lambda i: F.get(F.col("__sb_q"), F.floor(i * _QUANTILES / parts).cast("int") - 1),
+    ).alias("__sb_q"))
+    tagged = _with_buckets(df.withColumn("__sb_pos", position), splits, part, "left")
+    sub = F.size(F.filter(F.col("__sb_q"), lambda q: q <= F.col("__sb_pos")))
     refined = F.col(bucket) * F.lit(_QUANTILES + 1) + F.coalesce(sub, F.lit(0))
-    return tagged.withColumn(bucket, refined.cast("long")).drop("__sb_pos", "__sb_q", "__sb_rows")
+    return tagged.withColumn(bucket, refined.cast("long")).drop("__sb_pos", "__sb_q")
+
+
+def _with_buckets(df: DataFrame, buckets: DataFrame, part: Sequence[str], how: str) -> DataFrame:
+    """``df`` with the other columns of a small table of buckets; a NULL key equals NULL."""
+    names = {c: f"__sb_k{i}" for i, c in enumerate(part)}
+    same = [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()]
+    return df.join(F.broadcast(buckets.withColumnsRenamed(names)), same, how).drop(*names.values())
 
 
 def carry_last(

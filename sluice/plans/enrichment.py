@@ -87,6 +87,16 @@ def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched(_routed(spark, base_dir))
 
 
+def enriched_and_missed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line in the enriched-order shape with its status and missed key, so that
+    one run can write enriched orders and dead letters.  A missed line has neither record."""
+    hit = F.col("status") == ENRICHED
+    return _routed(spark, base_dir).select(
+        "invoice_id", "line_item_id", F.when(hit, F.col("user")).alias("user"), F.when(hit, F.col("item")).alias("item"),
+        "created_at", "paid_at", "status", "missing_key",
+    )
+
+
 def lookup_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order line with the user record current at its arrival (NULL when none)."""
     orders, users, _ = _inputs(spark, base_dir)

@@ -68,6 +68,12 @@ def load_order_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return _numbered(orders).select("seq", "msg_key", "payload")
 
 
+def file_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The messages of all three exports, numbered per loader, ready to be written to topics."""
+    orders = load_order_file(spark, base_dir).withColumn("topic", F.lit("orders"))
+    return load_lookup_files(spark, base_dir).unionByName(orders)
+
+
 def publish_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages the file loaders publish per topic: the valid lines of each export."""
     lines = tables.file_lines(spark, base_dir)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice import schemas
-from sluice.operators.dedupe import drop_redeliveries
 from sluice.operators.lookup import asof_lookup
 from sluice.operators.routing import ENRICHED, status
 from sluice.sources import tables
@@ -14,18 +13,13 @@ from sluice.sources import tables
 HOT_KEYS_PER_DAY = 10
 
 
-def _shares(rows: DataFrame, time_col: str, key_col: str, dimension: str) -> DataFrame:
-    keyed = rows.where(F.col(key_col).isNotNull()).select(
-        F.to_date(time_col).alias("day"), F.col(key_col).cast("string").alias("key")
-    )
-    per_key = keyed.groupBy("day", "key").agg(F.count(F.lit(1)).alias("rows"))
-    per_day = keyed.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
-    w = Window.partitionBy("day").orderBy(F.col("rows").desc(), F.col("key").asc())
-    top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= HOT_KEYS_PER_DAY)
-    return top.join(per_day, "day").select(
-        "day", F.lit(dimension).alias("dimension"), F.col("rank").cast("int"), "key", "rows",
-        (F.col("rows") / F.col("day_rows")).alias("share"),
-    )
+def _keyed(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame:
+    """``(day, dimension, key)`` for each non-NULL key; ``dimensions`` maps names to columns."""
+    keys = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("key"))
+        for name, column in dimensions.items()
+    ])
+    return rows.select(F.to_date("publish_time").alias("day"), F.inline(keys)).where(F.col("key").isNotNull())
 
 
 def hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,19 +27,20 @@ def hot_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     event product, browser session), the ten keys with the most rows and their share
     of the day's keyed rows.  Order copies count, event copies do not, as in the jobs
     that read them.  Used to size salts and time buckets for hot keys."""
-    orders = tables.order_lines(spark, base_dir)
-    events = drop_redeliveries(tables.shop_events(spark, base_dir))
-    parts = [
-        _shares(orders, "publish_time", "user_id", "order_user"),
-        _shares(orders, "publish_time", "item_id", "order_item"),
-        _shares(events, "publish_time", "user_id", "event_user"),
-        _shares(events, "publish_time", "product_id", "event_product"),
-        _shares(events, "publish_time", "user_session", "session"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    orders = _keyed(tables.order_lines(spark, base_dir), {"order_user": "user_id", "order_item": "item_id"})
+    # Copies of an event are equal in every column.
+    columns = ["msg_id", "publish_time", "user_id", "product_id", "user_session"]
+    events = _keyed(
+        tables.shop_events(spark, base_dir).select(*columns).distinct(),
+        {"event_user": "user_id", "event_product": "product_id", "session": "user_session"},
+    )
+    counts = orders.unionByName(events).groupBy("day", "dimension", "key").agg(F.count(F.lit(1)).alias("rows"))
+    days = counts.groupBy("day", "dimension").agg(F.sum("rows").alias("day_rows"))
+    w = Window.partitionBy("day", "dimension").orderBy(F.col("rows").desc(), F.col("key").asc())
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= HOT_KEYS_PER_DAY)
+    return top.join(days, ["day", "dimension"]).select(
+        "day", "dimension", F.col("rank").cast("int"), "key", "rows", (F.col("rows") / F.col("day_rows")).alias("share")
+    )
 
 
 def dimension_staleness(spark: SparkSession, base_dir: str) -> DataFrame:

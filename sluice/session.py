@@ -29,13 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs write checkpoints and intermediate tables under it so that any executor can
-    read them after a failure.  When the session names none, the session's warehouse
-    location (the cluster's shared table store) is used instead.
+    read them after a failure.  On one machine, a session that names none uses its
+    warehouse folder; on a cluster that folder may be local, so a name is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_sluice_checkpoints"
     return root.rstrip("/")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sluice.schemas import WIRE
+
 
 def write_by_status(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> None:
     """Write routed rows with one destination folder per ``status`` (``status=enriched``,
@@ -15,17 +17,14 @@ def write_by_status(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
                    mode: str = "append") -> dict[str, int]:
-    """Write messages partitioned by topic and return how many each topic received,
-    counted by the write itself.  Messages without a ``publish_time`` are stamped with
-    the write's time."""
+    """Write messages of the known topics partitioned by topic and return how many each
+    topic received, counted by the write itself.  Messages without a ``publish_time`` are
+    stamped with the write's time."""
     if "publish_time" not in messages.columns:
         messages = messages.withColumn("publish_time", F.current_timestamp())
-    topics = [r[0] for r in messages.select("topic").distinct().collect()]
     obs = Observation("published")
-    counted = messages.observe(
-        obs, *[F.count(F.when(F.col("topic") == t, 1)).alias(t) for t in topics],
-        F.count(F.lit(1)).alias("__all"),
+    counted = messages.where(F.col("topic").isin(*WIRE)).observe(
+        obs, *[F.count(F.when(F.col("topic") == t, 1)).alias(t) for t in WIRE]
     )
     counted.write.format(fmt).mode(mode).partitionBy("topic").save(path)
-    got = obs.get
-    return {t: int(got[t]) for t in topics}
+    return {t: int(n) for t, n in obs.get.items() if n}

@@ -9,13 +9,13 @@ the output exactly-once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
 from sluice.operators.routing import with_status
-from sluice.streaming.lookup import DEFAULT_SALTS, stream_lookup
+from sluice.streaming.lookup import HotKeys, stream_lookup
 
 USER_STATE = "user_record"
 ITEM_STATE = "item_record"
@@ -36,11 +36,13 @@ SINK_COLUMNS = [
 
 
 def routed_stream(
-    orders: DataFrame, users: DataFrame, items: DataFrame, salts: int = DEFAULT_SALTS,
+    orders: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys = HotKeys(),
     keep: list[str] | None = None,
 ) -> DataFrame:
     """Every order with ``user``, ``item``, ``status`` and ``missing_key``.
 
+    ``hot`` names the keys to spread over several tasks; start the query with the same.
+
     ``keep`` names the order columns to carry through the lookups (all by default);
     every row crosses into the Python state processor twice, so narrower is faster.
     """
@@ -48,21 +50,24 @@ def routed_stream(
         orders = orders.select(*keep)
     with_user = stream_lookup(
         orders, users, fact_key="user_id", fields=schemas.USER_FIELDS, name="user",
-        state_name=USER_STATE, salts=salts,
+        state_name=USER_STATE, hot_keys=hot.users, salts=hot.salts,
     )
     with_item = stream_lookup(
         with_user, items, fact_key="item_id", fields=schemas.ITEM_FIELDS, name="item",
-        state_name=ITEM_STATE, salts=salts,
+        state_name=ITEM_STATE, hot_keys=hot.items, salts=hot.salts,
     )
     return with_status(with_item)
 
 
 def start_routed(
     routed: DataFrame, path: str, checkpoint: str, *, available_now: bool = True,
-    query_name: str | None = None, trigger_seconds: int = 5,
+    query_name: str | None = None, trigger_seconds: int = 5, hot: HotKeys = HotKeys(),
 ) -> StreamingQuery:
     """Write routed orders to ``path`` with one destination folder per status
-    (``status=enriched``, ``status=missing_user``, ``status=missing_item``)."""
+    (``status=enriched``, ``status=missing_user``, ``status=missing_item``).
+
+    ``hot`` is what ``routed_stream`` was given; a restart with another value is refused."""
+    hot.keep_with(routed.sparkSession, checkpoint)
     writer = (
         routed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -78,7 +83,29 @@ def start_routed(
     return writer.start(path)
 
 
-def read_state(spark, checkpoint: str, state_name: str, max_operators: int = 4) -> DataFrame:
+def start_enrichment(
+    spark: SparkSession, source: str, path: str, checkpoint: str, *, orders_from: str | None = None,
+    available_now: bool = False, hot: HotKeys = HotKeys(),
+) -> StreamingQuery:
+    """Enrich the orders that arrive in the folders of ``source`` for as long as the query runs.
+
+    ``order_lines``, ``user_updates`` and ``item_updates`` are folders of Parquet files that
+    grow.  Orders published before ``orders_from`` (a UTC timestamp) are passed over; users
+    and items are always read from their start, as each order needs their current records.
+    """
+    orders, users, items = (
+        spark.readStream.schema(schema).parquet(f"{source.rstrip('/')}/{name}")
+        for name, schema in (
+            ("order_lines", schemas.ORDER_LINES), ("user_updates", schemas.USER_UPDATES), ("item_updates", schemas.ITEM_UPDATES),
+        )
+    )
+    if orders_from is not None:
+        orders = orders.where(F.col("publish_time") >= F.lit(orders_from).cast("timestamp"))
+    routed = routed_stream(orders, users, items, hot, SINK_COLUMNS)
+    return start_routed(routed, path, checkpoint, available_now=available_now, hot=hot)
+
+
+def read_state(spark, checkpoint: str, state_name: str, max_operators: int = 16) -> DataFrame:
     """The lookup state named ``state_name`` in a stopped query's checkpoint, read as a
     table ``(id, msg_id)`` without running the query."""
     last_error = None

@@ -7,21 +7,56 @@ with whatever record the state holds at that moment.  Within a micro-batch a key
 rows are taken in arrival order (time, dimension before fact, then tiebreak).  State
 never expires, so its size is the number of distinct dimension keys.
 
-A hot key is split over ``salts`` groups: each fact goes to one salt by a hash of its
-message id, and each record is copied to every salt, so every salt's state is the same
-and a hot key's facts are spread over as many tasks.
+A key that is named as hot is split over ``salts`` groups: each of its facts goes to one
+by a hash of the message id, and each of its records is copied to all, so every group's
+state is the same and the facts are spread over as many tasks.  All other keys have one
+group.  Facts without a key are spread likewise and never touch the state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-DEFAULT_SALTS = 4
+DEFAULT_SALTS = 8
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The users and items whose facts are split over ``salts`` groups."""
+
+    users: tuple[int, ...] = ()
+    items: tuple[int, ...] = ()
+    salts: int = DEFAULT_SALTS
+
+    def keep_with(self, spark: SparkSession, checkpoint: str) -> None:
+        """Write these settings beside a new checkpoint, or refuse to differ from an old one's.
+
+        State is stored by group.  With other groups a restarted query would not find the
+        records it holds and would report known keys as missing.
+        """
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}.hot-keys")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            stored = spark.read.text(path.toString()).first()[0]
+            if stored != repr(self):
+                raise ValueError(f"{checkpoint} was written with {stored}; it can't go on with {self}")
+            return
+        out = files.create(path)
+        out.write(bytearray(repr(self), "utf-8"))
+        out.close()
+
+
+def frequent_keys(facts: DataFrame, key: str, share: float = 0.02) -> tuple[int, ...]:
+    """The keys that at least ``share`` of a table's rows have: at most 1 / ``share`` of them."""
+    least = facts.count() * share
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
+    return tuple(sorted(row[0] for row in counts.where(F.col("count") >= least).select(key).collect()))
 
 _FACT = "fact"
 _DIM = "dim"
@@ -48,6 +83,10 @@ class LatestRecordLookup(StatefulProcessor):
         self.current = handle.getValueState(self.state_name, schema)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if key[0] is None:  # finds nothing, and no record has this key
+            for r in rows:
+                yield Row(fact=r[_FACT], found=None)
+            return
         ordered = sorted(rows, key=lambda r: (r["t"], r["side"], r["tb"]))
         # State reads and writes are calls to the state store; make at most one of each.
         if ordered[0]["side"] == 0:
@@ -82,6 +121,7 @@ def stream_lookup(
     name: str,
     state_name: str,
     dim_key: str = "id",
+    hot_keys: Sequence[int] = (),
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """``facts`` plus ``name``, the struct of ``fields`` of the dimension record current
@@ -95,9 +135,11 @@ def stream_lookup(
     held = held_record_type(record)
     fact_struct = F.struct(*[F.col(c) for c in fact_cols])
     fact_type = facts.select(fact_struct.alias("x")).schema["x"].dataType
+    own_key = _as_col(fact_key)
+    one_group = own_key.isNotNull() & ~own_key.isin(*hot_keys)
     f = facts.select(
-        _as_col(fact_key).alias("key"),
-        F.pmod(F.xxhash64("msg_id"), F.lit(salts)).cast("int").alias("salt"),
+        own_key.alias("key"),
+        F.when(one_group, 0).otherwise(F.pmod(F.xxhash64("msg_id"), F.lit(salts))).cast("int").alias("salt"),
         F.col("publish_time").alias("t"),
         F.lit(1).alias("side"),
         F.col("msg_id").alias("tb"),
@@ -106,7 +148,7 @@ def stream_lookup(
     )
     d = dims.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).alias("key"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.when(F.col(dim_key).isin(*hot_keys), salts - 1).otherwise(0))).alias("salt"),
         F.col("publish_time").alias("t"),
         F.lit(0).alias("side"),
         F.col("msg_id").alias("tb"),

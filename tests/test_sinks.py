@@ -14,6 +14,22 @@ def test_cli_writes_one_destination_per_status(spark, sf_small, scratch_dir):
     assert total == spark.read.parquet(f"{sf_small}/order_lines.parquet").count()
 
 
+def test_cli_writes_enriched_orders_and_dead_letters_in_one_run(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "enriched")
+    main(["enrich_orders", "--input", sf_small, "--output", out])
+    back = spark.read.parquet(out)
+    assert back.count() == spark.read.parquet(f"{sf_small}/order_lines.parquet").count()
+    assert back.where("(status = 'enriched') != (user IS NOT NULL AND item IS NOT NULL)").count() == 0
+
+
+def test_cli_publishes_the_exports(spark, sf_small, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "topics")
+    main(["publish", "--input", sf_small, "--output", out])
+    written = {r["topic"]: r["count"] for r in spark.read.parquet(out).groupBy("topic").count().collect()}
+    assert written == {r["topic"]: r["published"] for r in ingest.publish_counts(spark, sf_small).collect()}
+    assert sorted(capsys.readouterr().out.split("\n")[:-1]) == [f"{t}: {n} messages" for t, n in sorted(written.items())]
+
+
 def test_message_writer_reports_published_counts(spark, sf_small, scratch_dir):
     msgs = ingest.publish_keyed(spark, sf_small)
     counts = write_messages(msgs, os.path.join(scratch_dir, "topics"))

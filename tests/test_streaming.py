@@ -4,12 +4,15 @@ test), in batch and as a stream cut into four drops with a restart after each.""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice import schemas
+from sluice.__main__ import main
 from sluice.plans.enrichment import route
 from sluice.session import configure
-from sluice.streaming.enrichment import read_state, routed_stream, start_routed
+from sluice.streaming.enrichment import read_state, routed_stream, start_enrichment, start_routed
+from sluice.streaming.lookup import HotKeys, frequent_keys
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -81,6 +84,26 @@ def test_golden_scenario_in_batch(spark):
     assert summary(rows) == expected_summary()
 
 
+def test_stream_command_starts_at_a_position_and_refuses_other_groups(spark, scratch_dir):
+    source, sink, ckpt = (os.path.join(scratch_dir, name) for name in ("in", "routed", "checkpoint"))
+    for name, df in zip(("order_lines", "user_updates", "item_updates"), frames(spark), strict=True):
+        df.write.parquet(os.path.join(source, name))
+    main(["stream", "--input", source, "--output", sink, "--checkpoint", ckpt, "--orders-from", str(at(11)), "--available-now"])
+    got = summary(spark.read.parquet(sink).collect())
+    assert got == {k: {EXPECTED[k]} for k in (5, 6, 7, 8, 9)}
+    with pytest.raises(ValueError, match="can't go on"):
+        start_enrichment(spark, source, sink, ckpt, hot=HotKeys(users=(1,)))
+
+
+def test_hot_and_missing_keys_are_spread_without_changing_results(spark):
+    orders, users, items = frames(spark)
+    keyless = orders.limit(1).withColumn("user_id", F.lit(None).cast("long")).withColumn("line_item_id", F.lit(99).cast("long"))
+    hot = HotKeys(users=frequent_keys(orders, "user_id", 0.5), items=(10,), salts=3)
+    assert hot.users == (1,)
+    got = summary(routed_stream(orders.union(keyless), users, items, hot).collect())
+    assert got == expected_summary() | {99: {("missing_user", None, None)}}
+
+
 def test_golden_scenario_as_a_stream(spark, scratch_dir):
     configure(spark)
     orders, users, items = frames(spark)
