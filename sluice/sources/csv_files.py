@@ -10,7 +10,7 @@ expression runs once per field and the reasons reuse the parsed values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.evaluation import with_evaluated
@@ -38,6 +38,26 @@ ITEM_LAYOUT = [
 LAYOUTS = {"orders": ORDER_LAYOUT, "users": USER_LAYOUT, "items": ITEM_LAYOUT}
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the ``*.csv`` files in ``folder`` as ``(file_name, line_no, line)``.
+
+    Large files are read in blocks by many tasks; a line's number is its place in its block
+    plus the lines in the file's earlier blocks.  A carriage return stays with its line.
+    """
+    text = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*.csv").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = text.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    within = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("place"))
+    return text.withColumn("nth", within).join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("nth")).alias("line_no"), "line"
+    )
+
+
 def data_lines(file_lines: DataFrame, kind: str) -> DataFrame:
     """Lines of the ``<kind>-*.csv`` files that carry data: not the header, not empty.
     Adds ``text``, the line without a trailing carriage return."""

@@ -164,6 +164,23 @@ def test_order_messages_in_file_order(spark, sf_mid):
         assert body["createdAt"] == int(o["created_at"].replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 
+def test_csv_files_give_the_same_lines_as_the_table(spark, sf_small, scratch_dir):
+    from sluice.sources.csv_files import read_lines
+
+    want = sorted(map(tuple, spark.read.parquet(f"{sf_small}/file_lines.parquet").collect()))
+    files = {}
+    for file_name, _, line in want:
+        files.setdefault(file_name, []).append(line + "\n")
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.writelines(lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # many blocks in a file
+    try:
+        assert sorted(map(tuple, read_lines(spark, scratch_dir).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_lines_of_any_length_are_parsed(spark):
     """Long names, many commas, a leap second and two carriage returns, all made up."""
     name, stamp = "x" * 200_000, "2024-05-01 10:00:%s"
