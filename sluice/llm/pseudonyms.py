@@ -151,7 +151,10 @@ def _let(value: Column, use) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ANY, or null if it is no valid value of its kind."""
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")  # noqa
+
+    def whole(pattern: str) -> Column:
+        return value.rlike(f"^(?:{pattern})$")
+
     return (
         F.when(F.contains(value, F.lit("@")), email(value, key))
         .when(whole(IPV4), ipv4(value, key))

@@ -9,8 +9,8 @@ WHITE = " \t\n\x0b\x0c\r"
 
 def expected(rows):
     """Keep a long line only in the document with the smallest id; no id comes first."""
-    rank = lambda doc_id: -1 if doc_id is None else doc_id  # noqa
-    key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(WHITE))  # noqa
+    rank = lambda doc_id: -1 if doc_id is None else doc_id
+    key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(WHITE))
     owner = {}
     for doc_id, text in rows:
         for line in (text or "").split("\n"):

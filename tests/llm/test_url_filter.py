@@ -29,7 +29,7 @@ def test_matches_brute_force(spark):
     urls += [None, "", "example.org/es/", "://", "a\nb://org/\nc", "mailto:a@b.org"]
     pages = spark.createDataFrame([(u, "x") for u in urls + urls[:5]], "url string, host string")
     got = [(r.doc.url, r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, RULES).collect()]
-    key = lambda row: tuple(map(str, row))  # noqa
+    key = lambda row: tuple(map(str, row))
     assert sorted(got, key=key) == sorted(((u, *plain(u)) for u in urls + urls[:5]), key=key)
 
 
