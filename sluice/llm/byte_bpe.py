@@ -11,6 +11,7 @@ stitches are encoded in parallel.
 from __future__ import annotations
 
 import base64
+import unicodedata
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,6 +27,10 @@ from sluice.llm.text import identified
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+#: A pattern that takes a whole text as one pre-token.
+WHOLE = r"(?s).+"
+#: Runs of white space that are encoded apart, as PATTERN exhausts the stack on very long ones.
+LONG_SPACE = regex.compile(r"\s{1000,}")
 
 
 @lru_cache(maxsize=4)
@@ -43,13 +48,24 @@ def read_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def packed_ids(text: str, ranks: bytes) -> bytes:
+    """The token ids of ``text`` as little-endian unsigned 32-bit numbers."""
+    parts, done = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last character belongs to the word that follows
+        parts += [(PATTERN, text[done : run.start()]), (WHOLE, text[run.start() : end])]
+        done = end
+    parts.append((PATTERN, text[done:]))
+    ids = (encoding(ranks, pattern).encode_to_numpy(part, disallowed_special=()) for pattern, part in parts)
+    return b"".join(i.astype("<u4").tobytes() for i in ids)
+
+
 def encoder(ranks: Broadcast):
     """A column function from texts to token ids, packed as little-endian unsigned 32-bit numbers."""
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        own = encoding(ranks.value)
-        return pa.array([own.encode_to_numpy(t.as_py() or "", disallowed_special=()).astype("<u4").tobytes() for t in texts], pa.binary())
+        return pa.array([packed_ids(t.as_py() or "", ranks.value) for t in texts], pa.binary())
 
     return encode
 
@@ -69,10 +85,14 @@ def cut_points(text: str, pattern: str = PATTERN) -> list[int]:
     """Pre-token boundaries inside ``text`` that follow a character other than white space.
 
     What precedes such a boundary does not depend on what follows it, so the text can
-    be encoded apart on either side.
+    be encoded apart on either side.  With characters newer than Unicode 15, which
+    libraries class differently, only boundaries before a space or line feed count.
     """
     ends = (m.end() for m in regex.finditer(pattern, text))
-    return [end for end in ends if end < len(text) and not text[end - 1].isspace()]
+    points = [end for end in ends if end < len(text) and not text[end - 1].isspace()]
+    if any(unicodedata.category(char) == "Cn" for char in set(text)):
+        return [point for point in points if text[point] in " \n"]
+    return points
 
 
 def chunks_of(chunk: int, overlap: int):

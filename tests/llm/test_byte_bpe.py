@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sluice.llm.byte_bpe import cut_points, decoder, encode_texts, encoding, read_ranks
+from sluice.llm.byte_bpe import cut_points, decoder, encode_texts, encoding, packed_ids, read_ranks
 
 from .conftest import rows_of
 
@@ -41,5 +41,26 @@ def test_texts_can_be_encoded_apart_at_cut_points(ranks):
     assert all(plain.encode_ordinary(text[:p]) + plain.encode_ordinary(text[p:]) == whole for p in points)
 
 
+@pytest.mark.parametrize("tail", ["", "word", "!", "7", "\x1c"])
+def test_long_white_space_is_encoded_as_in_the_whole_text(ranks, tail):
+    plain = encoding(ranks.value)
+    for space in (" ", "\n", "\t "):
+        text = "word" + space * 1500 + tail + " end" * bool(tail)
+        assert packed_ids(text, ranks.value) == np.array(plain.encode_ordinary(text), "<u4").tobytes()
+
+
+def test_very_long_white_space(spark, ranks):
+    rows = [(1, " " * 1_000_000 + "a"), (2, "a" + "\n" * 1_000_000), (3, " " * 60_000 + "a")]
+    out = encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), ranks)
+    back = out.select("doc.text", decoder(ranks)("ids").alias("back")).collect()
+    assert len(back) == 3 and all(bytes(r.back) == r.text.encode() for r in back)
+
+
+def test_characters_that_only_one_library_knows_as_letters(spark, ranks):
+    text = "a\u088f'st \u0558b'll " * 40
+    out = encode_texts(spark.createDataFrame([(1, text)], "doc_id long, text string"), ranks, 100, 40)
+    assert bytes(out.first().ids) == np.array(encoding(ranks.value).encode_ordinary(text), "<u4").tobytes()
+
+
 def test_empty_table(made_up, ranks):
     assert encode_texts(made_up.limit(0), ranks).count() == 0
