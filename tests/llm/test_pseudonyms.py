@@ -77,5 +77,10 @@ def test_what_is_no_valid_value_stays(spark):
     assert replaced(spark, texts) == (texts, [0] * len(texts))
 
 
+def test_a_very_long_address_is_one_value(spark):
+    (text,), count = replaced(spark, ["to a@b" + ".c" * 100_000 + " now"])
+    assert count == [1] and re.fullmatch(r"to user\d+@example\.invalid now", text)
+
+
 def test_empty_table(made_up):
     assert pseudonymise(made_up.limit(0), "k").count() == 0
