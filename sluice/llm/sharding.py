@@ -2,14 +2,16 @@
 
 Records are ordered by the hash of their text, then by id, so copies of a text are
 neighbours.  A size-weighted sample of these keys gives the splitters of many small
-ranges.  The ranges are measured, and one that is overfull (a text with very many
-copies) was split by id, as ids are part of the key.  Running sizes over the ranges then
-give each record's place in the whole order, and with it its shard and slot, without a
-sort of all records in one task.
+ranges.  The ranges are measured, and overfull ones are subdivided by a denser sample; as
+ids are part of the key, this also splits a text with very many copies.  Running sizes
+over the ranges then give each record's place in the whole order, and with it its shard
+and slot, without a sort of all records in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def range_of(key: Column, bounds: list[str]) -> Column:
     return F.aggregate(steps, start, halve, lambda s: s["low"])
 
 
+def range_bounds(records: DataFrame, ranges: int, per_range: int = 20) -> list[str]:
+    """Splitters of ``records``; ranges with over twice their share of bytes are subdivided."""
+    bounds = splitters(records, ranges, per_range)
+    ranged = with_evaluated(records, {"range": range_of(F.col("key"), bounds)})
+    sizes = {r.range: r.bytes for r in ranged.groupBy("range").agg(F.sum("size").alias("bytes")).collect()}  # a row for each range
+    share = sum(sizes.values()) / ranges
+    overfull = [n for n, size in sizes.items() if size > 2 * share]
+    if not overfull:
+        return bounds
+    parts = 2 * math.ceil(sum(sizes[n] for n in overfull) / share)
+    return sorted({*bounds, *splitters(ranged.where(F.col("range").isin(overfull)), parts, per_range)})
+
+
 def placed(records: DataFrame, bounds: list[str], shards: int) -> DataFrame:
     """``records (key, size, ...)`` with ``shard`` and ``row``, their number in the whole order."""
     ranged = with_evaluated(records, {"range": range_of(F.col("key"), bounds)})
@@ -99,7 +114,7 @@ def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     slim = packed.select("key", "size").checkpoint()
     ranges = max(8 * shards, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = splitters(slim, ranges)
+    bounds = range_bounds(slim, ranges)
     first = placed(slim, bounds, shards).groupBy("shard").agg(F.min("row").alias("first"))
     return placed(packed, bounds, shards).join(F.broadcast(first), "shard").select(
         "doc", "shard", (F.col("row") - F.col("first")).alias("slot")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from sluice.llm.sharding import assign_shards, measured, write_shards
+from sluice.llm.sharding import assign_shards, measured, range_bounds, range_of, write_shards
 
 
 def placed(docs, shards):
@@ -30,6 +30,14 @@ def test_a_third_of_the_rows_may_be_copies(spark):
     assert again == {(doc.doc_id, shard, slot) for doc, shard, slot in rows}
 
 
+def test_overfull_ranges_are_subdivided(spark):
+    records = spark.range(20_000).select(F.format_string("%08d", "id").alias("key"), F.lit(10).cast("long").alias("size"))
+    bounds = range_bounds(records, 50, per_range=1)  # so small a sample leaves uneven ranges
+    sizes = records.groupBy(range_of(F.col("key"), bounds)).count().collect()
+    assert bounds == sorted(set(bounds))
+    assert max(r["count"] for r in sizes) < 5 * 20_000 / 50
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (None, None), (1, ""), (1, ""), (1, "ä"), (-5, "x" * 500), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
