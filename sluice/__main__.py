@@ -2,12 +2,18 @@
 
     spark-submit -m sluice route_orders --input /data/shop --output /out/routed
     spark-submit -m sluice stream --input /in --output /out/routed --checkpoint /ckpt/routed
+    spark-submit -m sluice stream-topics --input /in/messages --output /out/routed --checkpoint /ckpt/topics
+    spark-submit -m sluice load-csv --input /exports --output /out/topics --checkpoint /ckpt/csv
     spark-submit -m sluice publish --input /data/shop --output /out/topics
+    spark-submit -m sluice recommend --input /data/shop --output /out/recommendations
 
 Batch jobs write Parquet; those whose rows carry a routing status write one destination
 folder per status.  ``enrich_orders`` writes the orders it can't enrich beside the others
-in the same run.  ``stream`` keeps enriching the orders that arrive until it is stopped.
-``publish`` turns the CSV exports into topic messages and prints how many each topic got.
+in the same run.  ``stream`` keeps enriching the orders that arrive until it is stopped;
+``stream-topics`` does so from raw messages.  ``load-csv`` publishes the CSV files that are
+new in a folder and prints what each file gave.  ``publish`` turns a table of their lines
+into topic messages and prints how many each topic got.  ``recommend`` writes product lists
+and the fitted model, and prints how well such lists foretell purchases.
 """
 
 from __future__ import annotations
@@ -17,34 +23,59 @@ import argparse
 from pyspark.sql import SparkSession
 
 from sluice.jobs import BATCH_JOBS
+from sluice.plans import recommendations
 from sluice.plans.enrichment import enriched_and_missed
+from sluice.plans.events import distinct_events
 from sluice.plans.ingest import file_messages
 from sluice.session import configure
 from sluice.sources.sinks import write_by_status, write_messages
-from sluice.streaming.enrichment import start_enrichment
+from sluice.sources.csv_files import LAYOUTS, layouts_with_names_at
+from sluice.streaming.csv_folder import file_report, start_loading
+from sluice.streaming.enrichment import start_enrichment, start_topic_enrichment
 
-STREAM, PUBLISH = "stream", "publish"
+STREAM, STREAM_TOPICS, LOAD_CSV, PUBLISH, RECOMMEND = "stream", "stream-topics", "load-csv", "publish", "recommend"
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sluice", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=[*sorted(BATCH_JOBS), STREAM, PUBLISH])
+    parser.add_argument("job", choices=[*sorted(BATCH_JOBS), STREAM, STREAM_TOPICS, LOAD_CSV, PUBLISH, RECOMMEND])
     parser.add_argument("--input", required=True, help="folder holding the shop tables")
     parser.add_argument("--output", required=True, help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
-    parser.add_argument("--checkpoint", help="stream: where the query keeps its state")
-    parser.add_argument("--orders-from", help="stream: pass over orders published before this UTC time")
-    parser.add_argument("--available-now", action="store_true", help="stream: stop when all present input is read")
+    parser.add_argument("--checkpoint", help="streams and load-csv: where the query keeps its state")
+    parser.add_argument("--orders-from", help="streams: pass over orders published before this UTC time")
+    parser.add_argument("--name-columns", type=int, nargs=3, metavar=("FIRST", "LAST", "EMAIL"),
+                        help="load-csv: positions, from 0, of users' names and e-mail address")
+    parser.add_argument("--available-now", action="store_true", help="streams: stop when all present input is read")
     args = parser.parse_args(argv)
-    if args.job == STREAM and not args.checkpoint:
-        parser.error("stream needs --checkpoint")
+    if args.job in (STREAM, STREAM_TOPICS, LOAD_CSV) and not args.checkpoint:
+        parser.error(f"{args.job} needs --checkpoint")
     spark = configure(SparkSession.builder.appName(f"sluice-{args.job}").getOrCreate())
     if args.job == STREAM:
         start_enrichment(
             spark, args.input, args.output, args.checkpoint, orders_from=args.orders_from, available_now=args.available_now,
         ).awaitTermination()
         return
+    if args.job == STREAM_TOPICS:
+        queries = start_topic_enrichment(
+            spark, args.input, args.output, args.checkpoint, orders_from=args.orders_from, available_now=args.available_now,
+        )
+        for query in queries:
+            query.awaitTermination()
+        return
+    if args.job == LOAD_CSV:
+        layouts = layouts_with_names_at(*args.name_columns) if args.name_columns else LAYOUTS
+        start_loading(spark, args.input, args.output, args.checkpoint, layouts).awaitTermination()
+        file_report(spark, args.output).orderBy("file_name").show(1000, truncate=False)
+        return
+    if args.job == RECOMMEND:
+        events = distinct_events(spark, args.input)
+        model = recommendations.fit(events)
+        model.save(f"{args.output}/model")
+        recommendations.recommend(model).write.parquet(f"{args.output}/lists")
+        recommendations.hit_rates(events).show()
+        return
     if args.job == PUBLISH:
         for topic, n in write_messages(file_messages(spark, args.input), args.output, args.format, args.mode).items():
             print(f"{topic}: {n} messages")
@@ -53,7 +84,9 @@ def main(argv: list[str] | None = None) -> None:
     result = job(spark, args.input)
     if "status_now" in result.columns:
         result = result.withColumnRenamed("status_now", "status")
-    if "status" in result.columns:
+    if args.job == "sync_lookup_exports":
+        write_messages(result.withColumn("msg_key", result.id.cast("string")), args.output, args.format, args.mode)
+    elif "status" in result.columns:
         write_by_status(result, args.output, args.format, args.mode)
     else:
         result.write.format(args.format).mode(args.mode).save(args.output)

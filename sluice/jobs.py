@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import dimensions, enrichment, events, ingest, operations, propensity, topics
+from sluice.plans import customers, dimensions, enrichment, erasure, events, export_sync, ingest, invoices, operations
+from sluice.plans import propensity, recommendations, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +33,7 @@ BATCH_JOBS: dict[str, Job] = {
     "never_arrived_keys": enrichment.never_arrived_keys,
     "enrich_events_items": enrichment.enrich_events_items,
     "enrich_events_users": enrichment.enrich_events_users,
+    "assemble_invoices": invoices.assemble_invoices,
     # Dimension changelogs.
     "latest_users": dimensions.latest_users,
     "latest_items": dimensions.latest_items,
@@ -43,6 +45,7 @@ BATCH_JOBS: dict[str, Job] = {
     "dedupe_order_lines": dimensions.dedupe_order_lines,
     "merge_chain_roots": dimensions.merge_chain_roots,
     "user_identity_clusters": dimensions.user_identity_clusters,
+    "customer_profiles": customers.customer_profiles,
     # Shop event analytics.
     "window_tumbling": events.window_tumbling,
     "window_sliding": events.window_sliding,
@@ -58,6 +61,7 @@ BATCH_JOBS: dict[str, Job] = {
     "approx_distinct_users_per_window": events.approx_distinct_users_per_window,
     "approx_price_percentiles": events.approx_price_percentiles,
     "purchase_propensity": propensity.purchase_propensity,
+    "product_recommendations": recommendations.product_recommendations,
     # CSV exports and topic messages.
     "ingest_orders": ingest.ingest_orders,
     "ingest_users": ingest.ingest_users,
@@ -65,6 +69,7 @@ BATCH_JOBS: dict[str, Job] = {
     "ingest_rejects": ingest.ingest_rejects,
     "load_lookup_files": ingest.load_lookup_files,
     "load_order_file": ingest.load_order_file,
+    "sync_lookup_exports": export_sync.sync_lookup_exports,
     "publish_counts": ingest.publish_counts,
     "publish_keyed": ingest.publish_keyed,
     "publish_orders": ingest.publish_orders,
@@ -74,6 +79,7 @@ BATCH_JOBS: dict[str, Job] = {
     "read_items_topic": topics.read_items_topic,
     "decode_rejects": topics.decode_rejects,
     "topic_stats": topics.topic_stats,
+    "erase_deleted_users": erasure.erase_deleted_users,
     # Operations.
     "hot_keys": operations.hot_keys,
     "dimension_staleness": operations.dimension_staleness,

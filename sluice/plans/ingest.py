@@ -41,7 +41,7 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_lines(tables.file_lines(spark, base_dir))
 
 
-def _numbered(messages: DataFrame, ranked: bool = False) -> DataFrame:
+def in_file_order(messages: DataFrame, ranked: bool = False) -> DataFrame:
     """Number messages in (file_name, line_no) order, after ``__rank`` if ``ranked``."""
     order = [F.col("file_name"), F.col("line_no")]
     buckets = [F.col("file_name"), F.floor(F.col("line_no") / BLOCK_LINES)]
@@ -59,13 +59,13 @@ def load_lookup_files(spark: SparkSession, base_dir: str) -> DataFrame:
     items = to_messages(valid_rows(lines, "items"), "items", "items", "id").withColumn("__rank", F.lit(1))
     cols = ["__rank", "file_name", "line_no", "topic", "msg_key", "payload"]
     both = users.select(*cols).unionByName(items.select(*cols))
-    return _numbered(both, ranked=True).select("seq", "topic", "msg_key", "payload")
+    return in_file_order(both, ranked=True).select("seq", "topic", "msg_key", "payload")
 
 
 def load_order_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unkeyed wire-form messages of the valid order lines, numbered in file order."""
     orders = to_messages(ingest_orders(spark, base_dir), "orders", "orders", None)
-    return _numbered(orders).select("seq", "msg_key", "payload")
+    return in_file_order(orders).select("seq", "msg_key", "payload")
 
 
 def file_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,16 +38,37 @@ ITEM_LAYOUT = [
 LAYOUTS = {"orders": ORDER_LAYOUT, "users": USER_LAYOUT, "items": ITEM_LAYOUT}
 
 
+def layouts_with_names_at(first_name: int, last_name: int, email: int) -> dict[str, list]:
+    """The layouts for exports that hold users' names and addresses at other positions
+    (from 0); the other fields of a user keep their order around them."""
+    placed = {first_name: USER_LAYOUT[1], last_name: USER_LAYOUT[2], email: USER_LAYOUT[3]}
+    if len(placed) < 3 or not all(0 <= position < len(USER_LAYOUT) for position in placed):
+        raise ValueError("names and email need three different positions within a line")
+    others = iter([USER_LAYOUT[0], *USER_LAYOUT[4:]])
+    users = [placed[i] if i in placed else next(others) for i in range(len(USER_LAYOUT))]
+    return LAYOUTS | {"users": users}
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the ``*.csv`` files in ``folder`` as ``(file_name, line_no, line)``.
 
     Large files are read in blocks by many tasks; a line's number is its place in its block
     plus the lines in the file's earlier blocks.  A carriage return stays with its line.
     """
-    text = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*.csv").select(
+    return numbered_lines(with_file(spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*.csv")))
+
+
+def with_file(text: DataFrame) -> DataFrame:
+    """Text lines with the file and the block of it that they come from."""
+    return text.select(
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"),
+        F.col("value").alias("line"),
     )
+
+
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` for lines from ``with_file``, which must still be in reading order."""
+    text = text.withColumn("place", F.monotonically_increasing_id())
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = text.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n")).select(
         "file_name", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
@@ -68,9 +89,9 @@ def data_lines(file_lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def parse_export(file_lines: DataFrame, kind: str) -> DataFrame:
+def parse_export(file_lines: DataFrame, kind: str, layouts: dict[str, list] = LAYOUTS) -> DataFrame:
     """All data lines of one export with typed fields and ``reason`` (NULL if valid)."""
-    layout = LAYOUTS[kind]
+    layout = layouts[kind]
     n = len(layout)
     fields = [(pos, f) for pos, f in enumerate(layout) if f is not None]
     lines = data_lines(file_lines, kind).select("file_name", "line_no", "line", "text")
@@ -90,17 +111,17 @@ def parse_export(file_lines: DataFrame, kind: str) -> DataFrame:
                          reason.alias("reason"))
 
 
-def valid_rows(file_lines: DataFrame, kind: str) -> DataFrame:
+def valid_rows(file_lines: DataFrame, kind: str, layouts: dict[str, list] = LAYOUTS) -> DataFrame:
     """Typed rows of the valid lines of one export, with file_name and line_no."""
     columns = [f.name for f in LAYOUTS[kind] if f is not None]
-    return parse_export(file_lines, kind).where(F.col("reason").isNull()) \
+    return parse_export(file_lines, kind, layouts).where(F.col("reason").isNull()) \
         .select("file_name", "line_no", *columns)
 
 
-def rejected_lines(file_lines: DataFrame) -> DataFrame:
+def rejected_lines(file_lines: DataFrame, layouts: dict[str, list] = LAYOUTS) -> DataFrame:
     """Invalid data lines of all three exports, as stored, with the reason."""
     parts = [
-        parse_export(file_lines, kind).where(F.col("reason").isNotNull())
+        parse_export(file_lines, kind, layouts).where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
         for kind in LAYOUTS
     ]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
-from sluice.operators.routing import with_status
-from sluice.streaming.lookup import HotKeys, stream_lookup
+from sluice.operators.routing import ENRICHED, with_status
+from sluice.streaming.jobs import decoded_stream, rejected_stream, start_file_sink
+from sluice.streaming.lookup import HotKeys, remembered, stream_lookup
 
 USER_STATE = "user_record"
 ITEM_STATE = "item_record"
@@ -83,6 +84,16 @@ def start_routed(
     return writer.start(path)
 
 
+def from_start(spark: SparkSession, orders: DataFrame, checkpoint: str, start: str | None) -> DataFrame:
+    """``orders`` published at ``start`` (a UTC timestamp, None for all) or later.
+
+    The position is kept beside the checkpoint: a restarted query goes on from where it
+    stopped with its first position, so that no order falls between the two.
+    """
+    start = remembered(spark, f"{checkpoint.rstrip('/')}.orders-from", start or "all")
+    return orders if start == "all" else orders.where(F.col("publish_time") >= F.lit(start).cast("timestamp"))
+
+
 def start_enrichment(
     spark: SparkSession, source: str, path: str, checkpoint: str, *, orders_from: str | None = None,
     available_now: bool = False, hot: HotKeys = HotKeys(),
@@ -99,15 +110,34 @@ def start_enrichment(
             ("order_lines", schemas.ORDER_LINES), ("user_updates", schemas.USER_UPDATES), ("item_updates", schemas.ITEM_UPDATES),
         )
     )
-    if orders_from is not None:
-        orders = orders.where(F.col("publish_time") >= F.lit(orders_from).cast("timestamp"))
-    routed = routed_stream(orders, users, items, hot, SINK_COLUMNS)
+    routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS)
     return start_routed(routed, path, checkpoint, available_now=available_now, hot=hot)
 
 
-def read_state(spark, checkpoint: str, state_name: str, max_operators: int = 16) -> DataFrame:
-    """The lookup state named ``state_name`` in a stopped query's checkpoint, read as a
-    table ``(id, msg_id)`` without running the query."""
+def start_topic_enrichment(
+    spark: SparkSession, source: str, path: str, checkpoint: str, *, orders_from: str | None = None,
+    available_now: bool = False, hot: HotKeys = HotKeys(),
+) -> list[StreamingQuery]:
+    """Enrich orders straight from the raw messages that arrive in ``source``, a growing
+    folder of Parquet files with all three topics.
+
+    ``path/orders`` gets every decoded order but those published before ``orders_from``, in a
+    folder for each status; misses have neither record.  ``path/quarantine`` gets the messages that do
+    not decode.
+    """
+    messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(source)
+    orders, users, items = (decoded_stream(messages, topic) for topic in ("orders", "users", "items"))
+    routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS)
+    hit = F.col("status") == ENRICHED
+    shaped = routed.withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
+    return [
+        start_routed(shaped, f"{path}/orders", checkpoint, available_now=available_now, hot=hot),
+        start_file_sink(rejected_stream(messages), f"{path}/quarantine", f"{checkpoint}-quarantine", available_now=available_now),
+    ]
+
+
+def state_table(spark: SparkSession, checkpoint: str, state_name: str, max_operators: int = 16) -> DataFrame:
+    """The state variable ``state_name`` in a stopped query's checkpoint as ``(key, value)``."""
     last_error = None
     for op in range(max_operators):
         try:
@@ -117,7 +147,12 @@ def read_state(spark, checkpoint: str, state_name: str, max_operators: int = 16)
         except Exception as err:
             last_error = err
             continue
-        return df.select(
-            F.col("key.key").alias("id"), F.col("value.held.msg_id").alias("msg_id")
-        ).distinct()
+        return df.select("key", "value")
     raise ValueError(f"no state named {state_name} in {checkpoint}") from last_error
+
+
+def read_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFrame:
+    """The records that the lookup ``state_name`` of a stopped query holds, as ``(id, msg_id)``."""
+    return state_table(spark, checkpoint, state_name).select(
+        F.col("key.key").alias("id"), F.col("value.held.msg_id").alias("msg_id")
+    ).distinct()

@@ -40,16 +40,21 @@ class HotKeys:
         State is stored by group.  With other groups a restarted query would not find the
         records it holds and would report known keys as missing.
         """
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}.hot-keys")
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if files.exists(path):
-            stored = spark.read.text(path.toString()).first()[0]
-            if stored != repr(self):
-                raise ValueError(f"{checkpoint} was written with {stored}; it can't go on with {self}")
-            return
-        out = files.create(path)
-        out.write(bytearray(repr(self), "utf-8"))
-        out.close()
+        stored = remembered(spark, f"{checkpoint.rstrip('/')}.hot-keys", repr(self))
+        if stored != repr(self):
+            raise ValueError(f"{checkpoint} was written with {stored}; it can't go on with {self}")
+
+
+def remembered(spark: SparkSession, file: str, value: str) -> str:
+    """What ``file`` holds; if there is no such file, ``value`` is written to it first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path):
+        return spark.read.text(path.toString()).first()[0]
+    out = files.create(path)
+    out.write(bytearray(value, "utf-8"))
+    out.close()
+    return value
 
 
 def frequent_keys(facts: DataFrame, key: str, share: float = 0.02) -> tuple[int, ...]:
@@ -108,6 +113,50 @@ class LatestRecordLookup(StatefulProcessor):
         pass
 
 
+class WaitingLookup(StatefulProcessor):
+    """Attaches to each fact the record current at its arrival, or else the key's first later one.
+
+    Facts wait in the state for as long as their key has no record.
+    """
+
+    def __init__(self, state_name: str, held: T.StructType, fact: T.StructType):
+        self.state_name = state_name
+        self.held = held
+        self.fact = fact
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState(self.state_name, T.StructType([T.StructField("held", self.held)]))
+        self.waiting = handle.getListState(f"{self.state_name}_waiting", T.StructType([T.StructField(_FACT, self.fact)]))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if key[0] is None:  # waits forever, as no record has this key
+            return
+        stored = self.current.get()
+        before = held = stored[0] if stored is not None else None
+        early = []
+        for r in sorted(rows, key=lambda r: (r["t"], r["side"], r["tb"])):
+            if r["side"] == 0:
+                if held is None:
+                    for (fact,) in self.waiting.get():
+                        yield Row(fact=fact, found=r[_DIM])
+                    self.waiting.clear()
+                    for fact in early:
+                        yield Row(fact=fact, found=r[_DIM])
+                    early = []
+                held = r[_DIM]
+            elif held is None:
+                early.append(r[_FACT])
+            else:
+                yield Row(fact=r[_FACT], found=held)
+        if early:
+            self.waiting.appendList([(fact,) for fact in early])
+        if held is not before:
+            self.current.update((held,))
+
+    def close(self) -> None:
+        pass
+
+
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -123,12 +172,16 @@ def stream_lookup(
     dim_key: str = "id",
     hot_keys: Sequence[int] = (),
     salts: int = DEFAULT_SALTS,
+    wait: bool = False,
 ) -> DataFrame:
     """``facts`` plus ``name``, the struct of ``fields`` of the dimension record current
     when each fact arrived (NULL if none), for streaming or batch inputs.
 
     Both inputs need ``publish_time`` and ``msg_id``, their arrival order.  A dimension
     record arriving at the same instant as a fact counts as earlier.
+
+    With ``wait``, a fact that finds no record comes out once its key's first record
+    arrives, and not at all until then.
     """
     fact_cols = facts.columns
     record = T.StructType([dims.schema[f] for f in fields])
@@ -159,8 +212,9 @@ def stream_lookup(
     out_schema = T.StructType([
         T.StructField("fact", fact_type), T.StructField("found", held),
     ])
+    processor = WaitingLookup(state_name, held, fact_type) if wait else LatestRecordLookup(state_name, held)
     looked = f.unionByName(d).groupBy("key", "salt").transformWithState(
-        LatestRecordLookup(state_name, held), out_schema, "Append", "None"
+        processor, out_schema, "Append", "None"
     )
     return looked.select(*[F.col(f"fact.{c}").alias(c) for c in fact_cols],
                          F.col("found.rec").alias(name))
