@@ -16,13 +16,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
+#: Scripts without spaces between words, where an address may touch the words around it.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LETTER = rf"\w[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]"
+DOMAIN = (
+    rf"(?:[{LETTER}\-]++(?:\.[{LETTER}\-]++)++(?!\.[{UNSPACED}])"
+    rf"|[{LETTER}{UNSPACED}\-]++(?:\.[{LETTER}{UNSPACED}\-]++)++)"
+)
+EMAIL = (
+    rf"(?:(?<![{LETTER}.%+\-])[{LETTER}.%+\-]++"
+    rf"|(?<![{UNSPACED}])[{UNSPACED}][{LETTER}{UNSPACED}.%+\-]*+(?<=[{UNSPACED}]))@{DOMAIN}"
+)
 IPV4 = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-PHONE = r"(?<![\w(])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
+PHONE = r"(?<![\w(])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)"
 SSN = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-DATE = r"(?<![\w-])(?:1[89]|2[01])\d\d-[01]\d-[0-3]\d(?![\w-])"
+YEAR = r"(?:1[89]|2[01])\d\d"
+#: Year first, or last with the day or the month first; two-digit years only where version numbers are unlikely.
+DATE = (
+    rf"(?:(?<![\w-]){YEAR}-[01]\d-[0-3]\d(?![\w-])"
+    rf"|(?<![\w/-])(?<!\d\.)(?:{YEAR}(?:/\d\d?/|\.\d\d?\.)\d\d?|\d\d?(?:/\d\d?/|\. ?\d\d?\. ?|-\d\d?-){YEAR}"
+    r"|\d\d?/\d\d?/\d\d|\d\d(?:\.\d\d\.|-\d\d-)\d\d)(?![\w/-]|\.\d))"
+)
 CARD = r"(?<![\w-])[2-6]\d{3}(?:[ -]?\d){9,15}(?![\w-])"
-ANY = "|".join((EMAIL, IPV4, PHONE, SSN, DATE, CARD))
+#: With + or 00 and the country code; ends before a value of another kind.
+INTERNATIONAL = (
+    r"(?<![\w+])(?:\+|(?<!\d[ -])00(?=[1-9]\d{0,2}[ ./-]))[1-9]"
+    rf"(?:(?:[ ./()-]{{1,3}}(?!{IPV4}|{SSN}|{DATE}|{CARD}))?\d){{6}}"
+    rf"(?:(?:[ ./()-]{{1,3}}(?!{IPV4}|{SSN}|{DATE}|{CARD}|{PHONE}))?\d){{0,8}}(?!\d)"
+)
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:00)?([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ANY = "|".join((EMAIL, IPV4, PHONE, INTERNATIONAL, SSN, DATE, CARD))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -75,12 +99,17 @@ def _padded(number: Column, width: Column | int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
+def _halves(size: Column) -> tuple[Column, Column]:
+    """Two powers of ten whose product counts the numbers of ``size`` digits."""
+    ten = F.lit(10).cast("double")
+    return tuple(F.round(F.pow(ten, n)).cast("long") for n in (F.ceil(size / 2), F.floor(size / 2)))
+
+
 def card(value: Column, key: str) -> Column:
     """13 to 19 digits with a valid checksum; the first digit stays and the checksum is renewed."""
     digits = F.regexp_replace(value, r"\D", "")
     inner = F.char_length(digits) - 2
-    ten = F.lit(10).cast("double")
-    a, b = (F.round(F.pow(ten, n)).cast("long") for n in (F.ceil(inner / 2), F.floor(inner / 2)))
+    a, b = _halves(inner)
     number = F.substring(digits, F.lit(2), inner).cast("long")
     payload = F.concat(F.substring(digits, 1, 1), _padded(permuted(number, a, b, key, "card"), inner.cast("int")))
     check = (10 - luhn_sum(F.concat(payload, F.lit("0"))) % 10) % 10
@@ -88,21 +117,43 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """A North American number: area and exchange from 200 to 999, and a line; a country code stays."""
+    """A North American number: area, exchange and line; a country code stays.
+
+    Areas and exchanges from 200 to 999, which are the assigned ones, stay in that range
+    and those below 200 in theirs.
+    """
     digits = F.regexp_replace(value, r"\D", "")
     own = F.right(digits, F.lit(10))
-    side = F.lit(80_000).cast("long")
-    number = ((_part(own, 1, 3) - 200) * 800 + _part(own, 4, 3) - 200) * 10_000 + _part(own, 7, 4)
-    new = permuted(number, side, side, key, "phone")
+
+    def span(part: Column) -> tuple[Column, Column]:
+        low = part < 200
+        return F.when(low, 0).otherwise(200).cast("long"), F.when(low, 200).otherwise(800).cast("long")
+
+    area, exchange = _part(own, 1, 3), _part(own, 4, 3)
+    (first_area, areas), (first_exchange, exchanges) = span(area), span(exchange)
+    number = ((area - first_area) * exchanges + exchange - first_exchange) * 10_000 + _part(own, 7, 4)
+    new = permuted(number, areas * 100, exchanges * 100, key, "phone")
 
     def render(n: Column) -> Column:
-        area, exchange = F.floor(n / 8_000_000) + 200, F.floor(n / 10_000) % 800 + 200
-        return F.concat(area.cast("string"), exchange.cast("string"), _padded(n % 10_000, 4))
+        line = F.floor(n / 10_000)
+        parts = F.floor(line / exchanges) + first_area, line % exchanges + first_exchange
+        return F.concat(*(_padded(p, 3) for p in parts), _padded(n % 10_000, 4))
 
     code = F.substring(digits, F.lit(1), F.char_length(digits) - 10)
     return filled(value, F.concat(code, _let(new, render)))
 
 
+def international(value: Column, key: str) -> Column:
+    """A number with its country code, which stays; the others are permuted among those of equal length."""
+    digits = F.regexp_replace(value, r"\D", "")
+    code = F.regexp_extract(digits, COUNTRY, 0)
+    size = F.char_length(digits) - F.char_length(code)
+    a, b = _halves(size)
+    number = F.substring(digits, F.char_length(code) + 1, size).cast("long")
+    new = F.concat(code, _padded(permuted(number, a, b, key, "international"), size))
+    return F.when(digits.rlike(r"^(?:00)?1\d{10}$"), phone(value, key)).otherwise(filled(value, new))
+
+
 def ssn(value: Column, key: str) -> Column:
     """A social security number: area 001 to 899 but not 666, group 01 to 99, serial 0001 to 9999."""
     area, group, serial = _part(value, 1, 3), _part(value, 5, 2), _part(value, 8, 4)
@@ -132,10 +183,50 @@ def ipv4(value: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    """A day from 1800-01-01 to 2199-12-31: one calendar cycle of 146,097 = 189 * 773 days."""
-    day, first = F.try_to_date(value, "yyyy-MM-dd"), F.lit("1800-01-01").cast("date")
-    new = permuted(F.datediff(day, first).cast("long"), F.lit(189).cast("long"), F.lit(773).cast("long"), key, "date")
-    return F.date_add(first, new.cast("int")).cast("string")
+    """A day from 1800 to 2199, or of 2000 to 2099 if the year has two digits, in the order it was written.
+
+    The 400 years are one calendar cycle of 146,097 = 189 * 773 days.  The day comes before
+    the month unless only the other order is valid.  Those dates are permuted among the days
+    after the 12th, so their pseudonyms can't be read in the first order either.
+    """
+    parts, marks = F.split(value, r"\D+"), F.regexp_extract_all(value, F.lit(r"\D+"), F.lit(0))
+    one, two, three = (parts[i].cast("int") for i in range(3))
+    year_first = F.char_length(parts[0]) == 4
+    short = ~year_first & (F.char_length(parts[2]) == 2)
+    month_first = ~year_first & (two > 12)
+    year = F.when(year_first, one).when(short, three + 2000).otherwise(three)
+    month = F.when(month_first, one).otherwise(two)
+    day = F.try_to_date(
+        F.concat_ws("-", year, month, F.when(year_first, three).when(month_first, two).otherwise(one)), "yyyy-M-d"
+    )
+    first = F.when(short, F.lit("2000-01-01")).otherwise(F.lit("1800-01-01")).cast("date")
+
+    def sides(long: tuple[int, int], brief: tuple[int, int]) -> list[Column]:
+        return [F.when(short, y).otherwise(x).cast("long") for x, y in zip(long, brief, strict=True)]
+
+    def before(months: Column) -> Column:
+        """How many days after the 12th the first ``months`` months have."""
+        return F.datediff(F.add_months(first, months), first) - 12 * months
+
+    def late_day(n: Column) -> Column:
+        guess = F.floor(n / 18.4375).cast("int")
+        months = F.greatest(*(F.when(before(guess + i) <= n, guess + i) for i in (-1, 0, 1)))
+        return _let(months, lambda m: F.date_add(F.add_months(first, m), (n - before(m) + 12).cast("int")))
+
+    since = F.datediff(day, first).cast("long")
+    late = since - 12 * (12 * (year - F.year(first)) + month)
+    new = F.when(month_first, _let(permuted(late, *sides((9, 9_833), (125, 177)), key, "date"), late_day)).otherwise(
+        F.date_add(first, permuted(since, *sides((189, 773), (75, 487)), key, "date").cast("int"))
+    )
+    bare = F.exists(parts, lambda p: F.char_length(p) == 1)
+
+    def render(d: Column) -> Column:
+        y = F.when(short, _padded(F.year(d) % 100, 2)).otherwise(F.year(d).cast("string"))
+        m, n = (F.when(bare, x.cast("string")).otherwise(_padded(x, 2)) for x in (F.month(d), F.day(d)))
+        order = F.when(year_first, F.array(y, m, n)).when(month_first, F.array(m, n, y)).otherwise(F.array(n, m, y))
+        return _let(order, lambda o: F.concat(o[0], marks[0], o[1], marks[1], o[2]))
+
+    return F.when(day.isNotNull(), _let(new, render))
 
 
 def email(value: Column, key: str) -> Column:
@@ -161,6 +252,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SSN), ssn(value, key))
         .when(whole(DATE), date(value, key))
         .when(whole(PHONE), phone(value, key))
+        .when(whole(INTERNATIONAL), international(value, key))
         .otherwise(card(value, key))
     )
 

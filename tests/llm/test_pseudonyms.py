@@ -72,11 +72,46 @@ def test_equal_values_stay_linked_and_the_key_matters(spark):
 def test_what_is_no_valid_value_stays(spark):
     texts = [
         None, "", "clean text", "version 2.0 of 1999", "4046195599780837", "300.1.1.1 and 1.02.3.4 and 1.2.3.4.5", "2023-02-29 2024-13-01",
-        "666-12-3456 000-12-3456", "x" * 100_000 + "@", "129-555-4838", "12345678901234567890123",
+        "666-12-3456 000-12-3456", "x" * 100_000 + "@", "12345678901234567890123",
     ]
     assert replaced(spark, texts) == (texts, [0] * len(texts))
 
 
+def test_phone_numbers_of_any_area_and_country(spark):
+    texts = ["+1 (017) 555-7713", "129-555-4838", "+49 30 1234567", "+33 6 12 34 56 78", "0044 20 7946 0958", "+351912345678"]
+    new, count = replaced(spark, texts)
+    assert count == [1] * len(texts) and not set(new) & set(texts)
+    assert [re.sub(r"\d", "9", t) for t in new] == [re.sub(r"\d", "9", t) for t in texts]
+    assert [t[:n] for t, n in zip(new[2:], (3, 3, 4, 4), strict=True)] == ["+49", "+33", "0044", "+351"]
+    (same, apart), count = replaced(spark, ["+12295554838 229-555-4838", "+49 30 1234567 2024-05-01 +49 30 1234567 10.0.0.1"])
+    assert count == [2, 4] and re.sub(r"\D", "", same[2:12]) == re.sub(r"\D", "", same[13:])
+    assert apart.count(new[2]) == 2
+
+
+def test_dates_keep_their_form_and_stay_linked(spark):
+    texts = ["1984-03-12", "12/03/1984", "12.03.1984", "12-3-1984", "12. 3. 1984", "1984/03/12", "12/03/84", "12.03.84"]
+    new, count = replaced(spark, texts)
+    assert count == [1] * len(texts)
+    year, month, day = new[0].split("-")
+    assert new[1:3] == [f"{day}/{month}/{year}", f"{day}.{month}.{year}"] and new[5] == f"{year}/{month}/{day}"
+    assert new[3:5] == [f"{int(day)}-{int(month)}-{year}", f"{int(day)}. {int(month)}. {year}"]
+    assert new[6].replace("/", ".") == new[7] != texts[7]
+    every = [dt.date(2000, 1, 1) + dt.timedelta(i) for i in range(36_525)]
+    american = [d.strftime("%m/%d/%y") for d in every if d.day > 12]
+    (text,), count = replaced(spark, [" ".join(american)])
+    assert count == [len(american)] and sorted(text.split()) == sorted(american)
+    assert replaced(spark, ["03/13/1984"])[0][0] != "03/13/1984"
+    same = ["13/13/2000", "version 3.5.10", "31.02.2001", "1/2/3/2000"]
+    assert replaced(spark, same) == (same, [0] * len(same))
+
+
+def test_addresses_in_any_script(spark):
+    texts = ["an jörg@bücher.example, ja", "请联系jo@mail.example谢谢", "用户@例子.广告", "иван@почта.рф", "jo@mail.例子.公司"]
+    new, count = replaced(spark, texts)
+    assert count == [1] * len(texts)
+    assert [re.sub(r"user\d+@example\.invalid", "@", t) for t in new] == ["an @, ja", "请联系@谢谢", "@", "@", "@"]
+
+
 def test_a_very_long_address_is_one_value(spark):
     (text,), count = replaced(spark, ["to a@b" + ".c" * 100_000 + " now"])
     assert count == [1] and re.fullmatch(r"to user\d+@example\.invalid now", text)
