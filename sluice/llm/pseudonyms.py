@@ -46,7 +46,14 @@ INTERNATIONAL = (
 )
 #: Country codes of one and two digits; all others have three.
 COUNTRY = r"^(?:00)?([17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-ANY = "|".join((EMAIL, IPV4, PHONE, INTERNATIONAL, SSN, DATE, CARD))
+#: Groups of digits, 13 digits or more in all, up to a value of another kind; cards are among them.
+GROUPS = (
+    r"(?<![\w-])(?=\d(?:[ -]?\d){12})\d++(?!\w|-(?!\d))"
+    rf"(?:[ -](?!{IPV4}|{PHONE}|{SSN}|{DATE})\d++(?!\w|-(?!\d)))*+"
+)
+#: Groups in one block of the text that ``cards`` puts together, which keeps its time linear.
+BLOCK = 256
+ANY = "|".join((EMAIL, IPV4, PHONE, INTERNATIONAL, SSN, DATE, GROUPS))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -116,6 +123,50 @@ def card(value: Column, key: str) -> Column:
     return F.when(luhn_sum(digits) % 10 == 0, filled(value, F.concat(payload, check.cast("string"))))
 
 
+def cards(value: Column, key: str) -> Column:
+    """``(new, n)``: GROUPS with pseudonyms for the ``n`` cards among them.
+
+    A card is a run of whole groups.  From left to right, the longest valid run is taken.  A
+    year does not begin a card that has further groups.
+    """
+
+    def replace(groups: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            def run(size: Column) -> Column:
+                text = F.array_join(F.slice(groups, i, size), "")
+                digits = F.regexp_replace(text, r"\D", "")
+                fits = digits.rlike(r"^[2-6]\d{12,18}$") & ~text.rlike(r"^2[01]\d\d[ -]\d")
+                return F.struct(F.when(fits, card(text, key)).alias("new"), size.alias("size"))
+
+            sizes = F.sequence(F.least(F.size(groups) - i + 1, F.lit(19)), F.lit(1), F.lit(-1))
+            runs = F.when(
+                (i >= state["next"]) & groups[i - 1].rlike("^[2-6]"),
+                F.filter(F.transform(sizes, run), lambda r: r["new"].isNotNull()),
+            )
+
+            def add(best: Column) -> Column:
+                free = F.when(i >= state["next"], groups[i - 1]).otherwise("")
+                line, full = F.concat(state["line"], F.coalesce(best["new"], free)), i % BLOCK == 0
+                return F.struct(
+                    F.when(full, F.concat(state["lines"], F.array(line))).otherwise(state["lines"]).alias("lines"),
+                    F.when(full, "").otherwise(line).alias("line"),
+                    F.coalesce(i + best["size"], state["next"]).alias("next"),
+                    (state["n"] + best["new"].isNotNull().cast("int")).alias("n"),
+                )
+
+            return _let(F.get(runs, F.lit(0)), add)
+
+        start = F.struct(
+            F.array().cast("array<string>").alias("lines"), F.lit("").alias("line"), F.lit(1).alias("next"), F.lit(0).alias("n")
+        )
+        return F.aggregate(
+            F.sequence(F.lit(1), F.size(groups)), start, step,
+            lambda s: F.struct(F.concat(F.array_join(s["lines"], ""), s["line"]).alias("new"), s["n"].alias("n")),
+        )
+
+    return _let(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0)), replace)
+
+
 def phone(value: Column, key: str) -> Column:
     """A North American number: area, exchange and line; a country code stays.
 
@@ -241,20 +292,24 @@ def _let(value: Column, use) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one match of ANY, or null if it is no valid value of its kind."""
+    """``(new, n)``: one match of ANY with pseudonyms for the ``n`` valid values in it."""
 
     def whole(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
-    return (
+    def one(new: Column) -> Column:
+        return _let(new, lambda v: F.struct(F.coalesce(v, value).alias("new"), v.isNotNull().cast("int").alias("n")))
+
+    single = (
         F.when(F.contains(value, F.lit("@")), email(value, key))
         .when(whole(IPV4), ipv4(value, key))
         .when(whole(SSN), ssn(value, key))
         .when(whole(DATE), date(value, key))
         .when(whole(PHONE), phone(value, key))
-        .when(whole(INTERNATIONAL), international(value, key))
-        .otherwise(card(value, key))
+        .otherwise(international(value, key))
     )
+    grouped = value.rlike(r"^\d[\d -]*$") & ~value.rlike(f"^(?:{SSN}|{DATE}|{PHONE}|{INTERNATIONAL})$")
+    return F.when(grouped, cards(value, key)).otherwise(one(single))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -267,17 +322,17 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     marked = docs.select(F.struct("*").alias("doc"), text, F.coalesce(text.rlike("[0-9@]"), F.lit(False)).alias("some"))
     found = F.transform(
         F.regexp_extract_all("text", F.lit(ANY), F.lit(0)),
-        lambda m: F.struct(m.alias("value"), pseudonym(m, key).alias("new")),
+        lambda m: pseudonym(m, key),
     )
     split = marked.select(
         "doc", "text",
         F.when(F.col("some"), F.split("text", ANY, -1)).alias("between"), F.when(F.col("some"), found).alias("found"),
     )
     joined = F.zip_with(
-        "between", "found", lambda before, m: F.concat(before, F.coalesce(m["new"], m["value"], F.lit("")))
+        "between", "found", lambda before, m: F.concat(before, F.coalesce(m["new"], F.lit("")))
     )
     return split.select(
         "doc",
         F.coalesce(F.array_join(joined, ""), F.col("text")).alias("text"),
-        F.coalesce(F.size(F.filter("found", lambda m: m["new"].isNotNull())), F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce(F.aggregate("found", F.lit(0), lambda n, m: n + m["n"]), F.lit(0)).cast("long").alias("n_replaced"),
     )

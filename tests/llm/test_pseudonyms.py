@@ -88,6 +88,22 @@ def test_phone_numbers_of_any_area_and_country(spark):
     assert apart.count(new[2]) == 2
 
 
+def test_cards_are_found_among_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    solid = card.replace(" ", "")
+    texts = [
+        card, solid, f"{card} 123", f"{solid} 12/27", f"2024 {card}", f"{card} {card} 7", f"{solid} 10.0.0.1", f"{card} 229-555-4838",
+        f"{card} 2024-05-01", f"{solid} 12a", f"+49 30 1234567 {card}", "1 " * 50_000 + card,
+    ]
+    new, count = replaced(spark, texts)
+    assert count == [1, 1, 1, 1, 1, 2, 2, 2, 2, 1, 2, 1]
+    spaced, joined = new[:2]
+    assert spaced.replace(" ", "") == joined != solid
+    assert new[2:6] == [f"{spaced} 123", f"{joined} 12/27", f"2024 {spaced}", f"{spaced} {spaced} 7"]
+    assert all(t.startswith((spaced, joined)) for t in new[6:10]) and new[10].endswith(spaced)
+    assert new[11] == "1 " * 50_000 + spaced
+
+
 def test_dates_keep_their_form_and_stay_linked(spark):
     texts = ["1984-03-12", "12/03/1984", "12.03.1984", "12-3-1984", "12. 3. 1984", "1984/03/12", "12/03/84", "12.03.84"]
     new, count = replaced(spark, texts)
