@@ -23,10 +23,12 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Further contexts: other names for a password, passwords in urls, and quoted or odd values.
+#: Further contexts: other names for a password, also as the end of a longer name, passwords in urls, and quoted or odd values.
 CONTEXT = re.compile(
-    r"""(?:\b(?:password|passwd|passphrase|pwd|pass|secret|token|api[_-]?key|credentials?)\b["']?\x20{0,4}(?:[:=]|\bis\b)\x20{0,4}["']?"""
-    r"""|://[^\s:/@]+:(?=[^\s/@]{6,}@))([^\s"'<>,;@]{6,})""",
+    r"""(?:(?<![^\W_])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"""
+    r"""(?:password|passwd|passphrase|pwd|pass|secret(?:[_-]?key)?|token|api[_-]?key|credentials?)\b["']?"""
+    r"""[\x20\t]*+(?:[:=]|\bis\b)[\x20\t]*+["']?([^\s"'<>,;]{6,})"""
+    r"""|://[^\s:/@]+:(?=[^\s/@]{6,}@)([^\s"'<>,;@]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 
@@ -115,8 +117,8 @@ def find_secrets(text: str, min_cost: float = MIN_COST) -> list[tuple[str, int,
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text) if hinted else ():
-        start, end = m.span(1)
-        if not any(s <= start and end <= e for _, s, e in spans) and guess_cost(m[1]) >= min_cost:
+        start, end = m.span(m.lastindex)
+        if not any(s <= start and end <= e for _, s, e in spans) and guess_cost(m[m.lastindex]) >= min_cost:
             spans.append(("guess", start, end))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
