@@ -7,6 +7,7 @@ over two small columns and not over the texts.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+#: Characters of scripts without spaces between words: Thai to Burmese, Khmer, Tai, Chinese and Japanese.
+UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3000-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\uff00-\uff9f\U00020000-\U0003ffff]+"
+)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails when ``fails``, a SQL condition on the measurements, holds."""
+    """A document fails when ``fails``, a SQL condition on the measurements, holds.
+
+    ``n_unspaced`` counts the characters of scripts without spaces between words.
+    """
 
     name: str
     fails: str
@@ -35,7 +44,7 @@ RULES = (
     Rule("repeated_passages", "100 * n_repeat_words > 20 * n_words"),
     Rule("many_symbols", "10 * n_symbols > n_words"),
     Rule("repeated_lines", "n_dup_lines > 3 AND 10 * n_dup_lines > 3 * n_words"),
-    Rule("odd_word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
+    Rule("odd_word_length", "word_chars < 2 * n_words OR (word_chars > 20 * n_words AND 2 * n_unspaced <= word_chars)"),
 )
 
 #: Rules that each version of the policy enforces.
@@ -79,15 +88,21 @@ def measure_text(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.arrow_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
+def unspaced_chars(text: bytes) -> int:
+    """How many characters of one UTF-8 text are UNSPACED."""
+    return 0 if text.isascii() else sum(map(len, UNSPACED.findall(text.decode("utf-8", "replace"))))
+
+
+@F.arrow_udf(StructType([StructField(m, LongType()) for m in (*MEASURES, "n_unspaced")]))
 def measured(texts: pa.Array) -> pa.Array:
-    rows = [measure_text(t or b"") for t in pc.cast(texts, pa.binary()).to_pylist()]
-    columns = zip(*rows) if rows else [[]] * len(MEASURES)
-    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(MEASURES))
+    names = [*MEASURES, "n_unspaced"]
+    rows = [(*measure_text(t or b""), unspaced_chars(t or b"")) for t in pc.cast(texts, pa.binary()).to_pylist()]
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
 def failure_bits(rules: tuple[Rule, ...] = RULES) -> Column:
-    """Bit i is set where rule i fails; reads the MEASURES columns."""
+    """Bit i is set where rule i fails; reads the MEASURES and ``n_unspaced``."""
     bits = F.lit(0).cast("long")
     for i, rule in enumerate(rules):
         bits = bits.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
@@ -95,7 +110,7 @@ def failure_bits(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def quality_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``(doc, MEASURES, failures)`` for every row of ``docs``.
+    """``(doc, MEASURES, n_unspaced, failures)`` for every row of ``docs``.
 
     Words are separated by ASCII white space.  A null or empty text has no words and
     fails ``few_words``.  Repeated rows give repeated ledger rows.

@@ -37,5 +37,15 @@ def test_policies_and_ablations_read_the_bits(spark):
     assert table["repeated_passages"][0] == 2 and set(table) == {r.name for r in RULES}
 
 
+def test_long_words_count_only_in_scripts_with_spaces(spark):
+    def text(letters):
+        return " ".join(letters[i:] + letters[:i] for i in range(12))
+
+    chinese, thai = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏", "กขคงจฉชซญดตถทธนบปผพฟมยรลวส"
+    rows = [(1, text(chinese)), (2, text(thai)), (3, text("abcdefghijklmnopqrstuvwxyz")), (4, text("абвгдежзийклмнопрстуфхцчшщ"))]
+    ledger = quality_ledger(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc.doc_id for r in ledger.where(passes(2)).collect()} == {1, 2}
+
+
 def test_empty_table(made_up):
     assert quality_ledger(made_up.limit(0)).count() == 0
