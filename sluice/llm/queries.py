@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import byte_bpe, line_dedup, pseudonyms, quality, secret_scan, sharding, simhash, toxicity, url_filter
+from sluice.llm import byte_bpe, exact_dedup, line_dedup, pseudonyms, quality, secret_scan, sharding, simhash, toxicity, url_filter
+from sluice.llm.conversation_trie import conversation_trie, turn_strings
 from sluice.llm.decontamination import contaminated_words
+from sluice.llm.source_divergence import source_divergence
 from sluice.llm.url_filter import UrlRule
 from sluice.sources.tables import read_table
 
@@ -130,3 +132,31 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page urls against the allow and block rules."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("doc.page_id", "host", "path", "rule", "verdict")
+
+
+def with_shared_openings(strings: DataFrame) -> DataFrame:
+    """Conversations whose first turns, 5 at most, are those of the first of their hundred.
+
+    How many turns are replaced follows from a checksum of the ``conv_id``.
+    """
+    first = F.col("conv_id") - F.col("conv_id") % 100
+    replaced = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6).cast("int")
+    openings = strings.where(F.col("conv_id") == first).select(F.col("conv_id").alias("first"), F.slice("turns", 1, 5).alias("opening"))
+    turns = F.concat(F.slice(F.coalesce("opening", F.array()), F.lit(1), replaced), F.slice("turns", replaced + 1, F.size("turns")))
+    return strings.withColumn("first", first).join(openings, "first", "left").select("conv_id", turns.alias("turns"))
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trie of conversations that share their openings, with the characters that sharing saves."""
+    return conversation_trie(with_shared_openings(turn_strings(read_table(spark, base_dir, "conversations"))))
+
+
+def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with identical texts; the newest of each group stays."""
+    found = exact_dedup.exact_groups(read_texts(spark, base_dir))
+    return found.select("doc.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
