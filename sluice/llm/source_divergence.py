@@ -14,13 +14,14 @@ terms)`` of its source; a source's share ``p`` diverges from another share ``q``
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,63 +51,103 @@ def term_counts(text: bytes) -> Counter:
     return Counter(found[0] for found in TERM.finditer(text.lower()))  # no list of all words of a very long text
 
 
-def stripe_rows(stripes: dict) -> Iterator[pa.RecordBatch]:
-    """The table's stripes as rows, in batches."""
-    items = list(stripes.items())
-    for i in range(0, len(items), 20_000):
-        part = items[i : i + 20_000]
-        yield pa.record_batch([
-            pa.array([lang for (lang, _), _ in part], pa.string()),
-            pa.array([term for (_, term), _ in part], pa.binary()).cast(pa.string()),
-            pa.array([stripe[0] for _, stripe in part], pa.int64()),
-            pa.array([list(stripe[1]) for _, stripe in part], STRIPE_SCHEMA.field("sources").type),
-            pa.array([list(stripe[1].values()) for _, stripe in part], STRIPE_SCHEMA.field("counts").type),
-        ], schema=STRIPE_SCHEMA)
+def stripe_batch(langs, terms, documents, sizes, sources, counts) -> pa.RecordBatch:
+    """Stripes as rows; those of all terms in one list, ``sizes`` long each."""
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pa.record_batch([
+        pa.array(langs, pa.string()), pa.array(terms, pa.binary()).cast(pa.string()), pa.array(documents, pa.int64()),
+        pa.ListArray.from_arrays(ends, pa.array(sources, pa.string())), pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64())),
+    ], schema=STRIPE_SCHEMA)
+
+
+def spilled(stripes: dict[str, dict]) -> Iterator[pa.RecordBatch]:
+    """The stripes of all languages as rows, in batches."""
+    for lang, table in stripes.items():
+        items = iter(table.items())
+        while part := list(islice(items, 20_000)):
+            terms, found = zip(*part)
+            documents = [stripe.pop(None) for stripe in found]
+            yield stripe_batch(
+                [lang] * len(part), terms, documents, [len(stripe) for stripe in found],
+                list(chain.from_iterable(found)), list(chain.from_iterable(stripe.values() for stripe in found)),
+            )
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stripes of a partition's documents.  The empty term counts the documents of each source."""
-    stripes: dict[tuple[str, bytes], tuple] = {}
+    """Stripes of a partition's documents.
+
+    A stripe counts the term by source, and the documents that have it under None.  The
+    empty term counts the documents of each source.
+    """
+    stripes: dict[str, dict[bytes, dict]] = defaultdict(dict)
     cells = 0
     for batch in batches:
         langs, sources, texts = (batch[name].to_pylist() for name in ("lang", "source", "text"))
         for lang, source, text in zip(langs, sources, texts, strict=True):
-            counts = term_counts(text)
+            table, counts = stripes[lang], term_counts(text)
             counts[b""] = 1
             for term, n in counts.items():
-                stripe = stripes.get((lang, term))
+                stripe = table.get(term)
                 if stripe is None:
-                    stripe = stripes[lang, term] = [0, {}]
-                    cells += 1
-                stripe[0] += 1
-                known = stripe[1]
-                if source in known:
-                    known[source] += n
+                    table[term] = {None: 1, source: n}
+                    cells += 2
                 else:
-                    known[source] = n
-                    cells += 1
+                    stripe[None] += 1
+                    if source in stripe:
+                        stripe[source] += n
+                    else:
+                        stripe[source] = n
+                        cells += 1
             if cells > STRIPE_CELLS:
-                yield from stripe_rows(stripes)
-                stripes, cells = {}, 0
-    yield from stripe_rows(stripes)
+                yield from spilled(stripes)
+                stripes.clear()
+                cells = 0
+    yield from spilled(stripes)
+
+
+def new_terms(rows: pa.RecordBatch) -> np.ndarray:
+    """Where the sorted ``rows`` go on to another term."""
+    new = np.ones(rows.num_rows, bool)
+    for name in ("lang", "term"):
+        values = rows[name]
+        new[1:] &= pc.equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
+    new[1:] = ~new[1:]
+    return new
+
+
+def merged(rows: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """One stripe for each term of the sorted ``rows`` that has ``least`` documents or is empty."""
+    new = new_terms(rows)
+    starts, term = np.flatnonzero(new), np.cumsum(new) - 1
+    documents = np.add.reduceat(rows["documents"].to_numpy(), starts)
+    first = rows.take(pa.array(starts))
+    kept = (documents >= least) | pc.equal(first["term"], "").to_numpy(zero_copy_only=False)
+    found = rows.filter(pa.array(kept[term]))
+    owner = np.repeat(term[kept[term]], pc.list_value_length(found["sources"]).to_numpy())
+    cells = pa.table([owner, found["sources"].flatten(), found["counts"].flatten()], ["term", "source", "n"])
+    sums = cells.group_by(["term", "source"], use_threads=False).aggregate([("n", "sum")]).sort_by("term")
+    sizes = np.bincount(sums["term"].to_numpy(), minlength=len(starts))[kept]
+    first = first.filter(pa.array(kept))
+    return stripe_batch(
+        first["lang"], first["term"].cast(pa.binary()), documents[kept], sizes, sums["source"].combine_chunks(), sums["n_sum"].combine_chunks()
+    )
 
 
 def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One stripe for each term of a partition whose rows are sorted by term."""
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in STRIPE_SCHEMA.names), strict=True))
-    merged: dict[tuple[str, bytes], tuple] = {}
-    for (lang, term), group in groupby(rows, itemgetter(0, 1)):
-        documents, counts = 0, Counter()
-        for _, _, n, sources, found in group:
-            documents += n
-            for source, count in zip(sources, found, strict=True):
-                counts[source] += count
-        if documents >= MIN_DOCUMENTS or not term:
-            merged[lang, term.encode()] = (documents, counts)
-        if len(merged) == 20_000:
-            yield from stripe_rows(merged)
-            merged = {}
-    yield from stripe_rows(merged)
+    """One stripe for each frequent term of a partition whose rows are sorted by term."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last:
+            batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
+        # More rows of the last term may follow, so it waits as a single stripe.
+        end = int(np.flatnonzero(new_terms(batch))[-1])
+        if end:
+            yield merged(batch[:end], MIN_DOCUMENTS)
+        last = merged(batch[end:], 0)
+    if last:
+        yield merged(last, MIN_DOCUMENTS)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -133,32 +174,28 @@ def divergences(groups: dict[str, tuple[list[str], np.ndarray, int]]):
             pa.array(items, pa.string()), pa.array(values, pa.int64()),
         ], schema=schema)
 
-    def of_language(lang: str, terms: list, sources: list, counts: list) -> Iterator[pa.RecordBatch]:
+    def of_language(lang: str, stripes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names, totals, total = groups[lang]
-        place = {name: i for i, name in enumerate(names)}
         step = max(1, BLOCK_CELLS // len(names))
-        for start in range(0, len(terms), step):
-            block = range(start, min(start + step, len(terms)))
-            n = np.zeros((len(block), len(names)), np.int64)
-            for row, t in enumerate(block):
-                n[row, [place[s] for s in sources[t]]] = counts[t]
+        for start in range(0, stripes.num_rows, step):
+            block = stripes[start : start + step]
+            n = np.zeros((block.num_rows, len(names)), np.int64)
+            term = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["sources"]).to_numpy())
+            source = pc.index_in(block["sources"].flatten(), pa.array(names, pa.string())).to_numpy()
+            n[term, source] = block["counts"].flatten().to_numpy()
             p = shares(n, totals)
             for i, name in enumerate(names):
-                apart = (p[:, [i]] - p) ** 2 // p
-                others = [j for j in range(len(names)) if j != i]
-                yield rows(lang, [name] * len(others), "pair", [names[j] for j in others], apart.sum(axis=0)[others])
+                apart = ((p[:, [i]] - p) ** 2 // p).sum(axis=0)
+                yield rows(lang, [name] * (len(names) - 1), "pair", names[:i] + names[i + 1 :], np.delete(apart, i))
             q = shares(n.sum(axis=1), total)[:, None]
             at, source = np.nonzero((n > 0) & (p > q))
-            if len(at):
-                value = ((p - q) ** 2 // q)[at, source]
-                yield rows(lang, [names[i] for i in source], "term", [terms[start + i] for i in at], value)
+            value = ((p - q) ** 2 // q)[at, source]
+            yield rows(lang, pa.array(names, pa.string()).take(pa.array(source)), "term", block["term"].take(pa.array(at)), value)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = zip(*(batch[name].to_pylist() for name in ("lang", "term", "sources", "counts")), strict=True)
-            for lang, group in groupby(sorted(columns, key=itemgetter(0)), itemgetter(0)):
-                _, *lists = zip(*group)
-                yield from of_language(lang, *lists)
+            for lang in batch["lang"].unique().to_pylist():
+                yield from of_language(lang, batch.filter(pc.equal(batch["lang"], lang)))
 
     return emit
 

@@ -64,9 +64,11 @@ def test_spilled_stripes_are_merged(monkeypatch):
     monkeypatch.setattr(sd, "STRIPE_CELLS", 2)
     spilled = pa.Table.from_batches(sd.fold(iter([batch])))
     assert spilled["term"].to_pylist().count("one") == 3
-    merged = pa.Table.from_batches(sd.merge(iter(spilled.sort_by([("lang", "ascending"), ("term", "ascending")]).to_batches())))
-    rows = {r["term"]: dict(zip(r["sources"], r["counts"])) for r in merged.to_pylist()}
-    assert rows == {"": {"a": 2, "b": 1}, "one": {"a": 2, "b": 1}}
+    ordered = spilled.sort_by([("lang", "ascending"), ("term", "ascending")]).combine_chunks()
+    for rows_at_once in (1, 2, 100):
+        merged = pa.Table.from_batches(sd.merge(iter(ordered.to_batches(max_chunksize=rows_at_once))))
+        rows = {r["term"]: dict(zip(r["sources"], r["counts"])) for r in merged.to_pylist()}
+        assert rows == {"": {"a": 2, "b": 1}, "one": {"a": 2, "b": 1}}
 
 
 def test_shares_of_huge_counts_are_exact():
