@@ -3,24 +3,31 @@
     spark-submit -m sluice route_orders --input /data/shop --output /out/routed
     spark-submit -m sluice stream --input /in --output /out/routed --checkpoint /ckpt/routed
     spark-submit -m sluice stream-topics --input /in/messages --output /out/routed --checkpoint /ckpt/topics
+    spark-submit -m sluice snapshot --input /data/shop --until "2024-05-15 00:00:00" --output /snapshots/may
     spark-submit -m sluice load-csv --input /exports --output /out/topics --checkpoint /ckpt/csv
     spark-submit -m sluice publish --input /data/shop --output /out/topics
     spark-submit -m sluice recommend --input /data/shop --output /out/recommendations
 
 Batch jobs write Parquet; those whose rows carry a routing status write one destination
-folder per status.  ``enrich_orders`` writes the orders it can't enrich beside the others
-in the same run.  ``stream`` keeps enriching the orders that arrive until it is stopped;
-``stream-topics`` does so from raw messages.  ``load-csv`` publishes the CSV files that are
-new in a folder and prints what each file gave.  ``publish`` turns a table of their lines
-into topic messages and prints how many each topic got.  ``recommend`` writes product lists
-and the fitted model, and prints how well such lists foretell purchases.
+folder per status, and those that make messages write one folder per topic and print how
+many each topic got.  ``enrich_orders`` writes the orders it can't enrich beside the others
+in the same run.  Jobs that parse exports write the lines they reject to ``OUTPUT-quarantine``.
+
+``stream`` keeps enriching the orders that arrive until it is stopped; ``stream-topics`` does
+so from raw messages.  ``snapshot`` stores the users and items known at one moment, from
+their tables or, given ``--checkpoint``, from what a stopped ``stream`` knew; a new ``stream``
+can start from it.  ``load-csv`` publishes the CSV files that are new in a folder and prints
+what each file gave.  ``publish`` turns a table of their lines into topic messages.
+``recommend`` writes product lists and the fitted model, and prints how well such lists
+foretell purchases.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.jobs import BATCH_JOBS
 from sluice.plans import recommendations
@@ -28,68 +35,108 @@ from sluice.plans.enrichment import enriched_and_missed
 from sluice.plans.events import distinct_events
 from sluice.plans.ingest import file_messages
 from sluice.session import configure
+from sluice.sources import tables
+from sluice.sources.csv_files import LAYOUTS, layouts_with_names_at, rejected_lines
 from sluice.sources.sinks import write_by_status, write_messages
-from sluice.sources.csv_files import LAYOUTS, layouts_with_names_at
 from sluice.streaming.csv_folder import file_report, start_loading
-from sluice.streaming.enrichment import start_enrichment, start_topic_enrichment
+from sluice.streaming.enrichment import await_all, start_enrichment, start_topic_enrichment
+from sluice.streaming.lookup import HotKeys
+from sluice.streaming.snapshots import snapshot_at, snapshot_of_state
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    common = {
+        "orders_from": args.orders_from, "available_now": args.available_now, "fmt": args.source_format,
+        "options": dict(option.split("=", 1) for option in args.source_option),
+        "hot": HotKeys(tuple(args.hot_users), tuple(args.hot_items)),
+    }
+    if args.job == "stream":
+        await_all([start_enrichment(spark, args.input, args.output, args.checkpoint, snapshot=args.snapshot, **common)])
+    else:
+        await_all(start_topic_enrichment(spark, args.input, args.output, args.checkpoint, **common))
+
+
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.checkpoint:
+        known = snapshot_of_state(spark, args.checkpoint, args.input)
+    else:
+        known = snapshot_at(tables.user_updates(spark, args.input), tables.item_updates(spark, args.input), args.until)
+    known.store(args.output)
+    print(f"users and items known at {known.until}")
+
+
+def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    layouts = layouts_with_names_at(*args.name_columns) if args.name_columns else LAYOUTS
+    start_loading(spark, args.input, args.output, args.checkpoint, layouts).awaitTermination()
+    file_report(spark, args.output).orderBy("file_name").show(1000, truncate=False)
+
 
-STREAM, STREAM_TOPICS, LOAD_CSV, PUBLISH, RECOMMEND = "stream", "stream-topics", "load-csv", "publish", "recommend"
+def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    events = distinct_events(spark, args.input)
+    model = recommendations.fit(events)
+    model.save(f"{args.output}/model")
+    recommendations.recommend(model).write.parquet(f"{args.output}/lists")
+    recommendations.hit_rates(events).show()
+
+
+def publish(messages: DataFrame, args: argparse.Namespace) -> None:
+    for topic, n in write_messages(messages, args.output, args.format, args.mode).items():
+        print(f"{topic}: {n} messages")
+
+
+COMMANDS = {"stream": stream, "stream-topics": stream, "snapshot": snapshot, "load-csv": load_csv, "recommend": recommend}
+#: Batch jobs whose rows are messages, with the topic of those that don't name it.
+MESSAGES = {"publish": None, "publish_keyed": None, "load_lookup_files": None, "sync_lookup_exports": None,
+            "publish_orders": "orders", "load_order_file": "orders"}
+#: Jobs that pass over invalid lines of the exports.
+PARSING = {"publish", "sync_lookup_exports", "backfill_from_files", "load_lookup_files", "load_order_file"}
+
+
+def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    jobs = BATCH_JOBS | {"publish": file_messages, "enrich_orders": enriched_and_missed}
+    result = jobs[args.job](spark, args.input)
+    if args.job in MESSAGES:
+        if MESSAGES[args.job]:
+            result = result.withColumn("topic", F.lit(MESSAGES[args.job]))
+        if "msg_key" not in result.columns:
+            result = result.withColumn("msg_key", F.col("id").cast("string"))
+        publish(result, args)
+    elif {"status", "status_now"} & set(result.columns):
+        write_by_status(result.withColumnRenamed("status_now", "status"), args.output, args.format, args.mode)
+    else:
+        result.write.format(args.format).mode(args.mode).save(args.output)
+    if args.job in PARSING:
+        rejected = rejected_lines(tables.file_lines(spark, args.input))
+        rejected.write.format(args.format).mode(args.mode).save(f"{args.output.rstrip('/')}-quarantine")
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sluice", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=[*sorted(BATCH_JOBS), STREAM, STREAM_TOPICS, LOAD_CSV, PUBLISH, RECOMMEND])
-    parser.add_argument("--input", required=True, help="folder holding the shop tables")
+    parser.add_argument("job", choices=[*sorted(BATCH_JOBS), "publish", *COMMANDS])
+    parser.add_argument("--input", help="folder holding the shop tables, or what the job reads; not needed with a broker")
     parser.add_argument("--output", required=True, help="where to write the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--mode", default="errorifexists")
-    parser.add_argument("--checkpoint", help="streams and load-csv: where the query keeps its state")
-    parser.add_argument("--orders-from", help="streams: pass over orders published before this UTC time")
+    parser.add_argument("--checkpoint", help="streams and load-csv: where the query keeps its state; snapshot: the state to read, with the stream's output as input")
+    parser.add_argument("--orders-from", help="streams: pass over orders published up to this UTC time")
+    parser.add_argument("--snapshot", help="stream: stored users and items to start from")
+    parser.add_argument("--until", help="snapshot: the UTC time whose users and items to store")
+    parser.add_argument("--hot-users", type=int, nargs="*", default=[], help="streams: users with a large share of the orders")
+    parser.add_argument("--hot-items", type=int, nargs="*", default=[], help="streams: items with a large share of the orders")
+    parser.add_argument("--source-format", default="parquet", help="streams: format of the files, or of a broker's connector")
+    parser.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE", help="streams: option of that format, such as maxFilesPerTrigger=100")
     parser.add_argument("--name-columns", type=int, nargs=3, metavar=("FIRST", "LAST", "EMAIL"),
                         help="load-csv: positions, from 0, of users' names and e-mail address")
     parser.add_argument("--available-now", action="store_true", help="streams: stop when all present input is read")
     args = parser.parse_args(argv)
-    if args.job in (STREAM, STREAM_TOPICS, LOAD_CSV) and not args.checkpoint:
+    if args.job in ("stream", "stream-topics", "load-csv") and not args.checkpoint:
         parser.error(f"{args.job} needs --checkpoint")
+    if args.job == "snapshot" and not (args.checkpoint or args.until):
+        parser.error("snapshot needs --until or --checkpoint")
+    if args.job != "stream-topics" and not args.input:
+        parser.error(f"{args.job} needs --input")
     spark = configure(SparkSession.builder.appName(f"sluice-{args.job}").getOrCreate())
-    if args.job == STREAM:
-        start_enrichment(
-            spark, args.input, args.output, args.checkpoint, orders_from=args.orders_from, available_now=args.available_now,
-        ).awaitTermination()
-        return
-    if args.job == STREAM_TOPICS:
-        queries = start_topic_enrichment(
-            spark, args.input, args.output, args.checkpoint, orders_from=args.orders_from, available_now=args.available_now,
-        )
-        for query in queries:
-            query.awaitTermination()
-        return
-    if args.job == LOAD_CSV:
-        layouts = layouts_with_names_at(*args.name_columns) if args.name_columns else LAYOUTS
-        start_loading(spark, args.input, args.output, args.checkpoint, layouts).awaitTermination()
-        file_report(spark, args.output).orderBy("file_name").show(1000, truncate=False)
-        return
-    if args.job == RECOMMEND:
-        events = distinct_events(spark, args.input)
-        model = recommendations.fit(events)
-        model.save(f"{args.output}/model")
-        recommendations.recommend(model).write.parquet(f"{args.output}/lists")
-        recommendations.hit_rates(events).show()
-        return
-    if args.job == PUBLISH:
-        for topic, n in write_messages(file_messages(spark, args.input), args.output, args.format, args.mode).items():
-            print(f"{topic}: {n} messages")
-        return
-    job = enriched_and_missed if args.job == "enrich_orders" else BATCH_JOBS[args.job]
-    result = job(spark, args.input)
-    if "status_now" in result.columns:
-        result = result.withColumnRenamed("status_now", "status")
-    if args.job == "sync_lookup_exports":
-        write_messages(result.withColumn("msg_key", result.id.cast("string")), args.output, args.format, args.mode)
-    elif "status" in result.columns:
-        write_by_status(result, args.output, args.format, args.mode)
-    else:
-        result.write.format(args.format).mode(args.mode).save(args.output)
+    COMMANDS.get(args.job, run_batch)(spark, args)
 
 
 if __name__ == "__main__":

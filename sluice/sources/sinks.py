@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sluice.schemas import WIRE
+PUBLISHING_ORDER = ("users", "items", "orders")
 
 
 def write_by_status(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> None:
@@ -18,13 +18,15 @@ def write_by_status(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
                    mode: str = "append") -> dict[str, int]:
     """Write messages of the known topics partitioned by topic and return how many each
-    topic received, counted by the write itself.  Messages without a ``publish_time`` are
+    topic received, counted by the write itself.  All users are written before any item,
+    and these before the orders that refer to them.  Messages without a ``publish_time`` are
     stamped with the write's time."""
     if "publish_time" not in messages.columns:
         messages = messages.withColumn("publish_time", F.current_timestamp())
-    obs = Observation("published")
-    counted = messages.where(F.col("topic").isin(*WIRE)).observe(
-        obs, *[F.count(F.when(F.col("topic") == t, 1)).alias(t) for t in WIRE]
-    )
-    counted.write.format(fmt).mode(mode).partitionBy("topic").save(path)
-    return {t: int(n) for t, n in obs.get.items() if n}
+    counts = {}
+    for topic in PUBLISHING_ORDER:
+        obs = Observation(topic)
+        counted = messages.where(F.col("topic") == topic).observe(obs, F.count(F.lit(1)).alias("n"))
+        counted.write.format(fmt).mode("append" if counts else mode).partitionBy("topic").save(path)
+        counts[topic] = int(obs.get["n"])
+    return {topic: n for topic, n in counts.items() if n}

@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from sluice.functions.wire import decode_frame, encode
 from sluice.schemas import WIRE
 
+
+def as_messages(raw: DataFrame) -> DataFrame:
+    """Messages from a table or from a broker's connector, whose rows have ``topic``, ``key``,
+    ``value``, ``offset`` and ``timestamp``."""
+    if "payload" in raw.columns:
+        return raw
+    return raw.select(
+        "topic", F.col("offset").alias("msg_id"), F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("publish_time"),
+    )
+
+
 def _decoded(messages: DataFrame, topic: str) -> DataFrame:
     base = messages.where(F.col("topic") == topic).select(
         "topic", "msg_id", "msg_key", "payload", "publish_time"

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
 from sluice.operators.routing import ENRICHED, with_status
+from sluice.sources.topics import as_messages
 from sluice.streaming.jobs import decoded_stream, rejected_stream, start_file_sink
 from sluice.streaming.lookup import HotKeys, remembered, stream_lookup
+from sluice.streaming.snapshots import ITEM_STATE, USER_STATE, Snapshot, has_committed
 
-USER_STATE = "user_record"
-ITEM_STATE = "item_record"
 WATERMARK_DELAY = "5 seconds"
 
 
@@ -38,9 +38,11 @@ SINK_COLUMNS = [
 
 def routed_stream(
     orders: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys = HotKeys(),
-    keep: list[str] | None = None,
+    keep: list[str] | None = None, known: Snapshot | None = None,
 ) -> DataFrame:
-    """Every order with ``user``, ``item``, ``status`` and ``missing_key``.
+    """Every order with ``user``, ``item``, the ``msg_id`` of both, ``status`` and ``missing_key``.
+
+    ``known`` has the users and items that a new query knows before it reads anything.
 
     ``hot`` names the keys to spread over several tasks; start the query with the same.
 
@@ -51,11 +53,11 @@ def routed_stream(
         orders = orders.select(*keep)
     with_user = stream_lookup(
         orders, users, fact_key="user_id", fields=schemas.USER_FIELDS, name="user",
-        state_name=USER_STATE, hot_keys=hot.users, salts=hot.salts,
+        state_name=USER_STATE, hot_keys=hot.users, salts=hot.salts, known=known and known.users,
     )
     with_item = stream_lookup(
         with_user, items, fact_key="item_id", fields=schemas.ITEM_FIELDS, name="item",
-        state_name=ITEM_STATE, hot_keys=hot.items, salts=hot.salts,
+        state_name=ITEM_STATE, hot_keys=hot.items, salts=hot.salts, known=known and known.items,
     )
     return with_status(with_item)
 
@@ -84,75 +86,86 @@ def start_routed(
     return writer.start(path)
 
 
+def published_after(rows: DataFrame, position: str) -> DataFrame:
+    """The ``rows`` published later than ``position``, a UTC timestamp."""
+    return rows.where(F.col("publish_time") > F.lit(position).cast("timestamp"))
+
+
 def from_start(spark: SparkSession, orders: DataFrame, checkpoint: str, start: str | None) -> DataFrame:
-    """``orders`` published at ``start`` (a UTC timestamp, None for all) or later.
+    """``orders`` published later than ``start`` (a UTC timestamp, None for all).
 
     The position is kept beside the checkpoint: a restarted query goes on from where it
     stopped with its first position, so that no order falls between the two.
     """
     start = remembered(spark, f"{checkpoint.rstrip('/')}.orders-from", start or "all")
-    return orders if start == "all" else orders.where(F.col("publish_time") >= F.lit(start).cast("timestamp"))
+    return orders if start == "all" else published_after(orders, start)
 
 
 def start_enrichment(
     spark: SparkSession, source: str, path: str, checkpoint: str, *, orders_from: str | None = None,
-    available_now: bool = False, hot: HotKeys = HotKeys(),
+    snapshot: str | None = None, available_now: bool = False, hot: HotKeys = HotKeys(), fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Enrich the orders that arrive in the folders of ``source`` for as long as the query runs.
 
-    ``order_lines``, ``user_updates`` and ``item_updates`` are folders of Parquet files that
-    grow.  Orders published before ``orders_from`` (a UTC timestamp) are passed over; users
-    and items are always read from their start, as each order needs their current records.
+    ``order_lines``, ``user_updates`` and ``item_updates`` are folders of files that grow, in
+    the format ``fmt`` with the source's ``options`` (``maxFilesPerTrigger`` bounds a batch).
+    Orders published up to ``orders_from`` (a UTC timestamp) are passed over; users and items
+    are read from their start, as each order needs their current records.
+
+    A query that starts from a stored ``snapshot`` knows its users and items at once, and
+    reads only what was published after it.  Once it has a checkpoint the query goes on from
+    there, and the snapshot may be gone.
     """
-    orders, users, items = (
-        spark.readStream.schema(schema).parquet(f"{source.rstrip('/')}/{name}")
+    topics = (
+        spark.readStream.format(fmt).schema(schema).options(**options or {}).load(f"{source.rstrip('/')}/{name}")
         for name, schema in (
             ("order_lines", schemas.ORDER_LINES), ("user_updates", schemas.USER_UPDATES), ("item_updates", schemas.ITEM_UPDATES),
         )
     )
-    routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS)
+    known = None
+    if snapshot:
+        known = None if has_committed(spark, checkpoint) else Snapshot.load(spark, snapshot)
+        until = remembered(spark, f"{checkpoint.rstrip('/')}.snapshot-until", known.until if known else "")
+        topics = (published_after(rows, until) for rows in topics)
+    orders, users, items = topics
+    routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS, known)
     return start_routed(routed, path, checkpoint, available_now=available_now, hot=hot)
 
 
 def start_topic_enrichment(
-    spark: SparkSession, source: str, path: str, checkpoint: str, *, orders_from: str | None = None,
-    available_now: bool = False, hot: HotKeys = HotKeys(),
+    spark: SparkSession, source: str | None, path: str, checkpoint: str, *, orders_from: str | None = None,
+    available_now: bool = False, hot: HotKeys = HotKeys(), fmt: str = "parquet", options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
-    """Enrich orders straight from the raw messages that arrive in ``source``, a growing
-    folder of Parquet files with all three topics.
+    """Enrich orders straight from the raw messages of all three topics.
+
+    They arrive in ``source``, a growing folder of Parquet files, or from a message broker:
+    then ``fmt`` and ``options`` are those of its connector and there is no folder.
 
-    ``path/orders`` gets every decoded order but those published before ``orders_from``, in a
+    ``path/orders`` gets every decoded order but those published up to ``orders_from``, in a
     folder for each status; misses have neither record.  ``path/quarantine`` gets the messages that do
     not decode.
     """
-    messages = spark.readStream.schema(schemas.TOPIC_MESSAGES).parquet(source)
+    stream = spark.readStream.format(fmt).options(**options or {})
+    messages = as_messages((stream.schema(schemas.TOPIC_MESSAGES) if source else stream).load(source))
     orders, users, items = (decoded_stream(messages, topic) for topic in ("orders", "users", "items"))
     routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS)
     hit = F.col("status") == ENRICHED
-    shaped = routed.withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
+    shaped = routed.withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item", "user_msg_id", "item_msg_id")})
     return [
         start_routed(shaped, f"{path}/orders", checkpoint, available_now=available_now, hot=hot),
         start_file_sink(rejected_stream(messages), f"{path}/quarantine", f"{checkpoint}-quarantine", available_now=available_now),
     ]
 
 
-def state_table(spark: SparkSession, checkpoint: str, state_name: str, max_operators: int = 16) -> DataFrame:
-    """The state variable ``state_name`` in a stopped query's checkpoint as ``(key, value)``."""
-    last_error = None
-    for op in range(max_operators):
-        try:
-            df = (spark.read.format("statestore").option("path", checkpoint)
-                  .option("operatorId", op).option("stateVarName", state_name).load())
-            df.schema
-        except Exception as err:
-            last_error = err
-            continue
-        return df.select("key", "value")
-    raise ValueError(f"no state named {state_name} in {checkpoint}") from last_error
-
-
-def read_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFrame:
-    """The records that the lookup ``state_name`` of a stopped query holds, as ``(id, msg_id)``."""
-    return state_table(spark, checkpoint, state_name).select(
-        F.col("key.key").alias("id"), F.col("value.held.msg_id").alias("msg_id")
-    ).distinct()
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended; if one fails, stop the others and raise its error."""
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(1)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

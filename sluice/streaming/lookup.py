@@ -87,6 +87,9 @@ class LatestRecordLookup(StatefulProcessor):
         schema = T.StructType([T.StructField("held", self.held)])
         self.current = handle.getValueState(self.state_name, schema)
 
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.current.update((initialState["held"],))
+
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         if key[0] is None:  # finds nothing, and no record has this key
             for r in rows:
@@ -128,6 +131,9 @@ class WaitingLookup(StatefulProcessor):
         self.current = handle.getValueState(self.state_name, T.StructType([T.StructField("held", self.held)]))
         self.waiting = handle.getListState(f"{self.state_name}_waiting", T.StructType([T.StructField(_FACT, self.fact)]))
 
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.current.update((initialState["held"],))
+
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         if key[0] is None:  # waits forever, as no record has this key
             return
@@ -173,15 +179,20 @@ def stream_lookup(
     hot_keys: Sequence[int] = (),
     salts: int = DEFAULT_SALTS,
     wait: bool = False,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """``facts`` plus ``name``, the struct of ``fields`` of the dimension record current
-    when each fact arrived (NULL if none), for streaming or batch inputs.
+    when each fact arrived, and ``name_msg_id``, the record's message id (NULL if none),
+    for streaming or batch inputs.
 
     Both inputs need ``publish_time`` and ``msg_id``, their arrival order.  A dimension
     record arriving at the same instant as a fact counts as earlier.
 
     With ``wait``, a fact that finds no record comes out once its key's first record
     arrives, and not at all until then.
+
+    ``known`` has one record for each key that a new query knows from the start, in the
+    columns of ``dims``.  A query that goes on from its checkpoint doesn't read it.
     """
     fact_cols = facts.columns
     record = T.StructType([dims.schema[f] for f in fields])
@@ -199,22 +210,26 @@ def stream_lookup(
         fact_struct.alias(_FACT),
         F.lit(None).cast(held).alias(_DIM),
     )
+    copies = F.sequence(F.lit(0), F.when(F.col(dim_key).isin(*hot_keys), salts - 1).otherwise(0))
+    dim = F.struct(F.struct(*[F.col(c) for c in fields]).alias("rec"), F.col("msg_id"), F.col("publish_time"))
     d = dims.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).alias("key"),
-        F.explode(F.sequence(F.lit(0), F.when(F.col(dim_key).isin(*hot_keys), salts - 1).otherwise(0))).alias("salt"),
+        F.explode(copies).alias("salt"),
         F.col("publish_time").alias("t"),
         F.lit(0).alias("side"),
         F.col("msg_id").alias("tb"),
         F.lit(None).cast(fact_type).alias(_FACT),
-        F.struct(F.struct(*[F.col(c) for c in fields]).alias("rec"),
-                 F.col("msg_id"), F.col("publish_time")).alias(_DIM),
+        dim.alias(_DIM),
     )
     out_schema = T.StructType([
         T.StructField("fact", fact_type), T.StructField("found", held),
     ])
     processor = WaitingLookup(state_name, held, fact_type) if wait else LatestRecordLookup(state_name, held)
+    start = None if known is None else known.where(F.col(dim_key).isNotNull()).select(
+        F.col(dim_key).alias("key"), F.explode(copies).alias("salt"), dim.alias("held")
+    ).groupBy("key", "salt")
     looked = f.unionByName(d).groupBy("key", "salt").transformWithState(
-        processor, out_schema, "Append", "None"
+        processor, out_schema, "Append", "None", start
     )
     return looked.select(*[F.col(f"fact.{c}").alias(c) for c in fact_cols],
-                         F.col("found.rec").alias(name))
+                         F.col("found.rec").alias(name), F.col("found.msg_id").alias(f"{name}_msg_id"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from sluice.streaming.enrichment import state_table
 from sluice.streaming.lookup import HotKeys, stream_lookup
+from sluice.streaming.snapshots import state_table
 
 PENDING = "pending_order"
 ORDER, USER, ITEM = 0, 1, 2

@@ -30,6 +30,16 @@ def test_cli_publishes_the_exports(spark, sf_small, scratch_dir, capsys):
     assert sorted(capsys.readouterr().out.split("\n")[:-1]) == [f"{t}: {n} messages" for t, n in sorted(written.items())]
 
 
+def test_cli_publishes_orders_and_quarantines_lines(spark, sf_small, scratch_dir):
+    orders, sync = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "sync")
+    main(["publish_orders", "--input", sf_small, "--output", orders])
+    written = spark.read.parquet(orders)
+    assert {r.topic for r in written.select("topic").distinct().collect()} == {"orders"}
+    assert {"msg_key", "payload", "publish_time"} <= set(written.columns)
+    main(["sync_lookup_exports", "--input", sf_small, "--output", sync])
+    assert spark.read.parquet(f"{sync}-quarantine").count() == ingest.ingest_rejects(spark, sf_small).count()
+
+
 def test_message_writer_reports_published_counts(spark, sf_small, scratch_dir):
     msgs = ingest.publish_keyed(spark, sf_small)
     counts = write_messages(msgs, os.path.join(scratch_dir, "topics"))

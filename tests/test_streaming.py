@@ -5,14 +5,17 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.__main__ import main
 from sluice.plans.enrichment import route
 from sluice.session import configure
-from sluice.streaming.enrichment import read_state, routed_stream, start_enrichment, start_routed
+from sluice.sources.topics import as_messages
+from sluice.streaming.enrichment import await_all, routed_stream, start_enrichment, start_routed
 from sluice.streaming.lookup import HotKeys, frequent_keys
+from sluice.streaming.snapshots import read_state
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -88,13 +91,64 @@ def test_stream_command_starts_at_a_position_and_refuses_other_groups(spark, scr
     source, sink, ckpt = (os.path.join(scratch_dir, name) for name in ("in", "routed", "checkpoint"))
     for name, df in zip(("order_lines", "user_updates", "item_updates"), frames(spark), strict=True):
         df.write.parquet(os.path.join(source, name))
-    main(["stream", "--input", source, "--output", sink, "--checkpoint", ckpt, "--orders-from", str(at(11)), "--available-now"])
+    main(["stream", "--input", source, "--output", sink, "--checkpoint", ckpt, "--orders-from", str(at(10)), "--available-now"])
     got = summary(spark.read.parquet(sink).collect())
     assert got == {k: {EXPECTED[k]} for k in (5, 6, 7, 8, 9)}
     with pytest.raises(ValueError, match="can't go on"):
         start_enrichment(spark, source, sink, ckpt, hot=HotKeys(users=(1,)))
 
 
+def test_stream_from_a_snapshot_goes_on_from_its_checkpoint(spark, scratch_dir):
+    orders, users, items = frames(spark)
+    path = {name: os.path.join(scratch_dir, name) for name in ("tables", "in", "first", "second", "snapshot", "state", "routed", "anew")}
+
+    def add(lo, hi, folder):
+        for name, df in zip(("order_lines", "user_updates", "item_updates"), frames(spark), strict=True):
+            df.where(F.col("publish_time").between(F.lit(at(lo)), F.lit(at(hi)))).write.mode("append").parquet(os.path.join(folder, name))
+
+    users.write.parquet(path["tables"] + "/user_updates.parquet")
+    items.write.parquet(path["tables"] + "/item_updates.parquet")
+    main(["snapshot", "--input", path["tables"], "--until", str(at(9)), "--output", path["snapshot"]])
+    command = ["stream", "--input", path["in"], "--available-now"]
+    start = [*command, "--output", path["routed"], "--checkpoint", path["first"], "--snapshot", path["snapshot"]]
+    add(1, 11, path["in"])
+    main(start)
+    os.rename(path["snapshot"], path["snapshot"] + "-gone")
+    add(12, 13, path["in"])
+    main(start)
+    assert summary(spark.read.parquet(path["routed"]).collect()) == {k: {EXPECTED[k]} for k in (5, 6, 7)}
+
+    # Other hot keys: a new query starts from what the stopped one knew.
+    main(["snapshot", "--input", path["routed"], "--checkpoint", path["first"], "--output", path["state"]])
+    add(14, 15, path["in"])
+    main([*command, "--output", path["anew"], "--checkpoint", path["second"], "--snapshot", path["state"], "--hot-users", "1", "--hot-items", "10", "99"])
+    assert summary(spark.read.parquet(path["anew"]).collect()) == {k: {EXPECTED[k]} for k in (8, 9)}
+
+
+def test_all_queries_stop_when_one_fails(spark, scratch_dir):
+    orders, users, items = frames(spark)
+    orders.write.parquet(os.path.join(scratch_dir, "in"))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made to fail")
+
+    stream = spark.readStream.schema(orders.schema).parquet(os.path.join(scratch_dir, "in"))
+    lasting = stream.writeStream.format("noop").option("checkpointLocation", os.path.join(scratch_dir, "a")).start()
+    failing = stream.writeStream.foreachBatch(fail).option("checkpointLocation", os.path.join(scratch_dir, "b")).start()
+    with pytest.raises(StreamingQueryException):
+        await_all([lasting, failing])
+    assert not lasting.isActive
+
+
+def test_messages_of_a_broker(spark):
+    raw = spark.createDataFrame(
+        [("users", b"5", b'{"id": 5}', 7, at(1)), ("orders", None, b"{}", 8, at(2))],
+        "topic string, key binary, value binary, offset long, timestamp timestamp",
+    )
+    rows = [(r.topic, r.msg_id, r.msg_key, r.payload) for r in as_messages(raw).collect()]
+    assert rows == [("users", 7, "5", '{"id": 5}'), ("orders", 8, None, "{}")]
+
+
 def test_hot_and_missing_keys_are_spread_without_changing_results(spark):
     orders, users, items = frames(spark)
     keyless = orders.limit(1).withColumn("user_id", F.lit(None).cast("long")).withColumn("line_item_id", F.lit(99).cast("long"))
