@@ -8,8 +8,10 @@ Later versions never revise an earlier fact, a NULL key finds nothing, and every
 row is kept, copies included.
 
 A plain equi-join is wrong here: it matches every version of the key, later ones
-included.  The lookup is a merge of facts and versions ordered by arrival, scanned
-per key (see ``sluice.operators.scan``).
+included.  The lookup joins each fact to the version whose validity holds its time: with
+the versions broadcast if they are few, else by key and time block (see
+``sluice.operators.blocks``), or scans facts and versions merged by arrival (see
+``sluice.operators.scan``).
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.operators.blocks import block_lookup
 from sluice.operators.scan import (
     DEFAULT_BUCKET_SECONDS, MAX_BUCKET_ROWS, carry_last, split_hot_buckets, time_bucket,
 )
@@ -58,6 +61,7 @@ def asof_lookup(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     strategy: str = "auto",
     max_bucket_rows: int = MAX_BUCKET_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Return ``facts`` with one more column ``name``: a struct of ``fields`` of the
     dimension version current at ``fact_time``, or NULL when none had arrived.
@@ -66,14 +70,24 @@ def asof_lookup(
     ``(dim_time, dim_tiebreak)`` among those with ``dim_key`` equal to the fact's key
     and ``dim_time <= t``.
 
-    ``strategy`` is ``"scan"`` (merge and scan per key and time bucket; one shuffle of
-    the facts, safe for any skew), ``"broadcast"`` (validity intervals of the versions
+    ``strategy`` is ``"blocks"`` (validity intervals joined by key, and by time block where
+    a key has many rows; one shuffle of the facts, safe for any skew), ``"scan"`` (merge and
+    scan per key and time bucket), ``"broadcast"`` (validity intervals of the versions
     broadcast to the facts; no fact shuffle) or ``"auto"``, which measures the
     changelog first and broadcasts only within ``BROADCAST_MAX_ROWS`` rows and
-    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions per key.
+    ``BROADCAST_MAX_VERSIONS_PER_KEY`` versions per key; beyond that it joins in blocks.
+
+    The join in blocks counts the facts of each key first.  Facts that are costly to compute
+    can name a table with the same keys and times as ``counted``.
     """
     if strategy == "auto":
-        strategy = "broadcast" if _broadcastable(dims, dim_key, fields) else "scan"
+        strategy = "broadcast" if _broadcastable(dims, dim_key, fields) else "blocks"
+    if strategy == "blocks":
+        return block_lookup(
+            facts, dims, fact_key=_as_col(fact_key), dim_key=_as_col(dim_key), fields=[_as_col(c) for c in fields],
+            name=name, fact_time=_as_col(fact_time), dim_time=_as_col(dim_time), dim_tiebreak=_as_col(dim_tiebreak),
+            counted=counted,
+        )
     if strategy == "broadcast":
         return _broadcast_lookup(facts, dims, fact_key=fact_key, dim_key=dim_key,
                                  fields=fields, name=name, fact_time=fact_time,

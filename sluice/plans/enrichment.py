@@ -35,11 +35,11 @@ def lookup_user(orders: DataFrame, users: DataFrame, *, fact_time: str = "publis
 
 
 def lookup_item(orders: DataFrame, items: DataFrame, *, fact_time: str = "publish_time",
-                strategy: str = "auto") -> DataFrame:
+                strategy: str = "auto", counted: DataFrame | None = None) -> DataFrame:
     """``orders`` plus ``item``: the item record current at ``fact_time``, or NULL."""
     return asof_lookup(
         orders, items, fact_key="item_id", dim_key="id", fields=schemas.ITEM_FIELDS,
-        name="item", fact_time=fact_time, strategy=strategy,
+        name="item", fact_time=fact_time, strategy=strategy, counted=counted,
     )
 
 
@@ -52,7 +52,7 @@ def route(orders: DataFrame, users: DataFrame, items: DataFrame,
     consults it when the user was found.
     """
     return with_status(lookup_item(lookup_user(orders, users, strategy=strategy), items,
-                                   strategy=strategy))
+                                   strategy=strategy, counted=orders))
 
 
 def enriched(routed: DataFrame) -> DataFrame:

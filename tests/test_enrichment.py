@@ -41,7 +41,7 @@ def test_statuses_partition_the_input(spark, sf_small):
     assert set(counts) <= {"enriched", "missing_user", "missing_item"}
 
 
-@pytest.mark.parametrize("strategy", ["scan", "broadcast"])
+@pytest.mark.parametrize("strategy", ["blocks", "scan", "broadcast"])
 def test_both_lookup_strategies_route_alike(spark, sf_mid, strategy):
     from sluice.sources import tables
 
@@ -50,7 +50,7 @@ def test_both_lookup_strategies_route_alike(spark, sf_mid, strategy):
     assert_same(routed.select(*E.ROUTE_COLUMNS), duck(sf_mid), Q.ROUTED_ORDERS_SQL)
 
 
-@pytest.mark.parametrize("strategy", ["scan", "broadcast"])
+@pytest.mark.parametrize("strategy", ["blocks", "scan", "broadcast"])
 def test_both_strategies_on_odd_rows(spark, data_root, strategy):
     import os
 

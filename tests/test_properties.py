@@ -8,6 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sluice.operators import blocks
+from sluice.operators.blocks import block_lookup
 from sluice.operators.lookup import asof_lookup
 from sluice.operators.sessions import sessionize
 
@@ -53,6 +55,9 @@ def test_lookup_agrees_with_a_dictionary_replay(spark, facts, dims):
                           bucket_seconds=3, strategy=strategy, max_bucket_rows=2)
         result = {r["fid"]: (r["found"]["v"] if r["found"] else None) for r in got.collect()}
         assert result == want, strategy
+    got = block_lookup(f, d, fact_key=F.col("k"), dim_key=F.col("k"), fields=[F.col("v")], name="found", fact_time=F.col("t"),
+                       dim_time=F.col("t"), dim_tiebreak=F.col("msg"), block_rows=2, block_versions=1)
+    assert {r["fid"]: (r["found"]["v"] if r["found"] else None) for r in got.collect()} == want
 
 
 def test_hot_buckets_are_cut_in_time_order(spark):
@@ -98,6 +103,19 @@ def test_sessions_agree_with_a_sequential_pass(spark, events, gap):
     assert result == sessions(events, gap)
 
 
+def test_rows_of_a_hot_key_meet_in_many_blocks(spark, monkeypatch):
+    facts = spark.range(4000).selectExpr("id", "if(id % 4 = 0, id, 7) AS k", "timestamp_seconds(id) AS t")
+    dims = spark.range(500).selectExpr("7 AS k", "timestamp_seconds(id * 8) AS t", "id AS msg", "id AS v")
+    sizes = []
+    monkeypatch.setattr(blocks, "with_carried", lambda found, carry=blocks.with_carried: sizes.append(carry(found)) or sizes[0])
+    got = block_lookup(facts, dims, fact_key=F.col("k"), dim_key=F.col("k"), fields=[F.col("v")], name="found", fact_time=F.col("t"),
+                       dim_time=F.col("t"), dim_tiebreak=F.col("msg"), block_rows=500, block_versions=64)
+    assert got.where("k = 7 AND found.v != id DIV 8").count() == 0
+    assert got.where("k = 7 AND found IS NULL OR k != 7 AND found IS NOT NULL").count() == 0
+    largest, in_all = sizes[0].groupBy(blocks.BLOCK).count().agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 65 and in_all <= 520
+
+
 def test_enrichment_plan_stays_in_the_jvm(spark, sf_small):
     from sluice.plans import enrichment as E
     from sluice.sources import tables
