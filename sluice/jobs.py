@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import customers, dimensions, enrichment, erasure, events, export_sync, ingest, invoices, operations
+from sluice.plans import active_users, customers, dimensions, enrichment, erasure, events, export_sync, ingest, invoices, operations
 from sluice.plans import propensity, recommendations, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -59,6 +59,7 @@ BATCH_JOBS: dict[str, Job] = {
     "purchase_revenue_hourly": events.purchase_revenue_hourly,
     "repeat_buyers": events.repeat_buyers,
     "approx_distinct_users_per_window": events.approx_distinct_users_per_window,
+    "rolling_active_users": active_users.rolling_active_users,
     "approx_price_percentiles": events.approx_price_percentiles,
     "purchase_propensity": propensity.purchase_propensity,
     "product_recommendations": recommendations.product_recommendations,

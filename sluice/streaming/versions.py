@@ -8,13 +8,14 @@ rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_version(rows: DataFrame, table_path: str, batch_id: int) -> None:
+def write_version(rows: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write what micro-batch ``batch_id`` gives to the table at ``table_path``."""
-    rows.write.parquet(f"{table_path}/v={batch_id}-{uuid.uuid4().hex[:12]}")
+    rows.write.partitionBy(*partition_by).parquet(f"{table_path}/v={batch_id}-{uuid.uuid4().hex[:12]}")
 
 
 def versions(spark: SparkSession, table_path: str) -> dict[int, str]:
