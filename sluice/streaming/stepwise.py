@@ -41,18 +41,20 @@ def at_once(*jobs: Callable[[], T]) -> list[T]:
         return [job.result() for job in [pool.submit(job) for job in jobs]]
 
 
+def known_by(changes: DataFrame, table: str, step: int) -> DataFrame:
+    """The records of all keys before ``step``, and its own ``changes``."""
+    known = read_current(changes.sparkSession, table, step)
+    return changes if known is None else known.unionByName(changes)
+
+
 def enrich_step(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, step: int) -> dict[str, int]:
     """Enrich the orders of one step, in a folder for each status, and learn its users and items.
 
     Misses have neither record.  Steps count from 0 and follow each other in arrival order.
     Returns the number of orders with each status.
     """
-    spark, seen = orders.sparkSession, []
-    for name, changes in ((USERS, users), (ITEMS, items)):
-        known = read_current(spark, f"{out}/{name}", step)
-        seen.append(changes if known is None else known.unionByName(changes))
     hit = F.col("status") == ENRICHED
-    routed = route(orders, *seen).withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
+    routed = route(orders, known_by(users, f"{out}/{USERS}", step), known_by(items, f"{out}/{ITEMS}", step)).withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
     found = Observation()
     counted = routed.observe(found, *(F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES))
     at_once(
@@ -69,8 +71,10 @@ def enriched_orders(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_steps(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, checkpoint: str,
-                available_now: bool = False) -> StreamingQuery:
-    """Enrich three streams; each micro-batch is a step with what has arrived on all of them."""
+                available_now: bool = False, work: Callable = enrich_step) -> StreamingQuery:
+    """Enrich three streams; each micro-batch is a step with what has arrived on all of them.
+
+    ``work`` does the step; it takes the arguments of ``enrich_step``."""
     streams = {"order": orders, "user": users, "item": items}
 
     def tagged(name: str) -> DataFrame:
@@ -80,7 +84,7 @@ def start_steps(orders: DataFrame, users: DataFrame, items: DataFrame, out: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        enrich_step(*(batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams), out, batch_id)
+        work(*(batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams), out, batch_id)
         batch.unpersist()
 
     merged = tagged("order").union(tagged("user")).union(tagged("item"))

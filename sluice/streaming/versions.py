@@ -39,9 +39,10 @@ def read_versioned(spark: SparkSession, table_path: str, before: int | None = No
     return spark.read.parquet(found[max(found)])
 
 
-def read_batches(spark: SparkSession, table_path: str) -> DataFrame:
-    """All rows of a table to which each batch adds."""
+def read_batches(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
+    """All rows of a table to which each batch adds.  Without a ``schema``, one batch must have rows."""
     found = versions(spark, table_path)
     if not found:
         raise FileNotFoundError(f"no complete batch under {table_path}")
-    return spark.read.option("basePath", table_path).parquet(*found.values()).drop("v")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", table_path).parquet(*found.values()).drop("v")

@@ -9,7 +9,7 @@ from sluice.operators.lookup import latest_per_key
 from sluice.plans.enrichment import route
 from sluice.sources.tables import topic_messages
 from sluice.sources.topics import decode_rejects, read_topic
-from sluice.streaming import current_table, stepwise
+from sluice.streaming import current_table, deadlines, stepwise
 
 from .helpers import spark_rows
 from .test_streaming import DROPS, EXPECTED, at, frames, summary
@@ -53,3 +53,14 @@ def test_current_table_merges_few_tables(spark, scratch_dir, monkeypatch):
         assert spark_rows(current_table.read_current(spark, scratch_dir, before)) == spark_rows(want)
     with pytest.raises(FileNotFoundError):
         current_table.read_current(spark, scratch_dir, 12)
+
+
+def test_orders_wait_until_their_deadline(spark, scratch_dir):
+    for step, (lo, hi) in enumerate(DROPS):
+        batch = (df.where(F.col("publish_time").between(F.lit(at(lo)), F.lit(at(hi)))) for df in frames(spark))
+        deadlines.wait_step(*batch, scratch_dir, step, wait="2 seconds")
+    decided = {r.line_item_id: (r.status, r.decided_at) for r in deadlines.decided_orders(spark, scratch_dir).collect()}
+    assert decided.pop(1) == ("missing_item", at(3))  # its user came in time, its item a second late
+    assert decided.pop(2) == ("enriched", at(4))
+    assert {line: status for line, (status, _) in decided.items()} == dict.fromkeys(range(3, 8), "enriched")
+    assert {r.line_item_id for r in deadlines.still_waiting(spark, scratch_dir).collect()} == {8, 9}
