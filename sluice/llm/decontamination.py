@@ -22,8 +22,9 @@ from sluice.session import ensure_checkpoint_dir
 
 SIZE = 13
 SHINGLE = 5
-#: Benchmark shingles up to which these, and the windows, are sent to every executor: about 100 MB.
-BROADCAST_SHINGLES = 500_000
+#: Benchmark shingles, or windows, that are sent to every executor at once: about 100 MB.
+#: More shingles are looked for in several passes over the documents.
+BROADCAST_ROWS = 500_000
 
 
 def shingled(tokens: str, length: Column | int) -> Column:
@@ -34,37 +35,40 @@ def shingled(tokens: str, length: Column | int) -> Column:
 
 
 def item_windows(items: DataFrame, size: int = SIZE) -> DataFrame:
-    """``(item_id, window, k)``: the word arrays to look for, and the words in a shingle of each.
+    """``(window, k, items)``: each word array to look for, the words in a shingle of it, and the items that have it.
 
     An item of fewer than ``size`` words is one window; one without words has none.
     """
     tokens = items.select("item_id", words(F.col("text")).alias("w")).where(F.size("w") > 0)
     length = F.least(F.size("w"), F.lit(size))
     starts = F.sequence(F.lit(1), F.size("w") - length + 1)
-    return tokens.select(
-        "item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, length))).alias("window")
-    ).distinct().withColumn("k", F.least(F.size("window"), F.lit(SHINGLE)))
+    found = tokens.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, length))).alias("window"))
+    return found.groupBy("window").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).select(
+        "window", F.least(F.size("window"), F.lit(SHINGLE)).alias("k"), "items"
+    )
 
 
-def candidates(places: DataFrame, parts: DataFrame, sent) -> DataFrame:
-    """Where windows may start: ``(id, copy, found)``, an array of ``(start, size, phrase, item)``."""
+def candidates(places: DataFrame, windows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Where windows may start: ``(id, copy, found)``, an array of ``(start, size, phrase, items)``."""
     common = places.groupBy("k", "shingle").agg(F.count("*").alias("n"))
     rarest = (
         parts.join(common, ["k", "shingle"], "left")
-        .groupBy("item_id", "window", "k")
+        .groupBy("window", "k")
         .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rarest"))
         .where("rarest.n > 0")  # else one of its shingles is nowhere
+        .join(windows, ["window", "k"])
         .select(
-            "k", "rarest.shingle", "rarest.offset", F.size("window").alias("size"),
-            F.array_join("window", " ").alias("phrase"), F.col("item_id").cast("string").alias("item"),
+            "k", "rarest.shingle", "rarest.offset", F.size("window").alias("size"), F.array_join("window", " ").alias("phrase"), "items"
         )
     )
+    if windows.count() <= BROADCAST_ROWS:
+        rarest = F.broadcast(rarest)
     start = F.col("pos") - F.col("offset")
     return (
-        places.join(sent(rarest), ["k", "shingle"])
+        places.join(rarest, ["k", "shingle"])
         .where((start >= 0) & (start + F.col("size") <= F.col("n_words")))
         .groupBy("id", "copy")
-        .agg(F.collect_list(F.struct(start.alias("start"), "size", "phrase", "item")).alias("found"))
+        .agg(F.collect_list(F.struct(start.alias("start"), "size", "phrase", "items")).alias("found"))
     )
 
 
@@ -78,21 +82,21 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = SIZE) -> D
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = identified(docs)
-    windows = item_windows(items, size)
-    parts = windows.select(
-        "item_id", "window", "k", F.posexplode(shingled("window", F.col("k"))).alias("offset", "shingle")
-    ).checkpoint()
+    windows = item_windows(items, size).checkpoint()
+    parts = windows.select("window", "k", F.posexplode(shingled("window", F.col("k"))).alias("offset", "shingle"))
     wanted = parts.select("k", "shingle").distinct().checkpoint()
-    sent = F.broadcast if parts.count() <= BROADCAST_SHINGLES else (lambda df: df)
 
-    # A pass over the texts keeps the places of the shingles that any window has.
+    # A pass over the texts keeps the places of the shingles that any window has, so no
+    # others are ever shuffled.
     tokens = known.select("id", "copy", words(F.col("text")).alias("w"))
-    lengths = [row.k for row in wanted.select("k").distinct().collect()]  # at most SHINGLE numbers
-    places = [
-        tokens.select("id", "copy", F.size("w").alias("n_words"), F.posexplode(shingled("w", k)).alias("pos", "shingle"))
-        .join(sent(wanted.where(F.col("k") == k)), "shingle")
-        for k in lengths or [SHINGLE]
-    ]
+    numbers = dict(wanted.groupBy("k").count().collect()) or {SHINGLE: 0}  # at most SHINGLE rows
+    places = []
+    for k, n in numbers.items():
+        shingles = tokens.select("id", "copy", F.size("w").alias("n_words"), F.posexplode(shingled("w", k)).alias("pos", "shingle"))
+        passes = n // BROADCAST_ROWS + 1
+        for i in range(passes):
+            part = wanted.where((F.col("k") == k) & (F.pmod("shingle", F.lit(passes)) == i))
+            places.append(shingles.join(F.broadcast(part), "shingle"))
     places = reduce(DataFrame.unionByName, places).distinct().checkpoint()
 
     def matches(c: Column) -> Column:
@@ -101,7 +105,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = SIZE) -> D
     def covered(c: Column) -> Column:
         return F.sequence(c["start"], c["start"] + c["size"] - 1)
 
-    joined = known.join(candidates(places, parts, sent), ["id", "copy"], "left")
+    joined = known.join(candidates(places, windows, parts), ["id", "copy"], "left")
     found = F.filter(F.coalesce("found", F.array()), matches)
     return (
         with_evaluated(joined.select("doc", "text", "found"), {"w": words(F.col("text"))})
@@ -109,6 +113,6 @@ def contaminated_words(docs: DataFrame, items: DataFrame, size: int = SIZE) -> D
         .select(
             "doc", "n_words",
             F.array_distinct(F.flatten(F.transform("found", covered))).alias("hits"),
-            F.array_sort(F.array_distinct(F.filter("found.item", F.isnotnull))).alias("items"),
+            F.array_sort(F.array_distinct(F.flatten("found.items"))).alias("items"),
         )
     )

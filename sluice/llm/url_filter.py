@@ -3,6 +3,9 @@
 Hosts are read from the top-level domain down, so a rule for a domain is an ancestor of
 the rules for its subdomains, and the deepest rule that a url reaches decides.  The last
 segment of a rule's path is a prefix: ``/en/1`` fits ``/en/12``.
+
+A list that is too long for a trie in every task is joined to the nodes that each url would
+pass in it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.llm.text import lower_ascii
 
-#: Rules up to which the trie is sent to every executor: some 100 MB.
+#: Rules up to which the trie is sent to every executor: some 100 MB.  Longer lists are joined.
 MAX_RULES = 500_000
 
 
@@ -40,8 +43,6 @@ class Node:
 
 def build_trie(rules: list[UrlRule]) -> Node:
     """The trie of ``rules``.  Of two rules for the same host and path the block rule stays."""
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules are too many to send to every executor; the most are {MAX_RULES}")
     root = Node()
     for rule in sorted(rules, key=lambda r: r.verdict == "block"):
         node = root
@@ -91,6 +92,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def matched_by_join(urls: DataFrame, rules: list[UrlRule]) -> DataFrame:
+    """``(host, path, found)``: the deciding ``(rule, verdict)`` of each distinct host and path that any rule fits.
+
+    Urls and rules meet by host, or a domain above it, and by the folders of the path.
+    """
+    schema = "verdict string, rule_host string, rule_path string"
+    listed = urls.sparkSession.createDataFrame([(r.verdict, r.host, r.path) for r in rules], schema)
+    segments = F.split("rule_path", "/", -1)
+    listed = listed.withColumns({"domain": F.col("rule_host"), "folders": F.slice(segments, F.lit(1), F.size(segments) - 1)})
+    labels, segments = F.split("host", r"\.", -1), F.split("path", "/", -1)
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    folders = F.transform(F.sequence(F.lit(0), F.size(segments) - 1), lambda n: F.slice(segments, F.lit(1), n))
+    nodes = urls.select("host", "path").distinct().select("host", "path", F.explode(domains).alias("domain"), folders.alias("all"))
+    length = F.struct(F.char_length("rule_host"), F.char_length("rule_path"), F.col("verdict") == "block")
+    found = F.struct(F.concat("rule_host", "rule_path").alias("rule"), "verdict")
+    return (
+        nodes.select("host", "path", "domain", F.explode("all").alias("folders")).join(listed, ["domain", "folders"])
+        .where(F.startswith("path", "rule_path")).groupBy("host", "path").agg(F.max_by(found, length).alias("found"))
+    )
+
+
 def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -> DataFrame:
     """``(doc, host, path, rule, verdict)`` for each row of ``pages`` by its ``url``.
 
@@ -98,6 +120,11 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
     ``default``.  A null url, or one without ``://``, has an empty host and path and fits
     no rule.  Repeated rows are judged alike.
     """
+    url = F.col("url")
+    parsed = pages.select(F.struct("*").alias("doc"), host_of(url).alias("host"), path_of(url).alias("path"))
+    if len(rules) > MAX_RULES:
+        verdict = F.coalesce("found.verdict", F.lit(default)).alias("verdict")
+        return parsed.join(matched_by_join(parsed, rules), ["host", "path"], "left").select("doc", "host", "path", "found.rule", verdict)
     trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
 
     @F.arrow_udf(StructType([StructField("rule", StringType()), StructField("verdict", StringType())]))
@@ -106,6 +133,4 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow") -
         rule = pa.array([r and r.host + r.path for r in found], pa.string())
         return pa.StructArray.from_arrays([rule, pa.array([r.verdict if r else default for r in found], pa.string())], names=["rule", "verdict"])
 
-    url = F.col("url")
-    parsed = pages.select(F.struct("*").alias("doc"), host_of(url).alias("host"), path_of(url).alias("path"))
     return parsed.withColumn("j", judged("host", "path")).select("doc", "host", "path", "j.rule", "j.verdict")

@@ -2,6 +2,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from sluice.llm import decontamination
 from sluice.llm.decontamination import contaminated_words
 
 from .conftest import rows_of
@@ -29,12 +32,15 @@ def expected(docs, items, size):
     return out
 
 
-def test_matches_brute_force(spark, made_up):
+@pytest.mark.parametrize("rows_at_once", [decontamination.BROADCAST_ROWS, 40])
+def test_matches_brute_force(spark, made_up, monkeypatch, rows_at_once):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", rows_at_once)
     draw = random.Random(3)
     rows = rows_of(made_up)
     texts = [t for _, t in rows if t and len(t) > 150]
     items = [(i, draw.choice(texts)[10:140]) for i in range(12)]
     items += [(20, "the lazy dog"), (21, "One"), (22, None), (23, " ,. "), (None, "brown fox jumps over the"), (24, "漢字"), (20, "the lazy dog")]
+    items += [(i, items[0][1]) for i in range(30, 40)]  # one passage in many items
     for i in range(6):  # a passage within other words, in other case and punctuation
         rows.append((5000 + i, "Before, " + items[i][1].upper().replace(" ", " - ") + "! after " + items[i][1][:60]))
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -21,7 +22,9 @@ def plain(url):
     return host, path, best and best.host + best.path, best.verdict if best else "allow"
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("sent", [url_filter.MAX_RULES, 3])
+def test_matches_brute_force(spark, monkeypatch, sent):
+    monkeypatch.setattr(url_filter, "MAX_RULES", sent)
     draw = random.Random(6)
     hosts = ["org", "example.org", "WWW.Example.ORG", "notexample.org", "com", "a.com", "b.a.com", "xa.com", "org.net", "", "example.org:80"]
     paths = ["", "/", "/es", "/es/", "/es/1", "/en/12", "/en/2", "/fr/x1", "/fr/", "/de/?q=/es/", "/fr#top", "?u=http://x.org/", "//es/"]
@@ -39,7 +42,16 @@ def test_a_block_rule_wins_over_the_same_allow_rule():
     assert match(build_trie([]), "x.org", "/ab") is None
 
 
-def test_more_rules_than_can_be_sent_are_refused(monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="too many"):
-        build_trie(RULES)
+def test_trie_and_join_agree_on_random_rules(spark, monkeypatch):
+    draw = random.Random(8)
+    host = lambda: ".".join(draw.choices(["a", "b", "com"], k=draw.randint(1, 3)))
+    path = lambda: "".join(draw.choices(["/", "x", "y", "/x"], k=draw.randint(0, 5)))
+    rules = [UrlRule(draw.choice(["allow", "block"]), host(), path()) for _ in range(200)]
+    pages = spark.createDataFrame([(f"http://{host()}/{path()}",) for _ in range(500)], "url string")
+    by_trie = judge_urls(pages, rules).collect()
+    monkeypatch.setattr(url_filter, "MAX_RULES", 0)
+    assert Counter(judge_urls(pages, rules).collect()) == Counter(by_trie)
+
+
+def test_empty_table(spark):
+    assert judge_urls(spark.createDataFrame([], "url string"), RULES).count() == 0
