@@ -234,11 +234,11 @@ def ipv4(value: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    """A day from 1800 to 2199, or of 2000 to 2099 if the year has two digits, in the order it was written.
+    """A day from 1800 to 2199 in the order it was written; a day gets the same new day however it is written.
 
-    The 400 years are one calendar cycle of 146,097 = 189 * 773 days.  The day comes before
-    the month unless only the other order is valid.  Those dates are permuted among the days
-    after the 12th, so their pseudonyms can't be read in the first order either.
+    The day comes before the month unless only the other order is valid.  Days after the
+    12th are permuted among themselves, so that their pseudonyms too are valid in one order
+    only, and the days of 2000 to 2099 among themselves, so that two digits still tell the year.
     """
     parts, marks = F.split(value, r"\D+"), F.regexp_extract_all(value, F.lit(r"\D+"), F.lit(0))
     one, two, three = (parts[i].cast("int") for i in range(3))
@@ -250,10 +250,18 @@ def date(value: Column, key: str) -> Column:
     day = F.try_to_date(
         F.concat_ws("-", year, month, F.when(year_first, three).when(month_first, two).otherwise(one)), "yyyy-M-d"
     )
-    first = F.when(short, F.lit("2000-01-01")).otherwise(F.lit("1800-01-01")).cast("date")
+    first, late = F.lit("1800-01-01").cast("date"), F.dayofmonth(day) > 12
+    months = 12 * (year - 1800) + month - 1
+    # The place of the day among all days up to the 12th of their month, or among all later ones.
+    place = F.when(late, F.datediff(day, first) - 12 * (months + 1)).otherwise(12 * months + F.dayofmonth(day) - 1).cast("long")
+    # The days of 2000 to 2099 lie between the others of either kind, from ``start`` on.
+    recent, start, days = year.between(2000, 2099), F.when(late, 44_248).otherwise(28_800), F.when(late, 22_125).otherwise(14_400)
 
-    def sides(long: tuple[int, int], brief: tuple[int, int]) -> list[Column]:
-        return [F.when(short, y).otherwise(x).cast("long") for x, y in zip(long, brief, strict=True)]
+    def of_kind(late_recent: int, late_other: int, early_recent: int, early_other: int) -> Column:
+        return F.when(late & recent, late_recent).when(late, late_other).when(recent, early_recent).otherwise(early_other).cast("long")
+
+    number = F.when(recent, place - start).when(place >= start + days, place - days).otherwise(place)
+    moved = permuted(number, of_kind(125, 12, 120, 200), of_kind(177, 5_531, 120, 216), key, "date")
 
     def before(months: Column) -> Column:
         """How many days after the 12th the first ``months`` months have."""
@@ -264,11 +272,11 @@ def date(value: Column, key: str) -> Column:
         months = F.greatest(*(F.when(before(guess + i) <= n, guess + i) for i in (-1, 0, 1)))
         return _let(months, lambda m: F.date_add(F.add_months(first, m), (n - before(m) + 12).cast("int")))
 
-    since = F.datediff(day, first).cast("long")
-    late = since - 12 * (12 * (year - F.year(first)) + month)
-    new = F.when(month_first, _let(permuted(late, *sides((9, 9_833), (125, 177)), key, "date"), late_day)).otherwise(
-        F.date_add(first, permuted(since, *sides((189, 773), (75, 487)), key, "date").cast("int"))
-    )
+    def early_day(n: Column) -> Column:
+        return F.date_add(F.add_months(first, F.floor(n / 12).cast("int")), (n % 12).cast("int"))
+
+    at = _let(moved, lambda n: F.when(recent, n + start).when(n >= start, n + days).otherwise(n))
+    new = _let(at, lambda n: F.when(late, late_day(n)).otherwise(early_day(n)))
     bare = F.exists(parts, lambda p: F.char_length(p) == 1)
 
     def render(d: Column) -> Column:

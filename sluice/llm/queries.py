@@ -8,6 +8,7 @@ runs easy to compare.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,11 @@ def decontaminated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pseudonymised(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents with pseudonyms for personal data; SLUICE_PSEUDONYM_KEY may name the key."""
-    key = os.environ.get("SLUICE_PSEUDONYM_KEY", "demonstration key")
+    """Documents with pseudonyms for personal data, under the key in SLUICE_PSEUDONYM_KEY.
+
+    Without one a new key is drawn, so nobody can undo the result or link it to another run's.
+    """
+    key = os.environ.get("SLUICE_PSEUDONYM_KEY") or token_hex()
     return pseudonyms.pseudonymise(read_texts(spark, base_dir), key).select("doc.doc_id", "text", "n_replaced")
 
 

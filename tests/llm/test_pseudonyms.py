@@ -121,6 +121,22 @@ def test_dates_keep_their_form_and_stay_linked(spark):
     assert replaced(spark, same) == (same, [0] * len(same))
 
 
+def test_a_day_has_one_pseudonym_in_every_form(spark):
+    for day in (dt.date(2020, 3, 25), dt.date(2020, 3, 5)):
+        forms = ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%d.%m.%Y", "%d/%m/%y"] + ["%m/%d/%Y", "%m/%d/%y"] * (day.day > 12)
+        new, _ = replaced(spark, [day.strftime(form) for form in forms])
+        days = [dt.datetime.strptime(text, form) for text, form in zip(new, forms, strict=True)]
+        assert len({d.replace(year=2000 + d.year % 100) for d in days}) == 1 and days[0].year // 100 == 20
+
+
+def test_days_are_permuted(spark):
+    every = [dt.date(1800, 1, 1) + dt.timedelta(i) for i in range(146_097)]
+    texts = [" ".join(map(str, every[i : i + 1000])) for i in range(0, len(every), 1000)]
+    new, count = replaced(spark, texts)
+    assert sum(count) == len(every)
+    assert sorted(" ".join(new).split()) == list(map(str, every))
+
+
 def test_addresses_in_any_script(spark):
     texts = ["an jörg@bücher.example, ja", "请联系jo@mail.example谢谢", "用户@例子.广告", "иван@почта.рф", "jo@mail.例子.公司"]
     new, count = replaced(spark, texts)
