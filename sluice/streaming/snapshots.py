@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice import schemas
 from sluice.operators.lookup import latest_per_key
 from sluice.streaming.lookup import remembered
 
