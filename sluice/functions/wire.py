@@ -15,19 +15,29 @@ from sluice.functions.evaluation import with_evaluated
 from sluice.schemas import MINUS_ONE_IS_NULL, WIRE
 
 
-def encode(record: str, null_long: int | None = -1) -> Column:
-    """JSON text of a table-form record (``orders``, ``users`` or ``items``) whose
-    columns are in scope.  NULL longs and times become ``null_long``; NULL text and
-    prices become JSON null."""
+def wire_object(record: str, null_long: int | None = -1, within: str | None = None) -> Column:
+    """The wire fields of a table-form record (``orders``, ``users`` or ``items``) whose
+    columns are in scope, or in the struct ``within``.  NULL longs and times become
+    ``null_long``."""
     fields = []
     for column, field, kind in WIRE[record]:
-        c = F.col(column)
+        c = F.col(f"{within}.{column}" if within else column)
         if kind == "time":
             c = F.unix_millis(c)
         if kind in ("long", "time") and null_long is not None:
             c = F.coalesce(c, F.lit(null_long).cast("long"))
         fields.append(c.alias(field))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.struct(*fields)
+
+
+def to_payload(wire: Column) -> Column:
+    """JSON text of a struct, with its NULLs as JSON null."""
+    return F.to_json(wire, {"ignoreNullFields": "false"})
+
+
+def encode(record: str, null_long: int | None = -1) -> Column:
+    """JSON text of a table-form record; see ``wire_object``."""
+    return to_payload(wire_object(record, null_long))
 
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import active_users, customers, dimensions, enrichment, erasure, events, export_sync, ingest, invoices, operations
-from sluice.plans import propensity, recommendations, topics
+from sluice.plans import active_users, baskets, compaction, customers, dimensions, enriched_topic, enrichment, erasure, events
+from sluice.plans import export_sync, forecast, ingest, invoices, operations, propensity, recommendations, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -34,6 +34,9 @@ BATCH_JOBS: dict[str, Job] = {
     "enrich_events_items": enrichment.enrich_events_items,
     "enrich_events_users": enrichment.enrich_events_users,
     "assemble_invoices": invoices.assemble_invoices,
+    "publish_enriched_orders": enriched_topic.publish_enriched_orders,
+    "bought_together": baskets.bought_together,
+    "demand_forecast": forecast.demand_forecast,
     # Dimension changelogs.
     "latest_users": dimensions.latest_users,
     "latest_items": dimensions.latest_items,
@@ -81,6 +84,7 @@ BATCH_JOBS: dict[str, Job] = {
     "decode_rejects": topics.decode_rejects,
     "topic_stats": topics.topic_stats,
     "erase_deleted_users": erasure.erase_deleted_users,
+    "compact_topics": compaction.compact_topics,
     # Operations.
     "hot_keys": operations.hot_keys,
     "dimension_staleness": operations.dimension_staleness,

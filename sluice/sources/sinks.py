@@ -30,3 +30,20 @@ def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
         counted.write.format(fmt).mode("append" if counts else mode).partitionBy("topic").save(path)
         counts[topic] = int(obs.get["n"])
     return {topic: n for topic, n in counts.items() if n}
+
+
+def publish_missing(messages: DataFrame, topic: str, key: str = "source_msg_id") -> int:
+    """Append the ``messages`` whose ``key`` the ``topic`` lacks, and return how many these were.
+
+    The topic is a Parquet folder.  What it holds decides, so a run after one that failed
+    half-way adds the rest, and a run after one that succeeded adds nothing.  One run may
+    write at a time.
+    """
+    spark = messages.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(topic)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        held = spark.read.schema(messages.schema).parquet(topic).select(key)
+        messages = messages.join(held, key, "left_anti")
+    added = Observation()
+    messages.observe(added, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(topic)
+    return int(added.get["n"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.lookup import latest_per_key
@@ -60,12 +60,18 @@ def snapshot_of_state(spark: SparkSession, checkpoint: str, routed: str) -> Snap
     return Snapshot(users, items, last or "1970-01-01 00:00:00")
 
 
-def has_committed(spark: SparkSession, checkpoint: str) -> bool:
-    """Whether a query has finished a batch with ``checkpoint``."""
+def committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
+    """The finished batches that the ``checkpoint`` of a query still knows."""
     Path = spark._jvm.org.apache.hadoop.fs.Path
     commits = Path(f"{checkpoint}/commits")
     files = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.exists(commits) and any(status.getPath().getName().isdigit() for status in files.listStatus(commits))
+    names = [status.getPath().getName() for status in files.listStatus(commits)] if files.exists(commits) else []
+    return sorted(int(name) for name in names if name.isdigit())
+
+
+def has_committed(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query has finished a batch with ``checkpoint``."""
+    return bool(committed_batches(spark, checkpoint))
 
 
 def state_table(spark: SparkSession, checkpoint: str, state_name: str, **options: str) -> DataFrame:
@@ -84,3 +90,20 @@ def read_state(spark: SparkSession, checkpoint: str, state_name: str) -> DataFra
     return state_table(spark, checkpoint, state_name).select(
         F.col("key.key").alias("id"), F.col("value.held.msg_id").alias("msg_id")
     ).distinct()
+
+
+def state_changes(spark: SparkSession, checkpoint: str, state_name: str) -> DataFrame:
+    """When the lookup ``state_name`` learned of each record that a batch left it with.
+
+    One row for each batch after which a key holds another record than before: ``batch``,
+    ``id``, ``msg_id`` and ``publish_time`` of the record, and ``previous_msg_id`` (NULL for
+    the first).  Only the checkpoint is read; it has the changes of the batches that
+    ``spark.sql.streaming.minBatchesToRetain`` keeps.
+    """
+    first = committed_batches(spark, checkpoint)[0]
+    feed = state_table(spark, checkpoint, state_name, readChangeFeed="true", changeStartBatchId=str(first))
+    held = feed.where(F.col("change_type") == "update").select(
+        F.col("batch_id").alias("batch"), F.col("key.key").alias("id"), "value.held.msg_id", "value.held.publish_time"
+    ).distinct()  # a hot key is held by several groups
+    before = F.lag("msg_id").over(Window.partitionBy("id").orderBy("batch"))
+    return held.withColumn("previous_msg_id", before).where(~F.col("msg_id").eqNullSafe(F.col("previous_msg_id")))
