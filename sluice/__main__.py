@@ -29,6 +29,7 @@ foretell purchases; ``demand_forecast`` does the same for the units of the comin
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ from sluice.session import configure
 from sluice.sources import tables
 from sluice.sources.csv_files import LAYOUTS, layouts_with_names_at
 from sluice.sources.sinks import write_by_status, write_messages
+from sluice.streaming.batch_counts import counting_batches
 from sluice.streaming.conversion import start_conversion
 from sluice.streaming.csv_folder import file_report, start_loading
 from sluice.streaming.enrichment import await_all, start_enrichment, start_topic_enrichment
@@ -61,10 +63,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         "options": source_options(args),
         "hot": HotKeys(tuple(args.hot_users), tuple(args.hot_items)),
     }
-    if args.job == "stream":
-        await_all([start_enrichment(spark, args.input, args.output, args.checkpoint, snapshot=args.snapshot, **common)])
-    else:
-        await_all(start_topic_enrichment(spark, args.input, args.output, args.checkpoint, **common))
+    with counting_batches(spark, args.batch_counts) if args.batch_counts else nullcontext():
+        if args.job == "stream":
+            await_all([start_enrichment(spark, args.input, args.output, args.checkpoint, snapshot=args.snapshot, **common)])
+        else:
+            await_all(start_topic_enrichment(spark, args.input, args.output, args.checkpoint, **common))
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,6 +157,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--mode", default="errorifexists")
     parser.add_argument("--checkpoint", help="streams and load-csv: where the query keeps its state; snapshot: the state to read, with the stream's output as input")
     parser.add_argument("--orders-from", help="streams: pass over orders published up to this UTC time")
+    parser.add_argument("--batch-counts", help="stream, stream-topics: table to which each batch adds its counts")
     parser.add_argument("--snapshot", help="stream: stored users and items to start from")
     parser.add_argument("--until", help="snapshot: the UTC time whose users and items to store")
     parser.add_argument("--hot-users", type=int, nargs="*", default=[], help="streams: users with a large share of the orders")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice import schemas
 from sluice.operators.routing import ENRICHED, with_status
 from sluice.sources.topics import as_messages
+from sluice.streaming.batch_counts import with_counts
 from sluice.streaming.jobs import decoded_stream, rejected_stream, start_file_sink
 from sluice.streaming.lookup import HotKeys, remembered, stream_lookup
 from sluice.streaming.snapshots import ITEM_STATE, USER_STATE, Snapshot, has_committed
@@ -72,7 +73,7 @@ def start_routed(
     ``hot`` is what ``routed_stream`` was given; a restart with another value is refused."""
     hot.keep_with(routed.sparkSession, checkpoint)
     writer = (
-        routed.writeStream.format("parquet")
+        with_counts(routed).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("status")
         .outputMode("append")

@@ -3,6 +3,7 @@ test), in batch and as a stream cut into four drops with a restart after each.""
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from sluice import schemas
 from sluice.__main__ import main
+from sluice.operators.routing import STATUSES
 from sluice.plans.enrichment import route
 from sluice.session import configure
 from sluice.sources.topics import as_messages
+from sluice.streaming.batch_counts import batch_counts
 from sluice.streaming.enrichment import await_all, routed_stream, start_enrichment, start_routed
 from sluice.streaming.lookup import HotKeys, frequent_keys
 from sluice.streaming.snapshots import read_state
@@ -91,9 +94,14 @@ def test_stream_command_starts_at_a_position_and_refuses_other_groups(spark, scr
     source, sink, ckpt = (os.path.join(scratch_dir, name) for name in ("in", "routed", "checkpoint"))
     for name, df in zip(("order_lines", "user_updates", "item_updates"), frames(spark), strict=True):
         df.write.parquet(os.path.join(source, name))
-    main(["stream", "--input", source, "--output", sink, "--checkpoint", ckpt, "--orders-from", str(at(10)), "--available-now"])
+    main(["stream", "--input", source, "--output", sink, "--checkpoint", ckpt, "--orders-from", str(at(10)), "--available-now",
+          "--batch-counts", os.path.join(scratch_dir, "counts")])
     got = summary(spark.read.parquet(sink).collect())
     assert got == {k: {EXPECTED[k]} for k in (5, 6, 7, 8, 9)}
+    counts = batch_counts(spark, os.path.join(scratch_dir, "counts")).collect()
+    written = Counter(r.status for r in spark.read.parquet(sink).collect())
+    assert {s: sum(r[s] for r in counts) for s in STATUSES} == {s: written[s] for s in STATUSES}
+    assert len({r.batch for r in counts}) == len(counts) and not any(r.dropped_late for r in counts)
     with pytest.raises(ValueError, match="can't go on"):
         start_enrichment(spark, source, sink, ckpt, hot=HotKeys(users=(1,)))
 
