@@ -1,52 +1,32 @@
-"""Gap-based sessions per key, balanced for hot keys.
+"""Gap-based sessions per key.
 
-An event opens a new session when the previous event of its key (in time order) is
-more than ``gap`` earlier; events exactly ``gap`` apart share a session.  Both steps,
-"previous event time" and "start of my session", are ordered scans per key
-(``sluice.operators.scan.carry_last``), so a key with most of the events is still
-spread over many tasks.  The caller groups by ``(key, session_start)``.
+Events in one slot of time no longer than the gap always share a session, so they are
+added up first, already before the shuffle.  What is left of a key is one row for each slot
+in which it was active, some 17,000 a year at a gap of half an hour however busy the key is.
+Only these rows are put in order to find where sessions begin.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import (
-    DEFAULT_BUCKET_SECONDS, MAX_BUCKET_ROWS, carry_last, split_hot_buckets, time_bucket,
-)
 
-_ORDER = "__ss_order"
-_BUCKET = "__ss_bucket"
-_TIME = "__ss_time"
-_PREV = "__ss_prev"
-_START = "__ss_start"
+def sessions(events: DataFrame, key: str, time: str, gap_seconds: int, counts: dict[str, Column]) -> DataFrame:
+    """``(key, session_start, last_event, *counts)``: one row per session.
 
-
-def sessionize(
-    events: DataFrame,
-    key: str,
-    time: str,
-    tiebreak: str,
-    gap_seconds: int,
-    out: str = "session_start",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-) -> DataFrame:
-    """Add ``out``, the time of the first event of each event's session.
-
-    Events whose key is NULL are dropped: they belong to no one's session.
+    A session ends when the next event of its key is more than ``gap_seconds`` later;
+    events exactly that far apart share one.  ``counts`` names conditions and gives the
+    number of the session's events that meet each.  Events whose key is NULL belong to no
+    one's session and are dropped.
     """
-    e = (
-        events.where(F.col(key).isNotNull())
-        .withColumn(_ORDER, F.struct(F.col(time).alias("t"), F.col(tiebreak).alias("tb")))
-        .withColumn(_BUCKET, time_bucket(F.col(time), bucket_seconds))
-        .withColumn(_TIME, F.col(time))
+    gap, at = gap_seconds * 1_000_000, F.unix_micros(time)
+    slots = events.where(F.col(key).isNotNull()).groupBy(key, (at - F.pmod(at, F.lit(gap))).alias("slot")).agg(
+        F.min(time).alias("first"), F.max(time).alias("last"), *(F.count_if(c).alias(name) for name, c in counts.items())
     )
-    e = split_hot_buckets(e, [key], _BUCKET, F.unix_micros(time), max_bucket_rows)
-    e = carry_last(e, [key], _BUCKET, _ORDER, _TIME, _PREV, inclusive=False)
-    gap_us = gap_seconds * 1_000_000
-    opens = F.col(_PREV).isNull() | ((F.unix_micros(time) - F.unix_micros(_PREV)) > gap_us)
-    e = e.withColumn(_START, F.when(opens, F.col(time)))
-    e = carry_last(e, [key], _BUCKET, _ORDER, _START, out, inclusive=True)
-    return e.drop(_ORDER, _BUCKET, _TIME, _PREV, _START)
+    in_order = Window.partitionBy(key).orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    opened = slots.withColumn("opens", F.coalesce(pause > gap, F.lit(True)).cast("long"))
+    return opened.withColumn("session", F.sum("opens").over(in_order)).groupBy(key, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("last_event"), *(F.sum(name).alias(name) for name in counts)
+    ).drop("session")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.dedupe import drop_redeliveries, drop_redeliveries_once
+from sluice.operators.dedupe import drop_redeliveries
 from sluice.operators.intervals import interval_join
-from sluice.operators.sessions import sessionize
+from sluice.operators.sessions import sessions
 from sluice.sources import tables
 
 VIEW, CART, REMOVE, PURCHASE = "view", "cart", "remove_from_cart", "purchase"
@@ -55,14 +55,13 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user activity sessions, split by more than 30 minutes of inactivity."""
-    raw = tables.shop_events(spark, base_dir).select("msg_id", "user_id", "event_time", "event_type")
-    events = drop_redeliveries_once(raw.where(F.col("user_id").isNotNull()))
-    tagged = sessionize(events, "user_id", "event_time", "msg_id", SESSION_GAP_SECONDS)
-    return tagged.groupBy("user_id", "session_start").agg(
-        (F.max("event_time") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_type") == PURCHASE, 1)).alias("purchases"),
+    events = drop_redeliveries(tables.shop_events(spark, base_dir).where("user_id IS NOT NULL"))
+    found = sessions(
+        events, "user_id", "event_time", SESSION_GAP_SECONDS,
+        {"events": F.lit(True), "purchases": F.col("event_type") == PURCHASE},
     )
+    end = F.col("last_event") + F.expr(f"INTERVAL {SESSION_GAP_SECONDS} SECONDS")
+    return found.select("user_id", "session_start", end.alias("session_end"), "events", "purchases")
 
 
 def _typed(events: DataFrame, event_type: str, prefix: str) -> DataFrame:

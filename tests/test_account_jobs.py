@@ -86,6 +86,30 @@ def test_recommendations_beat_chance(spark, data_root):
     rates = recommendations.hit_rates(events).first()
     chance = recommendations.LIST_LENGTH / events.select("product_id").distinct().count()
     assert rates.purchases >= 100 and rates.model > 5 * chance
+    assert rates.model >= rates.popular
+
+
+def test_habits_count_as_much_as_they_foretell(spark):
+    """Made-up shoppers: some buy what they looked at weeks before, the others what is popular."""
+
+    def events(returning):
+        rows = []
+        for user in range(60):
+            rows += [(user, 100 + 7 * user + i, 1 + user % 3, "view", 1) for i in range(2)]
+            rows += [(1000 + user, user % 5, 1 + user % 5 % 3, "purchase", 2)]
+            rows.append((user, 100 + 7 * user if returning else user % 5, 1 + user % 3 if returning else 1 + user % 5 % 3, "purchase", 28))
+        return spark.createDataFrame(rows, "user_id long, product_id long, category_id long, event_type string, day int") \
+            .withColumn("event_time", F.expr("timestamp_seconds(day * 86400)"))
+
+    assert recommendations.fit(events(True)).returning > 0.8
+    assert recommendations.fit(events(False)).returning < 0.05
+
+
+def test_heavy_buyers_get_the_same_lists(spark, sf_small, monkeypatch):
+    model = recommendations.fit(distinct_events(spark, sf_small))
+    want = sorted(map(tuple, recommendations.recommend(model).collect()))
+    monkeypatch.setattr(recommendations, "READY", 0)
+    assert sorted(map(tuple, recommendations.recommend(model).collect())) == want
 
 
 def test_every_user_gets_ten_unbought_products(spark, sf_mid):

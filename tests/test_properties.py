@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluice.operators import blocks
 from sluice.operators.blocks import block_lookup
 from sluice.operators.lookup import asof_lookup
-from sluice.operators.sessions import sessionize
+from sluice.operators import sessions as session_windows
 
 T0 = dt.datetime(2024, 5, 1)
 FACTS = "fid long, k long, t timestamp"
@@ -98,9 +98,15 @@ def test_sessions_agree_with_a_sequential_pass(spark, events, gap):
     df = spark.createDataFrame(
         [(i, u, T0 + dt.timedelta(seconds=t)) for i, (u, t) in enumerate(events)],
         "eid long, u long, t timestamp")
-    got = sessionize(df, "u", "t", "eid", gap, bucket_seconds=5, max_bucket_rows=2)
-    result = {r["eid"]: int((r["session_start"] - T0).total_seconds()) for r in got.collect()}
-    assert result == sessions(events, gap)
+    got = session_windows.sessions(df, "u", "t", gap, {"n": F.lit(True), "even": F.col("eid") % 2 == 0})
+    want = {}
+    for eid, start in sessions(events, gap).items():
+        user, time = events[eid]
+        last, n, even = want.get((user, start), (0, 0, 0))
+        want[user, start] = max(last, time), n + 1, even + (eid % 2 == 0)
+    seconds = lambda t: int((t - T0).total_seconds())
+    result = {(r.u, seconds(r.session_start)): (seconds(r.last_event), r.n, r.even) for r in got.collect()}
+    assert result == want
 
 
 def test_rows_of_a_hot_key_meet_in_many_blocks(spark, monkeypatch):
