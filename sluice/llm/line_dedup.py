@@ -6,8 +6,8 @@ are new to all of them become a run of their own.  When a level holds ``fanout``
 they are compacted into one run of the next level, so a batch meets few runs and a
 line is rewritten about log(batches) times.
 
-Runs are bucketed by line hash.  A batch is therefore shuffled once to meet all runs,
-and the runs themselves, which grow with the corpus, are not shuffled.
+Runs are bucketed and sorted by line hash.  A batch is shuffled and sorted once to meet all
+runs, and the runs themselves, which grow with the corpus, are read as they lie.
 """
 
 from __future__ import annotations
@@ -30,43 +30,74 @@ class LineRuns:
     """The owners of all lines seen so far, as levels of runs ``(h1, h2, id)`` in ``folder``.
 
     The earliest batch that holds a line owns it and, within the batch, the smallest id.
-    Compaction leaves the runs that it merged in place for jobs still reading them.
+    Compaction leaves the runs that it merged in place for jobs still reading them.  The
+    folder also lists the runs of each level, so ``reopen`` goes on where a session stopped.
+    Call ``close`` at the end: it removes the runs from the catalogue, not from the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 3, buckets: int | None = None):
         self.spark, self.folder, self.fanout = spark, folder, fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[DataFrame]] = []
+        self.levels: list[list[str]] = []
+        self.version, self.tables = 0, []
+        # A bucket is one sorted file, but Spark relies on that only where it is told to.
+        spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, folder: str) -> LineRuns:
+        """The runs that an earlier session left in ``folder``."""
+        saved = spark.read.parquet(f"{folder}/levels").orderBy(F.desc("version")).first()
+        runs = cls(spark, folder, saved.fanout, saved.buckets)
+        runs.levels, runs.version = [list(level) for level in saved.levels], saved.version
+        for name in (name for level in runs.levels for name in level):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} (h1 BIGINT, h2 BIGINT, id BIGINT) USING parquet "
+                f"CLUSTERED BY (h1, h2) SORTED BY (h1, h2) INTO {runs.buckets} BUCKETS LOCATION '{folder}/{name}'"
+            )
+            runs.tables.append(name)
+        return runs
+
+    def close(self) -> None:
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.tables = []
 
     def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
+        return [self.spark.table(name) for level in self.levels for name in level]
 
-    def _write(self, owners: DataFrame) -> DataFrame:
+    def _write(self, owners: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
         (
             owners.repartition(self.buckets, *HASH)
             .write.bucketBy(self.buckets, *HASH).sortBy(*HASH)
             .option("path", f"{self.folder}/{name}").saveAsTable(name)
         )
-        return self.spark.table(name)
+        self.tables.append(name)
+        return name
 
     def add(self, lines: DataFrame) -> None:
         """Record the owners of those ``lines`` ``(h1, h2, id)`` that no run holds yet."""
         owners = lines.groupBy(*HASH).agg(F.min("id").alias("id"))
-        new = reduce(lambda rest, run: rest.join(run, HASH, "left_anti"), self.runs(), owners)
+        new = reduce(lambda rest, run: rest.join(run.hint("merge"), HASH, "left_anti"), self.runs(), owners)
         self._put(self._write(new), 0)
+        self.version += 1
+        self.spark.createDataFrame(
+            [(self.version, self.fanout, self.buckets, self.levels)], "version int, fanout int, buckets int, levels array<array<string>>"
+        ).coalesce(1).write.mode("append").parquet(f"{self.folder}/levels")
 
-    def _put(self, run: DataFrame, level: int) -> None:
+    def _put(self, run: str, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(run)
         if len(self.levels[level]) == self.fanout:
-            merged = reduce(DataFrame.unionByName, self.levels[level])
+            merged = reduce(DataFrame.unionByName, map(self.spark.table, self.levels[level]))
             self.levels[level] = []
             self._put(self._write(merged), level + 1)
 
     def owners(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.runs())
+        """All runs as one table, which outlives ``close``."""
+        paths = [f"{self.folder}/{name}" for level in self.levels for name in level]
+        return self.spark.read.schema("h1 long, h2 long, id long").parquet(*paths)
 
 
 def keyed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -105,10 +136,12 @@ def dedup_lines(docs: DataFrame, batches: int = 4, fanout: int = 3, min_length:
     runs = LineRuns(spark, folder, fanout)
     for i in range(batches):
         runs.add(lines.where(F.col("batch") == i))
+    owners = runs.owners()
+    runs.close()
     # The id is part of the join key, so a line that a third of all documents share is
-    # spread over as many tasks as its documents.
+    # spread over as many tasks as its documents.  For that the owners are shuffled, once.
     dropped = (
-        lines.join(runs.owners(), [*HASH, "id"], "left_anti")
+        lines.join(owners, [*HASH, "id"], "left_anti")
         .groupBy("id", "copy").agg(F.collect_set("pos").alias("dropped"))
     )
     split = F.split("text", "\n", -1)

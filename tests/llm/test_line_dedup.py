@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from sluice.llm.line_dedup import LineRuns, dedup_lines
 
 from .conftest import rows_of
@@ -42,13 +44,39 @@ def test_runs_are_compacted_and_keep_first_owners(spark, scratch_dir):
     assert sorted(map(tuple, runs.owners().collect())) == [(1, 1, 5), (2, 2, 5), (3, 3, 7), (4, 4, 1)]
 
 
-def test_runs_are_not_shuffled_when_a_batch_meets_them(spark, scratch_dir):
+def test_runs_are_read_as_they_lie_when_a_batch_meets_them(spark, scratch_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         runs = LineRuns(spark, scratch_dir)
-        runs.add(spark.range(100).selectExpr("id AS h1", "id AS h2", "id"))
-        batch = spark.range(50, 150).selectExpr("id AS h1", "id AS h2", "id").repartition("h1", "h2")
-        plan = batch.join(runs.runs()[0], ["h1", "h2"], "left_anti")._jdf.queryExecution().executedPlan().toString()
-        assert "Bucketed: true" in plan
+        for start in (0, 100):
+            runs.add(spark.range(start, start + 100).selectExpr("id AS h1", "id AS h2", "id"))
+        batch = spark.range(50, 250).selectExpr("id AS h1", "id AS h2", "id").groupBy("h1", "h2").agg(F.min("id").alias("id"))
+        for run in runs.runs():
+            batch = batch.join(run.hint("merge"), ["h1", "h2"], "left_anti")
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Bucketed: true") == 2 and plan.count("SortMergeJoin") == 2
+        assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1  # those of the batch
+        assert batch.count() == 50
+        runs.close()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_later_session_goes_on_with_the_runs(spark, scratch_dir):
+    first = LineRuns(spark, scratch_dir, fanout=3, buckets=4)
+    first.add(spark.createDataFrame([(1, 1, 5), (2, 2, 5)], "h1 long, h2 long, id long"))
+    first.add(spark.createDataFrame([(3, 3, 6)], "h1 long, h2 long, id long"))
+    first.close()
+    assert not [t.name for t in spark.catalog.listTables() if t.name in sum(first.levels, [])]
+    later = LineRuns.reopen(spark, scratch_dir)
+    later.add(spark.createDataFrame([(2, 2, 1), (4, 4, 7)], "h1 long, h2 long, id long"))
+    assert [len(level) for level in later.levels] == [0, 1]
+    assert sorted(map(tuple, later.owners().collect())) == [(1, 1, 5), (2, 2, 5), (3, 3, 6), (4, 4, 7)]
+    later.close()
+
+
+def test_very_long_text(spark):
+    line = "a line that comes again and again"
+    docs = spark.createDataFrame([(1, f"{line}\n" * 200_000), (2, f"{line}\nsomething else here")], "doc_id long, text string")
+    got = {r.doc.doc_id: (len(r.text), r.n_lines, r.n_dropped) for r in dedup_lines(docs).collect()}
+    assert got == {1: (200_000 * (len(line) + 1), 200_001, 0), 2: (len("something else here"), 2, 1)}
