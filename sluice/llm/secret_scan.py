@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from sluice.llm.text import lower_ascii
+from sluice.session import ensure_checkpoint_dir
 
 #: In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -67,7 +68,7 @@ def _walks(rows: tuple[str, ...]) -> set[str]:
 
 
 WALKS = _walks(KEYBOARD)
-#: Lengths of the words that are learned, and how many.
+#: Lengths of the words that are learned, and how many there are at most.
 WORD_LENGTHS, VOCABULARY = (3, 15), 20_000
 
 
@@ -80,10 +81,12 @@ RANKS = word_ranks(())
 
 
 def learn_words(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The ``size`` words a-z that are most frequent in all texts, the most frequent first."""
+    """The words a-z that make up ``1 / size`` of all texts or more, so ``size`` at most; the most frequent first."""
+    ensure_checkpoint_dir(docs.sparkSession)
     words = docs.select(F.explode(F.split(lower_ascii(F.col("text")), "[^a-z]+", -1)).alias("word"))
-    counts = words.where(F.length("word").between(*WORD_LENGTHS)).groupBy("word").count()
-    return [row.word for row in counts.where("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = words.where(F.length("word").between(*WORD_LENGTHS)).groupBy("word").count().where("count > 1").checkpoint()
+    least = (counts.agg(F.sum("count").alias("n")).first().n or 0) / size
+    return [row.word for row in sorted(counts.where(F.col("count") >= least).collect(), key=lambda row: (-row[1], row.word))]
 
 
 def brute_force(char: str) -> float:
