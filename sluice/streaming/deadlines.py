@@ -28,30 +28,33 @@ LINES = (
 FOUND_COLUMNS = ["msg_id", "invoice_id", "line_item_id", "user_id", "item_id", "publish_time", "deadline", "user", "item"]
 
 
-def wait_step(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, step: int, wait: str = "7 days") -> None:
+def wait_step(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, step: int, wait: str | None = "7 days") -> None:
     """Decide the orders of one step and those that still wait from earlier ones.
 
     An order gets the record current at its arrival, or else the first to arrive within
-    ``wait``; a record arriving at the deadline counts.  A null key finds nothing.
+    ``wait``, or at any time if that is None; a record arriving at the deadline counts.  A
+    null key finds nothing.
     """
     spark = orders.sparkSession
-    found = orders.withColumn("deadline", F.col("publish_time") + F.expr(f"INTERVAL {wait}"))
+    deadline = F.lit(None).cast("timestamp") if wait is None else F.col("publish_time") + F.expr(f"INTERVAL {wait}")
+    found = orders.withColumn("deadline", deadline)
     changed = {"user": (USERS, users), "item": (ITEMS, items)}
     for name, (table, changes) in changed.items():
         found = asof_lookup(
             found, known_by(changes, f"{out}/{table}", step), fact_key=f"{name}_id", dim_key="id", fields=["msg_id", "publish_time"],
-            name=name, counted=orders,
+            name=name, strategy="blocks", counted=orders,
         )
     if step:
         found = found.select(FOUND_COLUMNS).unionByName(still_waiting(spark, out, step - 1).select(FOUND_COLUMNS))
     for name, (_, changes) in changed.items():
         # An order without a record has had none of its key before, so the first one now is the first of all.
         first = changes.groupBy(F.col("id").alias(f"{name}_id")).agg(F.min(F.struct("publish_time", "msg_id")).alias("first"))
-        in_time = F.when(F.col("first.publish_time") <= F.col("deadline"), F.struct("first.msg_id", "first.publish_time"))
+        before_deadline = F.col("first").isNotNull() if wait is None else F.col("first.publish_time") <= F.col("deadline")
+        in_time = F.when(before_deadline, F.struct("first.msg_id", "first.publish_time"))
         found = found.join(first, f"{name}_id", "left").withColumn(name, F.coalesce(name, in_time)).drop("first")
     times = [rows.select("publish_time") for rows in (orders, users, items)]
     now = times[0].union(times[1]).union(times[2]).agg(F.max("publish_time")).first()[0]
-    open_still = F.lit(True) if now is None else F.col("deadline") > F.lit(now)
+    open_still = F.lit(True) if now is None or wait is None else F.col("deadline") > F.lit(now)
     outcome = status(F.col("user"), F.col("item"))
     decided = found.withColumn("status", F.when((outcome != ENRICHED) & open_still, WAITING).otherwise(outcome)).withColumn(
         "decided_at",

@@ -1,103 +1,46 @@
 """Streaming enrichment that holds an order until its user and its item have arrived.
 
-The user and the item of an order are looked up independently; each lookup keeps the order
-until the key has a record.  A third step, keyed by message, holds the order with what has
-been found and emits it when both records are there.  Its state is therefore the table of
-orders still waiting.
+The user and the item of an order are looked up independently.  An order that lacks one stays
+in the output of its micro-batch as waiting, with what was found, and the next takes it up
+again: the steps of ``sluice.streaming.deadlines``, without a deadline.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StreamingQuery
 
-from sluice.streaming.lookup import HotKeys, stream_lookup
-from sluice.streaming.snapshots import state_table
+from sluice.streaming.deadlines import decided_orders, still_waiting, wait_step
+from sluice.streaming.stepwise import start_steps
 
-PENDING = "pending_order"
-ORDER, USER, ITEM = 0, 1, 2
-FOUND = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("publish_time", T.TimestampType())])
-LINE = T.StructType([
-    T.StructField("invoice_id", T.LongType()), T.StructField("line_item_id", T.LongType()), T.StructField("publish_time", T.TimestampType()),
-])
-#: The parts of one message, and how many of each have come without being emitted: a
-#: message that was delivered n times comes out n times.
-PARTS = T.StructType([
-    T.StructField("line", LINE), T.StructField("user", FOUND), T.StructField("item", FOUND),
-    T.StructField("lines", T.IntegerType()), T.StructField("users", T.IntegerType()), T.StructField("items", T.IntegerType()),
-])
 
+def start_waiting(
+    orders: DataFrame, users: DataFrame, items: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+) -> StreamingQuery:
+    """Enrich three streams into ``out``.
 
-class CollectParts(StatefulProcessor):
-    """Emits a message's order line once its user and item are known."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pending = handle.getValueState(PENDING, PARTS)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = self.pending.get()
-        # The state takes nested records as plain tuples.
-        parts = [part and tuple(part) for part in stored[:3]] if stored is not None else [None] * 3
-        counts = list(stored[3:]) if stored is not None else [0] * 3
-        for r in rows:
-            parts[r["part"]] = r["line"] if r["part"] == ORDER else r["found"]
-            counts[r["part"]] += 1
-        ready = min(counts)
-        for _ in range(ready):
-            yield Row(msg_id=key[0], line=parts[ORDER], user=parts[USER], item=parts[ITEM])
-        counts = [n - ready for n in counts]
-        if any(counts):
-            self.pending.update((*parts, *counts))
-        elif stored is not None:
-            self.pending.clear()
-
-    def close(self) -> None:
-        pass
-
-
-def complete_orders(orders: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys = HotKeys()) -> DataFrame:
-    """``(msg_id, invoice_id, line_item_id, status, user_msg_id, item_msg_id, ready_at)`` of each
-    order as soon as its user and item are there.
-
-    Each is the record current when the order arrived, or else the first to arrive later.
+    An order gets the records current when it arrived, or else the first to arrive later.
     There is no time limit, and a record once attached is never replaced.
     """
-    line = F.struct("invoice_id", "line_item_id", "publish_time")
+    return start_steps(orders, users, items, out, checkpoint, available_now=available_now, work=partial(wait_step, wait=None))
 
-    def found(records: DataFrame, key: str, name: str, part: int, hot_keys: tuple[int, ...]) -> DataFrame:
-        looked = stream_lookup(
-            orders.select("msg_id", "publish_time", key), records, fact_key=key, fields=["msg_id", "publish_time"], name=name,
-            state_name=f"first_{name}", hot_keys=hot_keys, salts=hot.salts, wait=True,
-        )
-        return looked.select("msg_id", F.lit(part).alias("part"), F.lit(None).cast(LINE).alias("line"), F.col(name).alias("found"))
 
-    parts = (
-        orders.select("msg_id", F.lit(ORDER).alias("part"), line.alias("line"), F.lit(None).cast(FOUND).alias("found"))
-        .unionByName(found(users, "user_id", "user", USER, hot.users))
-        .unionByName(found(items, "item_id", "item", ITEM, hot.items))
-    )
-    shape = T.StructType([
-        T.StructField("msg_id", T.LongType()), T.StructField("line", LINE), T.StructField("user", FOUND), T.StructField("item", FOUND),
-    ])
-    done = parts.groupBy("msg_id").transformWithState(CollectParts(), shape, "Append", "None")
-    return done.select(
-        "msg_id", "line.invoice_id", "line.line_item_id", F.lit("enriched").alias("status"),
-        F.col("user.msg_id").alias("user_msg_id"), F.col("item.msg_id").alias("item_msg_id"),
-        F.greatest("line.publish_time", "user.publish_time", "item.publish_time").alias("ready_at"),
+def _shaped(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        "msg_id", "invoice_id", "line_item_id", "status", F.col("user.msg_id").alias("user_msg_id"),
+        F.col("item.msg_id").alias("item_msg_id"), F.col("decided_at").alias("ready_at"),
     )
 
 
-def waiting_orders(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The orders that a stopped query still holds, with the record found so far, in the
-    columns of ``complete_orders``."""
-    held = state_table(spark, checkpoint, PENDING).select(F.col("key.msg_id").alias("msg_id"), "value.*")
-    return held.where("lines > 0").select(
-        "msg_id", "line.invoice_id", "line.line_item_id", F.lit("waiting").alias("status"),
-        F.when(F.col("users") > 0, F.col("user.msg_id")).alias("user_msg_id"),
-        F.when(F.col("items") > 0, F.col("item.msg_id")).alias("item_msg_id"),
-        F.lit(None).cast("timestamp").alias("ready_at"), F.explode(F.sequence(F.lit(1), "lines")).alias("copy"),
-    ).drop("copy")
+def complete_orders(spark: SparkSession, out: str) -> DataFrame:
+    """``(msg_id, invoice_id, line_item_id, status, user_msg_id, item_msg_id, ready_at)`` of each
+    order whose user and item are there."""
+    return _shaped(decided_orders(spark, out))
+
+
+def waiting_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The orders that still wait, with the record found so far, in the columns of ``complete_orders``."""
+    return _shaped(still_waiting(spark, out))

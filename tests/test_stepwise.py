@@ -9,7 +9,7 @@ from sluice.operators.lookup import latest_per_key
 from sluice.plans.enrichment import route
 from sluice.sources.tables import topic_messages
 from sluice.sources.topics import decode_rejects, read_topic
-from sluice.streaming import current_table, deadlines, stepwise
+from sluice.streaming import current_table, deadlines, stepwise, waiting
 
 from .helpers import spark_rows
 from .test_streaming import DROPS, EXPECTED, at, frames, summary
@@ -64,3 +64,16 @@ def test_orders_wait_until_their_deadline(spark, scratch_dir):
     assert decided.pop(2) == ("enriched", at(4))
     assert {line: status for line, (status, _) in decided.items()} == dict.fromkeys(range(3, 8), "enriched")
     assert {r.line_item_id for r in deadlines.still_waiting(spark, scratch_dir).collect()} == {8, 9}
+
+
+def test_orders_wait_without_a_deadline(spark, scratch_dir):
+    names, out = ("orders", "users", "items"), os.path.join(scratch_dir, "out")
+    for lo, hi in DROPS:
+        for name, df in zip(names, frames(spark), strict=True):
+            df.where(F.col("publish_time").between(F.lit(at(lo)), F.lit(at(hi)))).write.mode("append").parquet(f"{scratch_dir}/{name}")
+        streams = [spark.readStream.schema(df.schema).parquet(f"{scratch_dir}/{name}") for name, df in zip(names, frames(spark), strict=True)]
+        waiting.start_waiting(*streams, out, f"{scratch_dir}/checkpoint", available_now=True).awaitTermination()
+    ready = {r.line_item_id: (r.user_msg_id, r.item_msg_id, r.ready_at) for r in waiting.complete_orders(spark, out).collect()}
+    assert ready.keys() == set(range(1, 8)) and ready[1] == (1, 1, at(4))
+    held = {r.line_item_id: (r.status, r.user_msg_id, r.item_msg_id) for r in waiting.waiting_orders(spark, out).collect()}
+    assert held == {8: ("waiting", None, 2), 9: ("waiting", 2, None)}
