@@ -9,7 +9,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import (
     QueryIdleEvent, QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent, StreamingQueryListener,
@@ -18,13 +18,23 @@ from pyspark.sql.streaming.listener import (
 from sluice.operators.routing import STATUSES
 from sluice.streaming.versions import read_batches, write_version
 
-OBSERVED = "orders_by_status"
 COUNTS_DDL = f"batch long, started timestamp, read long, {', '.join(f'{s} long' for s in STATUSES)}, dropped_late long, seconds double"
 
 
-def with_counts(routed: DataFrame) -> DataFrame:
-    """``routed`` orders whose query reports how many have each status."""
-    return routed.observe(OBSERVED, *(F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES))
+#: Counts of batches that Spark has not reported yet, by query and batch; filled while someone listens.
+unreported: dict[tuple[str, int], dict[str, int]] = {}
+listeners: list[BatchCounts] = []
+
+
+def with_counts(routed: DataFrame, counts: Observation) -> DataFrame:
+    """``routed`` orders; ``counts`` gets how many have each status once they are written."""
+    return routed.observe(counts, *(F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES))
+
+
+def report_counts(spark: SparkSession, batch: int, counts: dict[str, int]) -> None:
+    """Keep the counts of a micro-batch, from within its work, until Spark reports that it has ended."""
+    if listeners:
+        unreported[spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch] = counts
 
 
 class BatchCounts(StreamingQueryListener):
@@ -47,7 +57,7 @@ class BatchCounts(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         done = event.progress
-        counts = done.observedMetrics.get(OBSERVED)
+        counts = unreported.get((str(done.id), done.batchId))
         if counts is None:
             return
         dropped = sum(operator.numRowsDroppedByWatermark for operator in done.stateOperators)
@@ -70,11 +80,15 @@ def counting_batches(spark: SparkSession, table: str) -> Iterator[None]:
     """Count the batches of an enrichment that starts and ends inside the ``with`` block."""
     listener = BatchCounts(spark, table)
     spark.streams.addListener(listener)
+    listeners.append(listener)
     try:
         yield
     finally:
         listener.all_reported.wait(timeout=60)  # reports come a little after the query has ended
         spark.streams.removeListener(listener)
+        listeners.remove(listener)
+        if not listeners:
+            unreported.clear()
 
 
 def batch_counts(spark: SparkSession, table: str) -> DataFrame:

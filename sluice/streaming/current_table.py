@@ -9,6 +9,7 @@ what is merged, so a batch that runs again after a failure does the same work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators.lookup import latest_per_key
 from sluice.streaming.versions import versions, write_version
@@ -52,3 +53,10 @@ def read_current(spark: SparkSession, path: str, before: int | None = None, key:
     """The current table after all batches, or after those before ``before``; None if there are none."""
     end = max(versions(spark, f"{path}/level-0"), default=-1) + 1 if before is None else before
     return read_tables(spark, covering(spark, path, 0, end), key) if end else None
+
+
+def read_changes(spark: SparkSession, path: str, before: int) -> DataFrame:
+    """The rows that each batch before ``before`` added, one for each key it changed, with its number as ``batch``."""
+    tables = [table for batch, table in versions(spark, f"{path}/level-0").items() if batch < before]
+    rows = spark.read.option("basePath", f"{path}/level-0").parquet(*tables)
+    return rows.withColumn("batch", F.split("v", "-")[0].cast("long")).drop("v")

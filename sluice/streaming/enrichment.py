@@ -1,25 +1,33 @@
 """Streaming order enrichment: the orders stream looked up against the users and
 items changelog streams, routed by status to durable destinations.
 
-The whole chain (union with users, keyed lookup, union with items, keyed lookup,
-status, one file sink partitioned by status) is one query with one checkpoint, so
-lookup state is kept once for all destinations, and the file sink's commit log makes
-the output exactly-once across restarts.
+All three streams are one query with one checkpoint, which also holds the current record of
+each user and item, once for all destinations.  A micro-batch is a step (see
+``sluice.streaming.stepwise``): its orders meet the stored records and those that
+arrived with them.  Its output appears at once and complete, so that it is there exactly once
+across restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
 from sluice.operators.routing import ENRICHED, with_status
 from sluice.sources.topics import as_messages
-from sluice.streaming.batch_counts import with_counts
+from sluice.streaming.batch_counts import report_counts, with_counts
+from sluice.streaming.current_table import add_changes
 from sluice.streaming.jobs import decoded_stream, rejected_stream, start_file_sink
 from sluice.streaming.lookup import HotKeys, remembered, stream_lookup
-from sluice.streaming.snapshots import ITEM_STATE, USER_STATE, Snapshot, has_committed
+from sluice.streaming.snapshots import ITEM_STATE, USER_STATE, Snapshot, has_committed, state_path
+from sluice.streaming.stepwise import at_once, known_by, start_steps
+from sluice.streaming.versions import write_once
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -37,54 +45,81 @@ SINK_COLUMNS = [
 ]
 
 
+@dataclass(frozen=True)
+class RoutedStream:
+    """Three streams for ``start_routed`` to enrich, and what it knows of users and items before it reads them."""
+
+    orders: DataFrame
+    users: DataFrame
+    items: DataFrame
+    known: Snapshot | None = None
+
+
+def look_up(orders: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys) -> DataFrame:
+    """Every order with ``user``, ``item``, the ``msg_id`` of both, ``status`` and ``missing_key``."""
+    with_user = stream_lookup(orders, users, fact_key="user_id", fields=schemas.USER_FIELDS, name="user", hot_keys=hot.users, salts=hot.salts)
+    return with_status(stream_lookup(
+        with_user, items, fact_key="item_id", fields=schemas.ITEM_FIELDS, name="item", hot_keys=hot.items, salts=hot.salts,
+    ))
+
+
 def routed_stream(
     orders: DataFrame, users: DataFrame, items: DataFrame, hot: HotKeys = HotKeys(),
     keep: list[str] | None = None, known: Snapshot | None = None,
-) -> DataFrame:
-    """Every order with ``user``, ``item``, the ``msg_id`` of both, ``status`` and ``missing_key``.
+) -> RoutedStream | DataFrame:
+    """The enrichment of three streams, for ``start_routed``; of three tables, the routed orders themselves.
 
     ``known`` has the users and items that a new query knows before it reads anything.
 
     ``hot`` names the keys to spread over several tasks; start the query with the same.
 
-    ``keep`` names the order columns to carry through the lookups (all by default);
-    every row crosses into the Python state processor twice, so narrower is faster.
+    ``keep`` names the order columns to carry through the lookups (all by default).
     """
     if keep is not None:
         orders = orders.select(*keep)
-    with_user = stream_lookup(
-        orders, users, fact_key="user_id", fields=schemas.USER_FIELDS, name="user",
-        state_name=USER_STATE, hot_keys=hot.users, salts=hot.salts, known=known and known.users,
-    )
-    with_item = stream_lookup(
-        with_user, items, fact_key="item_id", fields=schemas.ITEM_FIELDS, name="item",
-        state_name=ITEM_STATE, hot_keys=hot.items, salts=hot.salts, known=known and known.items,
-    )
-    return with_status(with_item)
+    if orders.isStreaming:
+        return RoutedStream(orders, users, items, known)
+    if known is not None:
+        users, items = with_known(users, known.users), with_known(items, known.items)
+    return look_up(orders, users, items, hot)
+
+
+def with_known(changes: DataFrame, known: DataFrame) -> DataFrame:
+    return known.select(*changes.columns).unionByName(changes)
 
 
 def start_routed(
-    routed: DataFrame, path: str, checkpoint: str, *, available_now: bool = True,
+    routed: RoutedStream, path: str, checkpoint: str, *, available_now: bool = True,
     query_name: str | None = None, trigger_seconds: int = 5, hot: HotKeys = HotKeys(),
+    shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Write routed orders to ``path`` with one destination folder per status
-    (``status=enriched``, ``status=missing_user``, ``status=missing_item``).
-
-    ``hot`` is what ``routed_stream`` was given; a restart with another value is refused."""
-    hot.keep_with(routed.sparkSession, checkpoint)
-    writer = (
-        with_counts(routed).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("status")
-        .outputMode("append")
+    """Write routed orders to ``path``, in a folder for each micro-batch with one destination
+    folder per status (``status=enriched``, ``status=missing_user``, ``status=missing_item``).
+
+    ``hot`` is what ``routed_stream`` was given; a restart with another value is refused.
+    ``shape`` may change the columns before they are written."""
+    spark = routed.orders.sparkSession
+    hot.keep_with(spark, checkpoint)
+
+    def enrich(orders: DataFrame, users: DataFrame, items: DataFrame, _: str, batch: int) -> None:
+        if batch == 0 and routed.known is not None:
+            users, items = with_known(users, routed.known.users), with_known(items, routed.known.items)
+        changes = {USER_STATE: users.where("id IS NOT NULL"), ITEM_STATE: items.where("id IS NOT NULL")}
+        tables = {name: state_path(checkpoint, name) for name in changes}
+        looked = look_up(orders, *(known_by(rows, tables[name], batch) for name, rows in changes.items()), hot)
+        counts = Observation()
+        counted = with_counts(looked if shape is None else shape(looked), counts)
+        written, *_ = at_once(
+            partial(write_once, counted, path, batch, ["status"]),
+            *(partial(add_changes, rows, tables[name], batch) for name, rows in changes.items()),
+        )
+        if written:
+            report_counts(spark, batch, counts.get)
+
+    return start_steps(
+        routed.orders, routed.users, routed.items, path, checkpoint, available_now=available_now, work=enrich,
+        query_name=query_name, trigger_seconds=trigger_seconds,
     )
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start(path)
 
 
 def published_after(rows: DataFrame, position: str) -> DataFrame:
@@ -152,9 +187,12 @@ def start_topic_enrichment(
     orders, users, items = (decoded_stream(messages, topic) for topic in ("orders", "users", "items"))
     routed = routed_stream(from_start(spark, orders, checkpoint, orders_from), users, items, hot, SINK_COLUMNS)
     hit = F.col("status") == ENRICHED
-    shaped = routed.withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item", "user_msg_id", "item_msg_id")})
+
+    def without_partial(orders: DataFrame) -> DataFrame:
+        return orders.withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item", "user_msg_id", "item_msg_id")})
+
     return [
-        start_routed(shaped, f"{path}/orders", checkpoint, available_now=available_now, hot=hot),
+        start_routed(routed, f"{path}/orders", checkpoint, available_now=available_now, hot=hot, shape=without_partial),
         start_file_sink(rejected_stream(messages), f"{path}/quarantine", f"{checkpoint}-quarantine", available_now=available_now),
     ]
 

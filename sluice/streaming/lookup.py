@@ -1,27 +1,21 @@
-"""The stateful as-of lookup of a stream of facts against dimension changelog streams.
-
-Facts and dimension records of one key meet in a keyed stateful operator
-(``transformWithState``).  The state of a key is its current record: every record
-that arrives replaces it (and emits nothing), every fact probes it once and is emitted
-with whatever record the state holds at that moment.  Within a micro-batch a key's
-rows are taken in arrival order (time, dimension before fact, then tiebreak).  State
-never expires, so its size is the number of distinct dimension keys.
-
-A key that is named as hot is split over ``salts`` groups: each of its facts goes to one
-by a hash of the message id, and each of its records is copied to all, so every group's
-state is the same and the facts are spread over as many tasks.  All other keys have one
-group.  Facts without a key are spread likewise and never touch the state.
+"""The as-of lookup of the facts of a micro-batch, and what a query remembers beside its checkpoint.
+
+A fact gets the record of its key that was current when it arrived: among the records that
+earlier batches have stored and those that came with it.  Facts and records of a key are
+shuffled together and passed once in arrival order, in the JVM.
+
+The facts of a key that is named as hot are split over ``salts`` groups, by a hash of the
+message id, and each of its records is copied to all groups.  All other keys have one group.
+Facts without a key are spread likewise and find nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 DEFAULT_SALTS = 8
 
@@ -37,8 +31,7 @@ class HotKeys:
     def keep_with(self, spark: SparkSession, checkpoint: str) -> None:
         """Write these settings beside a new checkpoint, or refuse to differ from an old one's.
 
-        State is stored by group.  With other groups a restarted query would not find the
-        records it holds and would report known keys as missing.
+        Like its start position, they are fixed for as long as a query has its checkpoint.
         """
         stored = remembered(spark, f"{checkpoint.rstrip('/')}.hot-keys", repr(self))
         if stored != repr(self):
@@ -63,173 +56,35 @@ def frequent_keys(facts: DataFrame, key: str, share: float = 0.02) -> tuple[int,
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).count()
     return tuple(sorted(row[0] for row in counts.where(F.col("count") >= least).select(key).collect()))
 
-_FACT = "fact"
-_DIM = "dim"
-
-
-def held_record_type(record: T.StructType) -> T.StructType:
-    """What the state holds per key: the record, its message id and arrival time."""
-    return T.StructType([
-        T.StructField("rec", record),
-        T.StructField("msg_id", T.LongType()),
-        T.StructField("publish_time", T.TimestampType()),
-    ])
-
-
-class LatestRecordLookup(StatefulProcessor):
-    """Keeps the last-arrived record of a key and attaches it to the key's facts."""
-
-    def __init__(self, state_name: str, held: T.StructType):
-        self.state_name = state_name
-        self.held = held
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        schema = T.StructType([T.StructField("held", self.held)])
-        self.current = handle.getValueState(self.state_name, schema)
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.current.update((initialState["held"],))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if key[0] is None:  # finds nothing, and no record has this key
-            for r in rows:
-                yield Row(fact=r[_FACT], found=None)
-            return
-        ordered = sorted(rows, key=lambda r: (r["t"], r["side"], r["tb"]))
-        # State reads and writes are calls to the state store; make at most one of each.
-        if ordered[0]["side"] == 0:
-            held = None
-        else:
-            stored = self.current.get()
-            held = stored[0] if stored is not None else None
-        changed = False
-        for r in ordered:
-            if r["side"] == 0:
-                held = r[_DIM]
-                changed = True
-            else:
-                yield Row(fact=r[_FACT], found=held)
-        if changed:
-            self.current.update((held,))
-
-    def close(self) -> None:
-        pass
-
-
-class WaitingLookup(StatefulProcessor):
-    """Attaches to each fact the record current at its arrival, or else the key's first later one.
-
-    Facts wait in the state for as long as their key has no record.
-    """
 
-    def __init__(self, state_name: str, held: T.StructType, fact: T.StructType):
-        self.state_name = state_name
-        self.held = held
-        self.fact = fact
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState(self.state_name, T.StructType([T.StructField("held", self.held)]))
-        self.waiting = handle.getListState(f"{self.state_name}_waiting", T.StructType([T.StructField(_FACT, self.fact)]))
-
-    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.current.update((initialState["held"],))
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if key[0] is None:  # waits forever, as no record has this key
-            return
-        stored = self.current.get()
-        before = held = stored[0] if stored is not None else None
-        early = []
-        for r in sorted(rows, key=lambda r: (r["t"], r["side"], r["tb"])):
-            if r["side"] == 0:
-                if held is None:
-                    for (fact,) in self.waiting.get():
-                        yield Row(fact=fact, found=r[_DIM])
-                    self.waiting.clear()
-                    for fact in early:
-                        yield Row(fact=fact, found=r[_DIM])
-                    early = []
-                held = r[_DIM]
-            elif held is None:
-                early.append(r[_FACT])
-            else:
-                yield Row(fact=r[_FACT], found=held)
-        if early:
-            self.waiting.appendList([(fact,) for fact in early])
-        if held is not before:
-            self.current.update((held,))
-
-    def close(self) -> None:
-        pass
-
-
-def _as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_ROW, _KEY, _GROUP, _AT, _RECORD, _FOUND = (f"__sl_{name}" for name in ("row", "key", "group", "at", "record", "found"))
 
 
 def stream_lookup(
-    facts: DataFrame,
-    dims: DataFrame,
-    *,
-    fact_key: str | Column,
-    fields: Sequence[str],
-    name: str,
-    state_name: str,
-    dim_key: str = "id",
-    hot_keys: Sequence[int] = (),
-    salts: int = DEFAULT_SALTS,
-    wait: bool = False,
-    known: DataFrame | None = None,
+    facts: DataFrame, records: DataFrame, *, fact_key: str, fields: Sequence[str], name: str,
+    hot_keys: Sequence[int] = (), salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """``facts`` plus ``name``, the struct of ``fields`` of the dimension record current
-    when each fact arrived, and ``name_msg_id``, the record's message id (NULL if none),
-    for streaming or batch inputs.
-
-    Both inputs need ``publish_time`` and ``msg_id``, their arrival order.  A dimension
-    record arriving at the same instant as a fact counts as earlier.
-
-    With ``wait``, a fact that finds no record comes out once its key's first record
-    arrives, and not at all until then.
+    """``facts`` plus ``name``, the struct of ``fields`` of the record current when each fact
+    arrived, and ``name_msg_id``, the record's message id (NULL if none).
 
-    ``known`` has one record for each key that a new query knows from the start, in the
-    columns of ``dims``.  A query that goes on from its checkpoint doesn't read it.
+    Both inputs need ``publish_time`` and ``msg_id``, their arrival order.  A record arriving
+    at the same instant as a fact counts as earlier.
     """
-    fact_cols = facts.columns
-    record = T.StructType([dims.schema[f] for f in fields])
-    held = held_record_type(record)
-    fact_struct = F.struct(*[F.col(c) for c in fact_cols])
-    fact_type = facts.select(fact_struct.alias("x")).schema["x"].dataType
-    own_key = _as_col(fact_key)
-    one_group = own_key.isNotNull() & ~own_key.isin(*hot_keys)
-    f = facts.select(
-        own_key.alias("key"),
-        F.when(one_group, 0).otherwise(F.pmod(F.xxhash64("msg_id"), F.lit(salts))).cast("int").alias("salt"),
-        F.col("publish_time").alias("t"),
-        F.lit(1).alias("side"),
-        F.col("msg_id").alias("tb"),
-        fact_struct.alias(_FACT),
-        F.lit(None).cast(held).alias(_DIM),
+    key, time, message = F.col(fact_key), F.col("publish_time"), F.col("msg_id")
+    one_group = key.isNotNull() & ~key.isin(*hot_keys)
+    copies = F.sequence(F.lit(0), F.when(F.col("id").isin(*hot_keys), salts - 1).otherwise(0))
+    found = F.struct(F.struct(*fields).alias("record"), message)
+    probes = facts.select(
+        F.struct("*").alias(_ROW), key.alias(_KEY),
+        F.when(one_group, 0).otherwise(F.pmod(F.xxhash64("msg_id"), F.lit(salts))).cast("int").alias(_GROUP),
+        F.struct(time.alias("time"), F.lit(1).alias("side"), message.alias("message")).alias(_AT),
     )
-    copies = F.sequence(F.lit(0), F.when(F.col(dim_key).isin(*hot_keys), salts - 1).otherwise(0))
-    dim = F.struct(F.struct(*[F.col(c) for c in fields]).alias("rec"), F.col("msg_id"), F.col("publish_time"))
-    d = dims.where(F.col(dim_key).isNotNull()).select(
-        F.col(dim_key).alias("key"),
-        F.explode(copies).alias("salt"),
-        F.col("publish_time").alias("t"),
-        F.lit(0).alias("side"),
-        F.col("msg_id").alias("tb"),
-        F.lit(None).cast(fact_type).alias(_FACT),
-        dim.alias(_DIM),
+    held = records.where(F.col("id").isNotNull()).select(
+        F.col("id").alias(_KEY), F.explode(copies).alias(_GROUP),
+        F.struct(time.alias("time"), F.lit(0).alias("side"), message.alias("message")).alias(_AT), found.alias(_RECORD),
     )
-    out_schema = T.StructType([
-        T.StructField("fact", fact_type), T.StructField("found", held),
-    ])
-    processor = WaitingLookup(state_name, held, fact_type) if wait else LatestRecordLookup(state_name, held)
-    start = None if known is None else known.where(F.col(dim_key).isNotNull()).select(
-        F.col(dim_key).alias("key"), F.explode(copies).alias("salt"), dim.alias("held")
-    ).groupBy("key", "salt")
-    looked = f.unionByName(d).groupBy("key", "salt").transformWithState(
-        processor, out_schema, "Append", "None", start
+    so_far = Window.partitionBy(_KEY, _GROUP).orderBy(_AT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked = probes.unionByName(held, allowMissingColumns=True).withColumn(_FOUND, F.last(_RECORD, ignorenulls=True).over(so_far))
+    return looked.where(F.col(f"{_AT}.side") == 1).select(
+        f"{_ROW}.*", F.col(f"{_FOUND}.record").alias(name), F.col(f"{_FOUND}.msg_id").alias(f"{name}_msg_id")
     )
-    return looked.select(*[F.col(f"fact.{c}").alias(c) for c in fact_cols],
-                         F.col("found.rec").alias(name), F.col("found.msg_id").alias(f"{name}_msg_id"))

@@ -2,9 +2,9 @@
 
 A step looks its orders up in the current tables of users and items and in the records that
 arrived with them, and then adds these records to the tables.  All of it runs in the JVM, as
-joins.  A step may be a micro-batch of a live stream, or a day of a replayed history.  It
-suits steps that hold many orders, as each reads the current tables once; for a few orders at
-a time, the keyed state of ``sluice.streaming.enrichment`` answers sooner.
+joins.  A step may be a micro-batch of a live stream, or a day of a replayed history.  Each
+reads the current tables once.  They are shuffled, never collected to be sent to all tasks:
+that would pass them through the driver again with every step.
 
 Every output is a table to which each step adds a folder of its own.  A step that failed runs
 again and its first, incomplete folders are never read.
@@ -27,7 +27,7 @@ from sluice.operators.routing import ENRICHED, STATUSES
 from sluice.plans.enrichment import route
 from sluice.session import scratch_path
 from sluice.sources.topics import decode_rejects, read_topic
-from sluice.streaming.current_table import add_changes, read_current
+from sluice.streaming.current_table import add_changes, covering
 from sluice.streaming.versions import read_batches, versions, write_version
 
 T = TypeVar("T")
@@ -42,9 +42,10 @@ def at_once(*jobs: Callable[[], T]) -> list[T]:
 
 
 def known_by(changes: DataFrame, table: str, step: int) -> DataFrame:
-    """The records of all keys before ``step``, and its own ``changes``."""
-    known = read_current(changes.sparkSession, table, step)
-    return changes if known is None else known.unionByName(changes)
+    """What an as-of lookup in ``step`` needs: the stored records of earlier steps, each key's
+    current one among them, and its own ``changes``."""
+    spark = changes.sparkSession
+    return spark.read.schema(changes.schema).parquet(*covering(spark, table, 0, step)).unionByName(changes) if step else changes
 
 
 def enrich_step(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, step: int) -> dict[str, int]:
@@ -54,7 +55,7 @@ def enrich_step(orders: DataFrame, users: DataFrame, items: DataFrame, out: str,
     Returns the number of orders with each status.
     """
     hit = F.col("status") == ENRICHED
-    routed = route(orders, known_by(users, f"{out}/{USERS}", step), known_by(items, f"{out}/{ITEMS}", step)).withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
+    routed = route(orders, known_by(users, f"{out}/{USERS}", step), known_by(items, f"{out}/{ITEMS}", step), strategy="blocks").withColumns({name: F.when(hit, F.col(name)) for name in ("user", "item")})
     found = Observation()
     counted = routed.observe(found, *(F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES))
     at_once(
@@ -71,7 +72,8 @@ def enriched_orders(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_steps(orders: DataFrame, users: DataFrame, items: DataFrame, out: str, checkpoint: str,
-                available_now: bool = False, work: Callable = enrich_step) -> StreamingQuery:
+                available_now: bool = False, work: Callable = enrich_step, query_name: str | None = None,
+                trigger_seconds: int = 60) -> StreamingQuery:
     """Enrich three streams; each micro-batch is a step with what has arrived on all of them.
 
     ``work`` does the step; it takes the arguments of ``enrich_step``."""
@@ -89,7 +91,9 @@ def start_steps(orders: DataFrame, users: DataFrame, items: DataFrame, out: str,
 
     merged = tagged("order").union(tagged("user")).union(tagged("item"))
     writer = merged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 

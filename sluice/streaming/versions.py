@@ -18,6 +18,25 @@ def write_version(rows: DataFrame, table_path: str, batch_id: int, partition_by:
     rows.write.partitionBy(*partition_by).parquet(f"{table_path}/v={batch_id}-{uuid.uuid4().hex[:12]}")
 
 
+def write_once(rows: DataFrame, table_path: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Write what a micro-batch gives as ``batch=<id>``, unless that is there; returns whether it was written.
+
+    The rows are written to a folder that readers pass over, which then gets its name.  So any
+    reader of ``table_path`` sees each batch complete and once, and nothing is overwritten.
+    """
+    spark = rows.sparkSession
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    attempt = Path(f"{table_path}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}")
+    final = Path(f"{table_path}/batch={batch_id}")
+    files = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(final):
+        return False
+    rows.write.partitionBy(*partition_by).parquet(attempt.toString())
+    if not files.rename(attempt, final):
+        raise OSError(f"{attempt} could not be renamed to {final}")
+    return True
+
+
 def versions(spark: SparkSession, table_path: str) -> dict[int, str]:
     """A complete folder (one with a success marker) for each batch of a table."""
     Path = spark._jvm.org.apache.hadoop.fs.Path

@@ -5,11 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import lookup
 from sluice.operators.lookup import latest_per_key
 from sluice.plans.enrichment import route
 from sluice.sources.tables import topic_messages
 from sluice.sources.topics import decode_rejects, read_topic
 from sluice.streaming import current_table, deadlines, stepwise, waiting
+from sluice.streaming.versions import write_once
 
 from .helpers import spark_rows
 from .test_streaming import DROPS, EXPECTED, at, frames, summary
@@ -77,3 +79,17 @@ def test_orders_wait_without_a_deadline(spark, scratch_dir):
     assert ready.keys() == set(range(1, 8)) and ready[1] == (1, 1, at(4))
     held = {r.line_item_id: (r.status, r.user_msg_id, r.item_msg_id) for r in waiting.waiting_orders(spark, out).collect()}
     assert held == {8: ("waiting", None, 2), 9: ("waiting", 2, None)}
+
+
+def test_steps_do_not_collect_the_records(spark, scratch_dir, monkeypatch):
+    def collected(*_, **__):
+        raise AssertionError("the records pass through the driver")
+
+    monkeypatch.setattr(lookup, "_broadcast_lookup", collected)
+    found = stepwise.enrich_step(*frames(spark), scratch_dir, 0)
+    assert found == {"enriched": 6, "missing_user": 2, "missing_item": 2}
+
+
+def test_a_batch_that_runs_again_is_there_once(spark, scratch_dir):
+    assert write_once(spark.range(3), scratch_dir, 0) and not write_once(spark.range(3), scratch_dir, 0)
+    assert spark.read.parquet(scratch_dir).count() == 3
