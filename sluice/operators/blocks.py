@@ -79,7 +79,8 @@ def block_lookup(
     valid = with_carried(in_blocks(versions, cut)).withColumn(
         UNTIL, F.lead(TIME).over(Window.partitionBy(KEY, BLOCK).orderBy(TIME, ORDER))
     )
-    probes, valid = in_blocks(probes, cut).alias("fact"), valid.alias("dim")
+    # Versions are shuffled however few they are: a broadcast passes them through the driver, at every step of a long replay.
+    probes, valid = in_blocks(probes, cut).alias("fact"), valid.hint("merge").alias("dim")
     same = [F.col(f"fact.{c}") == F.col(f"dim.{c}") for c in (KEY, BLOCK)]
     at = F.col(f"fact.{TIME}")
     current = (F.col(f"dim.{TIME}") <= at) & (F.col(f"dim.{UNTIL}").isNull() | (F.col(f"dim.{UNTIL}") > at))

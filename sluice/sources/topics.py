@@ -41,14 +41,24 @@ def read_topic(messages: DataFrame, topic: str, with_key: bool = False) -> DataF
     return _decoded(messages, topic).where(F.col("reason").isNull()).select(*meta, *columns)
 
 
+def decode_once(messages: DataFrame, topic: str) -> DataFrame:
+    """All messages of ``topic``, for a table from which both kinds are read: the typed columns, and
+    ``reason`` and ``payload`` of those that do not decode."""
+    return _decoded(messages, topic).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def decode_rejects(messages: DataFrame) -> DataFrame:
     """Every message whose payload does not decode for its topic, with the reason.
     Messages of an unknown topic are rejected too."""
+    return rejects_of(messages, [_decoded(messages, t) for t in WIRE])
+
+
+def rejects_of(messages: DataFrame, decoded: list[DataFrame]) -> DataFrame:
+    """The rejects among the ``decoded`` messages of all known topics, and the ``messages`` of other topics."""
     known = list(WIRE)
     parts = [
-        _decoded(messages, t).where(F.col("reason").isNotNull())
-        .select("topic", "msg_id", "publish_time", "payload", "reason")
-        for t in known
+        rows.where(F.col("reason").isNotNull()).select("topic", "msg_id", "publish_time", "payload", "reason")
+        for rows in decoded
     ]
     unknown = messages.where(~F.col("topic").isin(*known) | F.col("topic").isNull()).select(
         "topic", "msg_id", "publish_time", "payload", F.lit("unknown topic").alias("reason")

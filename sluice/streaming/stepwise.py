@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.operators.routing import ENRICHED, STATUSES
 from sluice.plans.enrichment import route
 from sluice.session import scratch_path
-from sluice.sources.topics import decode_rejects, read_topic
+from sluice.sources.topics import decode_once, rejects_of
 from sluice.streaming.current_table import add_changes, covering
 from sluice.streaming.versions import read_batches, versions, write_version
 
@@ -113,7 +113,6 @@ def replay_days(messages: DataFrame, out: str) -> DataFrame:
     read: dict[date, dict[str, int]] = defaultdict(dict)
     for day, topic, n in messages.groupBy(F.to_date("publish_time"), "topic").count().collect():  # a few numbers a day
         read[day][topic] = n
-    decoded = {topic: read_topic(messages, topic) for topic in (ORDERS, USERS, ITEMS)} | {QUARANTINE: decode_rejects(messages)}
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("day", F.to_date("publish_time"))
@@ -121,7 +120,9 @@ def replay_days(messages: DataFrame, out: str) -> DataFrame:
         rows.write.partitionBy("day").parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    *topics, rejects = at_once(*(partial(stored, name, rows) for name, rows in decoded.items()))
+    decoded = at_once(*(partial(stored, topic, decode_once(messages, topic)) for topic in (ORDERS, USERS, ITEMS)))
+    rejects = stored(QUARANTINE, rejects_of(messages, decoded))
+    topics = [rows.where(F.col("reason").isNull()).drop("topic", "msg_key", "payload", "reason") for rows in decoded]
     for step, day in enumerate(sorted(read), len(finished)):
         *today, rejected = (rows.where(F.col("day") == F.lit(day)).drop("day") for rows in (*topics, rejects))
         found, _, undecodable = at_once(

@@ -93,3 +93,12 @@ def test_steps_do_not_collect_the_records(spark, scratch_dir, monkeypatch):
 def test_a_batch_that_runs_again_is_there_once(spark, scratch_dir):
     assert write_once(spark.range(3), scratch_dir, 0) and not write_once(spark.range(3), scratch_dir, 0)
     assert spark.read.parquet(scratch_dir).count() == 3
+
+
+def test_versions_are_shuffled_and_not_sent_to_all_tasks(spark):
+    orders = spark.range(50).selectExpr("id AS msg_id", "id % 5 AS user_id", "timestamp_seconds(id) AS publish_time")
+    users = spark.range(5).selectExpr("id", "id AS msg_id", "timestamp_seconds(id) AS publish_time")
+    looked = lookup.asof_lookup(orders, users, fact_key="user_id", dim_key="id", fields=["msg_id"], name="user", strategy="blocks")
+    assert {row.user.msg_id == row.user_id for row in looked.collect()} == {True}
+    plan = looked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan  # few enough rows to be broadcast
