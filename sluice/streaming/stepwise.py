@@ -86,6 +86,7 @@ def start_steps(orders: DataFrame, users: DataFrame, items: DataFrame, out: str,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        batch.count()  # stored first, as jobs side by side would wait for each other's parts of it
         work(*(batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams), out, batch_id)
         batch.unpersist()
 

@@ -102,3 +102,16 @@ def test_versions_are_shuffled_and_not_sent_to_all_tasks(spark):
     assert {row.user.msg_id == row.user_id for row in looked.collect()} == {True}
     plan = looked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "SortMergeJoin" in plan  # few enough rows to be broadcast
+
+
+def test_a_batch_is_stored_before_its_jobs_start(spark, scratch_dir):
+    names, stored = ("orders", "users", "items"), []
+    for name, df in zip(names, frames(spark), strict=True):
+        df.write.parquet(f"{scratch_dir}/{name}")
+    streams = [spark.readStream.schema(df.schema).parquet(f"{scratch_dir}/{name}") for name, df in zip(names, frames(spark))]
+
+    def work(orders, *_):
+        stored.extend(info.numCachedPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    stepwise.start_steps(*streams, scratch_dir, f"{scratch_dir}/checkpoint", available_now=True, work=work).awaitTermination()
+    assert sum(stored) > 0
