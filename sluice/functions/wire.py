@@ -75,23 +75,20 @@ def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFr
 
     The payload is parsed once into a VARIANT and cast once to a struct of one VARIANT
     per field; each field's JSON type is then checked exactly, so a quoted number or a
-    fractional id is rejected rather than coerced.
+    fractional id is rejected rather than coerced.  The values themselves are left to the
+    columns that are read, so that looking only for rejects computes none.
     """
     spec = WIRE[record]
     shape = "struct<" + ", ".join(f"{field}: variant" for _, field, _ in spec) + ">"
     parsed = with_evaluated(df, {"__wire_v": _single_value(F.col(payload))})
     fields = with_evaluated(parsed, {"__wire_o": F.try_variant_get("__wire_v", "$", shape)})
-    staged = {}
+    values = {}
     for column, field, kind in spec:
-        node = F.col(f"__wire_o.{field}")
-        value = F.try_variant_get(node, "$", _SQL_TYPE[kind])
+        value = F.try_variant_get(F.col(f"__wire_o.{field}"), "$", _SQL_TYPE[kind])
         if field in MINUS_ONE_IS_NULL:
             value = F.when(value != -1, value)
-        if kind == "time":
-            value = F.timestamp_millis(value)
-        staged[column] = value
-        staged[f"__wire_t_{field}"] = F.schema_of_variant(node)
-    typed = with_evaluated(fields, staged)
+        values[column] = F.timestamp_millis(value) if kind == "time" else value
+    typed = with_evaluated(fields, {f"__wire_t_{field}": F.schema_of_variant(F.col(f"__wire_o.{field}")) for _, field, _ in spec})
     errors = []
     for column, field, kind in spec:
         node = F.col(f"__wire_o.{field}")
@@ -106,5 +103,4 @@ def decode_frame(df: DataFrame, record: str, payload: str = "payload") -> DataFr
         .when(F.col("__wire_o").isNull(), F.lit("not a JSON object"))
         .otherwise(F.coalesce(*errors))
     )
-    out = typed.select("*", reason.alias("reason"))
-    return out.drop("__wire_v", "__wire_o", *[f"__wire_t_{field}" for _, field, _ in spec])
+    return typed.select(*df.columns, *(value.alias(column) for column, value in values.items()), reason.alias("reason"))

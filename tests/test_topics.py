@@ -5,10 +5,14 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluice import schemas
+from sluice.functions.evaluation import with_evaluated
 from sluice.plans import ingest as I
 from sluice.plans import topics as T
 from sluice.schemas import MINUS_ONE_IS_NULL, WIRE
+from sluice.sources.topics import decode_rejects
 from tests.helpers import duck, norm
 
 
@@ -130,3 +134,20 @@ def test_published_orders_numbered_by_arrival(spark, sf_mid):
         o = src[r["source_msg_id"]]
         assert body["userId"] == (-1 if o["user_id"] is None else o["user_id"])
         assert body["itemName"] == o["item_name"]
+
+
+def test_rejects_are_told_without_computing_values(spark):
+    # Made up: a message that lacks most fields and has a time too large for a timestamp.
+    payload = '{"invoiceId": 1, "createdAt": 9223372036854775807}'
+    messages = spark.createDataFrame([("orders", 1, None, payload, dt.datetime(2024, 5, 1))], schemas.TOPIC_MESSAGES)
+    assert [r.reason for r in decode_rejects(messages).collect()] == ["missing field lineItemId"]
+
+
+def test_shared_parts_of_evaluated_columns_run_once(spark, capsys):
+    parsed = F.try_parse_json("payload")
+    texts = spark.range(1).select(F.col("id").cast("string").alias("payload"))
+    both = with_evaluated(texts, {"a": F.try_variant_get(parsed, "$", "bigint"), "b": F.schema_of_variant(parsed)})
+    assert [tuple(r) for r in both.collect()] == [("0", 0, "BIGINT")]
+    both.explain()
+    generators = [line for line in capsys.readouterr().out.splitlines() if "Generate " in line]
+    assert len(generators) == 1 and "parseJson" not in generators[0]
