@@ -57,7 +57,9 @@ def frequent_keys(facts: DataFrame, key: str, share: float = 0.02) -> tuple[int,
     return tuple(sorted(row[0] for row in counts.where(F.col("count") >= least).select(key).collect()))
 
 
-_ROW, _KEY, _GROUP, _AT, _RECORD, _FOUND = (f"__sl_{name}" for name in ("row", "key", "group", "at", "record", "found"))
+_ROW, _KEY, _GROUP, _TIME, _SIDE, _MESSAGE, _RECORD, _FOUND = (
+    f"__sl_{name}" for name in ("row", "key", "group", "time", "side", "message", "record", "found")
+)
 
 
 def stream_lookup(
@@ -77,14 +79,15 @@ def stream_lookup(
     probes = facts.select(
         F.struct("*").alias(_ROW), key.alias(_KEY),
         F.when(one_group, 0).otherwise(F.pmod(F.xxhash64("msg_id"), F.lit(salts))).cast("int").alias(_GROUP),
-        F.struct(time.alias("time"), F.lit(1).alias("side"), message.alias("message")).alias(_AT),
+        time.alias(_TIME), F.lit(1).alias(_SIDE), message.alias(_MESSAGE),
     )
     held = records.where(F.col("id").isNotNull()).select(
         F.col("id").alias(_KEY), F.explode(copies).alias(_GROUP),
-        F.struct(time.alias("time"), F.lit(0).alias("side"), message.alias("message")).alias(_AT), found.alias(_RECORD),
+        time.alias(_TIME), F.lit(0).alias(_SIDE), message.alias(_MESSAGE), found.alias(_RECORD),
     )
-    so_far = Window.partitionBy(_KEY, _GROUP).orderBy(_AT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Plain columns, as each comparison of structs unpacks both.
+    so_far = Window.partitionBy(_KEY, _GROUP).orderBy(_TIME, _SIDE, _MESSAGE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     looked = probes.unionByName(held, allowMissingColumns=True).withColumn(_FOUND, F.last(_RECORD, ignorenulls=True).over(so_far))
-    return looked.where(F.col(f"{_AT}.side") == 1).select(
+    return looked.where(F.col(_SIDE) == 1).select(
         f"{_ROW}.*", F.col(f"{_FOUND}.record").alias(name), F.col(f"{_FOUND}.msg_id").alias(f"{name}_msg_id")
     )
